@@ -1,0 +1,21 @@
+"""Joins against small dimension tables.
+
+A broadcast is only used behind a size check: the dimension's row count is
+measured (``limit(max_rows + 1).count()``, which reads at most that many
+rows) and the broadcast hint is applied only under the bound; above it the
+join stays a shuffle join that AQE may still convert at runtime.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_BROADCAST_ROWS = 100_000
+
+
+def guarded_broadcast(dim: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(dim)`` when it has at most ``max_rows`` rows, else
+    ``dim`` unchanged."""
+    n = dim.limit(max_rows + 1).count()
+    return F.broadcast(dim) if n <= max_rows else dim

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskledger.operators.timeline import ORDINAL, SEVERITY
+from riskledger.plans import actions, audits, reports
 from riskledger.plans.register import RegisterChain
+from riskledger.sources import plans as plans_source
 from riskledger.sources.cells import API_COLUMNS
 from riskledger.sources.register import HISTORICAL_COLUMNS
 
@@ -54,3 +56,277 @@ def risk_lifecycle_status_ordinal(spark: SparkSession, root: str) -> DataFrame:
 def risk_lifecycle_dense_timeline(spark: SparkSession, root: str) -> DataFrame:
     """Dense record x month timeline with carried and previous values."""
     return RegisterChain(spark, root).dense
+
+
+# Reports over the snapshot and the status table.
+
+def lifecycle_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per month: new, unchanged, mitigated and deleted risks and the
+    summed status weight."""
+    return reports.lifecycle_summary(RegisterChain(spark, root).status())
+
+
+def lifecycle_by_plant(spark: SparkSession, root: str) -> DataFrame:
+    """Lifecycle status counts per carried plant and month."""
+    return reports.lifecycle_by_plant(RegisterChain(spark, root).status())
+
+
+def lifecycle_spikes(spark: SparkSession, root: str) -> DataFrame:
+    """Plant-months whose new-risk count is far above the recent normal."""
+    return reports.lifecycle_spikes(reports.lifecycle_by_plant(RegisterChain(spark, root).status()))
+
+
+def executive_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Per month: records, critical records and shares."""
+    return reports.executive_kpis(RegisterChain(spark, root).snapshot)
+
+
+def monthly_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Records per month, plant code and risk level."""
+    return reports.monthly_trend(RegisterChain(spark, root).snapshot)
+
+
+def period_over_period(spark: SparkSession, root: str) -> DataFrame:
+    """Records per plant code against the previous calendar month."""
+    return reports.period_over_period(RegisterChain(spark, root).snapshot)
+
+
+def critical_concentrations(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """Top k areas per plant code by critical records."""
+    return reports.critical_concentrations(RegisterChain(spark, root).snapshot, k)
+
+
+def risk_group_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Risk-level mix per safety category and month."""
+    return reports.risk_group_mix(RegisterChain(spark, root).snapshot)
+
+
+def record_drilldown(spark: SparkSession, root: str, plant_code=None, segment=None, area=None,
+                     months=None) -> DataFrame:
+    """Latest row of each record inside a slice (default: everything)."""
+    return reports.record_drilldown(RegisterChain(spark, root).snapshot, plant_code, segment, area, months)
+
+
+def risk_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct records by plant code, segment and area with subtotals."""
+    return reports.risk_distribution(RegisterChain(spark, root).snapshot)
+
+
+def unplanned_critical_risks(spark: SparkSession, root: str) -> DataFrame:
+    """Records critical in their latest month without a matched plan."""
+    return reports.unplanned_critical_risks(RegisterChain(spark, root).snapshot)
+
+
+def time_to_mitigation(spark: SparkSession, root: str) -> DataFrame:
+    """Months from first critical rating to first non-critical rating."""
+    return reports.time_to_mitigation(RegisterChain(spark, root).snapshot)
+
+
+def region_risk_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Current critical and total records per region and unit."""
+    chain = RegisterChain(spark, root)
+    return reports.region_risk_rollup(chain.snapshot, chain.table("units"))
+
+
+def audit_sample(spark: SparkSession, root: str, n: int = 25, seed: int = 7) -> DataFrame:
+    """A seeded uniform sample of current records per plant code."""
+    return reports.audit_sample(reports.record_drilldown(RegisterChain(spark, root).snapshot), n, seed)
+
+
+def critical_disappearances(spark: SparkSession, root: str) -> DataFrame:
+    """Critical records that disappeared without being mitigated."""
+    return reports.critical_disappearances(RegisterChain(spark, root).status())
+
+
+def new_critical_risks(spark: SparkSession, root: str) -> DataFrame:
+    """Records that appeared or worsened into a critical level per month."""
+    chain = RegisterChain(spark, root)
+    return reports.new_critical_risks(chain.status(), chain.snapshot)
+
+
+def level_transition_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Month-to-month risk-level transition counts and shares."""
+    return reports.level_transition_matrix(RegisterChain(spark, root).dense)
+
+
+def snapshot_diff(spark: SparkSession, root: str, month_a=None, month_b=None) -> DataFrame:
+    """Two months compared record by record (default: the last two)."""
+    return reports.snapshot_diff(RegisterChain(spark, root).dense, month_a, month_b)
+
+
+def record_lifespans(spark: SparkSession, root: str) -> DataFrame:
+    """First and last month, observed months, deletions and returns."""
+    chain = RegisterChain(spark, root)
+    return reports.record_lifespans(chain.snapshot, chain.status())
+
+
+def record_timelines(spark: SparkSession, root: str) -> DataFrame:
+    """One nested row per record with its status history."""
+    return reports.record_timelines(RegisterChain(spark, root).status())
+
+
+def plant_monthly_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Risk counts, lifecycle movements and open/overdue actions per plant
+    code and month."""
+    chain = RegisterChain(spark, root)
+    return reports.plant_monthly_scorecard(chain.snapshot, chain.status(), chain.plans)
+
+
+# Action plans.
+
+def workflow_state_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Actions per update month and workflow state."""
+    return actions.workflow_state_trend(RegisterChain(spark, root).plans)
+
+
+def action_progress_by_plant(spark: SparkSession, root: str) -> DataFrame:
+    """Total, completed and completion rate per plant."""
+    return actions.action_progress(RegisterChain(spark, root).plans, "plant")
+
+
+def action_progress_by_owner(spark: SparkSession, root: str) -> DataFrame:
+    """Total, completed and completion rate per owner."""
+    return actions.action_progress(RegisterChain(spark, root).plans, "owner")
+
+
+def overdue_actions(spark: SparkSession, root: str, as_of=actions.DEFAULT_AS_OF) -> DataFrame:
+    """Actions past due and not completed at ``as_of`` (default 2025-01-01)."""
+    return actions.overdue_actions(RegisterChain(spark, root).plans, as_of)
+
+
+def owner_overdue_ranking(spark: SparkSession, root: str, as_of=actions.DEFAULT_AS_OF, k: int = 20) -> DataFrame:
+    """Owners ranked by overdue actions at ``as_of``."""
+    return actions.owner_overdue_ranking(RegisterChain(spark, root).plans, as_of, k)
+
+
+def completion_timeliness(spark: SparkSession, root: str) -> DataFrame:
+    """Completed actions classified early / on time / late per plant."""
+    return actions.completion_timeliness(RegisterChain(spark, root).plans)
+
+
+def action_plan_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Current state of each action with its number of versions."""
+    return actions.action_plan_upsert(RegisterChain(spark, root).plans_lineage)
+
+
+def action_status_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Status changes of each action across deliveries."""
+    return actions.action_status_changes(RegisterChain(spark, root).plans_lineage)
+
+
+def plan_fanout(spark: SparkSession, root: str) -> DataFrame:
+    """Plan ids carrying several actions and the risk rows they multiply."""
+    chain = RegisterChain(spark, root)
+    return audits.plan_fanout(chain.plans, chain.unified)
+
+
+def orphan_action_plans(spark: SparkSession, root: str) -> DataFrame:
+    """Action plans no risk version refers to."""
+    chain = RegisterChain(spark, root)
+    return audits.orphan_action_plans(chain.plans, chain.versions)
+
+
+def csv_header_mapping(spark: SparkSession, root: str) -> DataFrame:
+    """How each export's headers map to the canonical action columns."""
+    return plans_source.csv_header_mapping(RegisterChain(spark, root).table("plan_csv_lines"))
+
+
+def plan_csv_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Malformed action-plan CSV lines with the reason."""
+    return plans_source.validate_csv_lines(RegisterChain(spark, root).table("plan_csv_lines"))
+
+
+# Register and REST audits.
+
+def late_rows_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per update month that arrived after the following month."""
+    return audits.late_rows_by_month(RegisterChain(spark, root).historical)
+
+
+def conflicting_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Versions delivered twice with the same time but different content."""
+    return audits.conflicting_versions(RegisterChain(spark, root).candidates)
+
+
+def record_id_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned ids that several raw plant spellings collapse into."""
+    return audits.record_id_collisions(RegisterChain(spark, root).candidates)
+
+
+def register_as_of(spark: SparkSession, root: str, at=audits.DEFAULT_AS_OF_INSTANT) -> DataFrame:
+    """The register as known at instant ``at`` (default 2025-01-01 00:00)."""
+    return audits.register_as_of(RegisterChain(spark, root).unified, at)
+
+
+def register_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Register rows set aside with their reasons."""
+    return audits.register_quarantine(RegisterChain(spark, root).historical_with_raw)
+
+
+def source_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per source: rows, missing keys, unparseable values, duplicates."""
+    chain = RegisterChain(spark, root)
+    return audits.source_quality_report(chain.historical_with_raw, chain.merged_cells)
+
+
+def standardize_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Regional spellings mapped to canonical labels."""
+    chain = RegisterChain(spark, root)
+    return audits.standardize_labels(chain.risk_records, chain.table("label_aliases"))
+
+
+def plant_code_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Raw plant spellings with their codes and collisions."""
+    return audits.plant_code_audit(RegisterChain(spark, root).candidates)
+
+
+def risk_label_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Raw risk labels with their rated level and frequency."""
+    chain = RegisterChain(spark, root)
+    return audits.risk_label_audit(chain.historical, chain.api)
+
+
+def risk_score_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Score statistics per plant code and rated level."""
+    return audits.risk_score_stats(RegisterChain(spark, root).versions)
+
+
+def risk_score_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate score percentiles per plant code."""
+    return audits.risk_score_quantiles(RegisterChain(spark, root).versions)
+
+
+def control_effectiveness(spark: SparkSession, root: str) -> DataFrame:
+    """Residual versus inherent level per plant code and month."""
+    return audits.control_effectiveness(RegisterChain(spark, root).versions)
+
+
+def approx_distinct_records(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct records per plant code and month."""
+    return audits.approx_distinct_records(RegisterChain(spark, root).candidates)
+
+
+def approx_top_areas(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Heaviest areas by register rows."""
+    return audits.approx_top_areas(RegisterChain(spark, root).risk_records, k)
+
+
+def cell_rows_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Ragged REST pages exploded to one row per cell."""
+    return RegisterChain(spark, root).cells
+
+
+def cell_header_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Header spellings per tenant with slug and frequency."""
+    return audits.cell_header_inventory(RegisterChain(spark, root).cells)
+
+
+def crawl_health_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per crawl and tenant: pages, failures and how paging ended."""
+    chain = RegisterChain(spark, root)
+    return audits.crawl_health_report(chain.table("cell_pages"), chain.cells)
+
+
+def api_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
+    """REST rows delivered more than once and whether copies agree."""
+    return audits.api_duplicate_rows(RegisterChain(spark, root).cells)

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from riskledger.functions import month_start
 from riskledger.operators.timeline import SEVERITY, classify_lifecycle, dense_timeline
-from riskledger.plans.history import history_candidates, monthly_snapshot, unified_history
+from riskledger.plans.history import dedup_versions, history_candidates, monthly_snapshot, unified_history
 from riskledger.sources.cells import cell_page_ingest, extract_cells, merge_cell_rows, api_table
 from riskledger.sources.plans import action_plan_ingest, action_plan_lineage
-from riskledger.sources.register import historical_register
+from riskledger.sources.register import historical_register, register_with_raw
 from riskledger.sources.tables import read_table
 
 
@@ -59,13 +59,23 @@ class RegisterChain:
     def historical(self) -> DataFrame:
         return historical_register(self.risk_records)
 
+    @functools.cached_property
+    def historical_with_raw(self) -> DataFrame:
+        """Typed register rows that keep the raw date and score texts."""
+        return register_with_raw(self.risk_records)
+
     @functools.cached_property
     def cells(self) -> DataFrame:
         return extract_cells(self.table("cell_pages"))
 
+    @functools.cached_property
+    def merged_cells(self) -> DataFrame:
+        """One row per merged REST source row, values still as text."""
+        return merge_cell_rows(self.cells)
+
     @functools.cached_property
     def api_unfiltered(self) -> DataFrame:
-        return api_table(merge_cell_rows(self.cells), self.run_time, drop_undated=False)
+        return api_table(self.merged_cells, self.run_time, drop_undated=False)
 
     @functools.cached_property
     def api(self) -> DataFrame:
@@ -84,6 +94,11 @@ class RegisterChain:
         """Unified rows before deduplication and the plan join."""
         return history_candidates(self.historical, self.api)
 
+    @functools.cached_property
+    def versions(self) -> DataFrame:
+        """Unified rows after deduplication, before the plan join."""
+        return dedup_versions(self.candidates)
+
     @functools.cached_property
     def unified(self) -> DataFrame:
         return unified_history(self.historical, self.api, self.plans)
