@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskledger.operators.timeline import ORDINAL, SEVERITY
-from riskledger.plans import actions, audits, reports
+from riskledger.plans import actions, audits, refresh, reports
 from riskledger.plans.register import RegisterChain
 from riskledger.sources import plans as plans_source
 from riskledger.sources.cells import API_COLUMNS
@@ -330,3 +330,59 @@ def crawl_health_report(spark: SparkSession, root: str) -> DataFrame:
 def api_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
     """REST rows delivered more than once and whether copies agree."""
     return audits.api_duplicate_rows(RegisterChain(spark, root).cells)
+
+
+# Stored tables: single-month reload and the resumable refresh run.
+
+def monthly_snapshot_reload(spark: SparkSession, root: str, cutoff=refresh.DEFAULT_CUTOFF,
+                            year: int = refresh.DEFAULT_RELOAD_MONTH[0],
+                            month: int = refresh.DEFAULT_RELOAD_MONTH[1]) -> DataFrame:
+    """The snapshot stored from register rows loaded before ``cutoff``
+    (default 2026-01-01), with month (year, month) (default 2025-12)
+    reloaded from all rows; every other month stays as stored."""
+    return refresh.snapshot_reload(spark, root, cutoff, year, month)
+
+
+def register_refresh_run(spark: SparkSession, root: str, clock=None, period=None,
+                         warehouse: str | None = None) -> DataFrame:
+    """Run every stage from the raw tables to the status table, writing each
+    stage's table under ``warehouse`` (default: a fresh folder under the
+    checkpoint dir); rerunning with the same warehouse resumes."""
+    from riskledger.session import work_path
+
+    warehouse = warehouse or work_path(spark, "refresh", fresh=True)
+    return refresh.run_refresh(spark, root, warehouse, clock=clock, period=period)
+
+
+def risk_record_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Records linked through shared action plans, grouped into clusters."""
+    from riskledger.operators.graph import record_plan_clusters
+
+    return record_plan_clusters(RegisterChain(spark, root).versions)
+
+
+# Models.
+
+def unrated_risk_level_model(spark: SparkSession, root: str) -> DataFrame:
+    """Proposed risk levels for register rows whose label gives no level,
+    from a classifier trained on the rated rows (plant, area, segment, safety
+    category and description words)."""
+    from riskledger.plans.models import propose_levels
+
+    return propose_levels(RegisterChain(spark, root).historical)
+
+
+def action_delay_model(spark: SparkSession, root: str) -> DataFrame:
+    """Probability that each open action completes late, from a classifier
+    trained on completed actions."""
+    from riskledger.plans.models import predict_delays
+
+    return predict_delays(RegisterChain(spark, root).plans)
+
+
+def critical_count_forecast(spark: SparkSession, root: str, horizon: int = 3) -> DataFrame:
+    """Next months' critical-record counts per plant code from a linear
+    trend of the recent monthly series."""
+    from riskledger.plans.models import critical_count_forecast as forecast
+
+    return forecast(RegisterChain(spark, root).snapshot, horizon)
