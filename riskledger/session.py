@@ -16,6 +16,9 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
+# Private folders made for local sessions without a checkpoint dir.
+_LOCAL_ROOTS: dict[int, str] = {}
+
 
 def build_session(master: str | None = None, app: str = "riskledger",
                   shuffle_partitions: int | None = None, conf: dict | None = None) -> SparkSession:
@@ -54,18 +57,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     private folder is made and registered; on a cluster an unset value is an
     error, because a machine-local folder would not survive executor loss.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None)
+    sc = spark.sparkContext
+    root = sc.getConf().get(CHECKPOINT_KEY, None) or spark.conf.get(CHECKPOINT_KEY, None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = _LOCAL_ROOTS.get(id(sc))
     if not root:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        if not (sc.master or "").startswith("local"):
             raise RuntimeError(
                 f"{CHECKPOINT_KEY} is not set; point it at a shared folder of the cluster")
         root = tempfile.mkdtemp(prefix="riskledger-")
-        spark.conf.set(CHECKPOINT_KEY, root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+        _LOCAL_ROOTS[id(sc)] = root
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root
 
 

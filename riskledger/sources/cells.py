@@ -146,15 +146,16 @@ def merge_cell_rows(cells: DataFrame, slugs=("creation_date", "risk_score") + AP
     return keyed.groupBy("source_unit", "merge_key").agg(F.first("row_id", ignorenulls=True).alias("row_id"), *aggs)
 
 
-def api_table(merged: DataFrame, run_time=None, drop_undated: bool = True) -> DataFrame:
-    """Type the merged rows into the API silver table."""
+def api_table(merged: DataFrame, run_time=None, drop_undated: bool = True, keep: tuple = ()) -> DataFrame:
+    """Type the merged rows into the API silver table (``keep`` names extra
+    columns to carry along)."""
     stamp = F.current_timestamp() if run_time is None else F.lit(run_time).cast("timestamp")
     out = merged.select(
         "source_unit", "row_id", "activity",
         parse_register_timestamp("creation_date").alias("created_at"),
         parse_decimal_comma("risk_score").alias("risk_score"),
         "location", "item", "risk_before", "risk_after", "plan_id", "area",
-        stamp.alias("processing_timestamp"))
+        stamp.alias("processing_timestamp"), *keep)
     if drop_undated:
         out = out.filter(F.col("created_at").isNotNull())
     return out

@@ -33,10 +33,9 @@ def spark():
     from riskledger.session import build_session
 
     session = build_session("local[4]", app="riskledger-tests", shuffle_partitions=4,
-                            conf={"spark.driver.memory": "4g"})
+                            conf={"spark.driver.memory": "4g",
+                                  "spark.checkpoint.dir": tempfile.mkdtemp(prefix="riskledger-test-")})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="riskledger-test-"))
     yield session
     session.stop()
 
