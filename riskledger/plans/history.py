@@ -34,10 +34,14 @@ SNAPSHOT_COLUMNS = (
     "saf_category", "segment", "area", "data_source", "join_plan_id", "action_status",
 )
 
-_VERSION_COLUMNS = (
-    "plant", "item", "data_source", "update_date", "risk_before", "risk_after", "plan_id", "saf_code",
-    "risk_score", "segment", "area", "loaded_at", "line_id", "row_id",
-)
+def _source_row(api: DataFrame):
+    """Lineage key of an API row: tenant and merge key when known, else the
+    tenant and row id, else a hash of the whole row."""
+    if "merge_key" in api.columns:
+        key = F.col("merge_key")
+    else:
+        key = F.coalesce(F.col("row_id"), F.sha2(F.to_json(F.struct(*[F.col(c) for c in api.columns])), 256))
+    return F.concat_ws(":", F.col("source_unit"), key).alias("source_row")
 
 
 def align_sources(historical: DataFrame | None, api: DataFrame | None) -> DataFrame:
@@ -48,7 +52,7 @@ def align_sources(historical: DataFrame | None, api: DataFrame | None) -> DataFr
         parts.append(historical.select(
             "plant", "item", F.lit("CSV").alias("data_source"), "update_date", "risk_before", "risk_after",
             "plan_id", "saf_code", "risk_score", "segment", "area", "loaded_at", "line_id",
-            F.lit(None).cast("string").alias("row_id")))
+            F.lit(None).cast("string").alias("row_id"), F.lit(None).cast("string").alias("source_row")))
     if api is not None:
         parts.append(api.select(
             F.col("source_unit").alias("plant"), "item", F.lit("API").alias("data_source"),
@@ -56,7 +60,7 @@ def align_sources(historical: DataFrame | None, api: DataFrame | None) -> DataFr
             F.lit(None).cast("string").alias("saf_code"), "risk_score",
             F.lit(None).cast("string").alias("segment"), "area",
             F.lit(None).cast("timestamp").alias("loaded_at"), F.lit(None).cast("long").alias("line_id"),
-            "row_id"))
+            "row_id", _source_row(api)))
     if not parts:
         raise ValueError("no risk source loaded")
     out = parts[0]
@@ -76,7 +80,7 @@ def derive_versions(rows: DataFrame) -> DataFrame:
         "data_source", "update_date",
         F.year("update_date").alias("year_ref"), F.month("update_date").alias("month_ref"),
         "risk_before", "risk_after", effective_risk("risk_after", "risk_before").alias("risk"),
-        "plan_id", "saf_code", "risk_score", "segment", "area", "loaded_at", "line_id", "row_id")
+        "plan_id", "saf_code", "risk_score", "segment", "area", "loaded_at", "line_id", "row_id", "source_row")
 
 
 def version_order():
@@ -97,10 +101,14 @@ def history_candidates(historical: DataFrame | None, api: DataFrame | None) -> D
 
 def dedup_versions(candidates: DataFrame) -> DataFrame:
     """One row per (record_id, update_date); rows without a record id all
-    stay, since they cannot be told apart as versions of one record."""
-    keyed = candidates.filter(F.col("record_id").isNotNull())
-    kept = first_per_group(keyed, ["record_id", "update_date"], version_order())
-    return kept.unionByName(candidates.filter(F.col("record_id").isNull()))
+    stay, since they cannot be told apart as versions of one record. Such
+    rows get their own window partition through their lineage key (CSV line
+    id, or REST tenant and row key), so one window does both."""
+    lineage = F.when(F.col("record_id").isNull(), F.coalesce(
+        F.concat(F.lit("csv:"), F.col("line_id").cast("string")),
+        F.concat(F.lit("api:"), F.col("source_row"))))
+    keyed = candidates.withColumn("_lineage", lineage)
+    return first_per_group(keyed, ["record_id", "update_date", "_lineage"], version_order()).drop("_lineage")
 
 
 def attach_plans(versions: DataFrame, plans: DataFrame) -> DataFrame:
@@ -116,7 +124,7 @@ def attach_plans(versions: DataFrame, plans: DataFrame) -> DataFrame:
 
 def unified_history(historical: DataFrame | None, api: DataFrame | None, plans: DataFrame) -> DataFrame:
     """Deduplicated, plan-enriched version history."""
-    versions = dedup_versions(history_candidates(historical, api))
+    versions = dedup_versions(history_candidates(historical, api)).drop("source_row")
     return attach_plans(versions, plans).select(*UNIFIED_COLUMNS)
 
 

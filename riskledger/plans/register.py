@@ -16,7 +16,8 @@ from riskledger.plans.history import dedup_versions, history_candidates, monthly
 from riskledger.sources.cells import cell_page_ingest, extract_cells, merge_cell_rows, api_table
 from riskledger.sources.plans import action_plan_ingest, action_plan_lineage
 from riskledger.sources.register import historical_register, register_with_raw
-from riskledger.sources.tables import read_table
+from riskledger.session import checkpoint_root
+from riskledger.sources.tables import read_table, spread_scan
 
 
 def snapshot_months(snapshot: DataFrame) -> DataFrame:
@@ -41,8 +42,9 @@ class RegisterChain:
     ``run_time`` stamps the API rows; ``risk_filter`` restricts the register
     rows (for example to those loaded before a cutoff)."""
 
-    def __init__(self, spark: SparkSession, root: str, run_time=None, risk_filter=None):
+    def __init__(self, spark: SparkSession, root: str, run_time=None, risk_filter=None, materialize: bool = True):
         self.spark = spark
+        self.materialize = materialize
         self.root = root
         self.run_time = run_time
         self.risk_filter = risk_filter
@@ -53,7 +55,9 @@ class RegisterChain:
     @functools.cached_property
     def risk_records(self) -> DataFrame:
         df = self.table("risk_records")
-        return df if self.risk_filter is None else df.filter(self.risk_filter)
+        if self.risk_filter is not None:
+            df = df.filter(self.risk_filter)
+        return spread_scan(df)
 
     @functools.cached_property
     def historical(self) -> DataFrame:
@@ -66,7 +70,7 @@ class RegisterChain:
 
     @functools.cached_property
     def cells(self) -> DataFrame:
-        return extract_cells(self.table("cell_pages"))
+        return extract_cells(spread_scan(self.table("cell_pages")))
 
     @functools.cached_property
     def merged_cells(self) -> DataFrame:
@@ -75,7 +79,7 @@ class RegisterChain:
 
     @functools.cached_property
     def api_unfiltered(self) -> DataFrame:
-        return api_table(self.merged_cells, self.run_time, drop_undated=False)
+        return api_table(self.merged_cells, self.run_time, drop_undated=False, keep=("merge_key",))
 
     @functools.cached_property
     def api(self) -> DataFrame:
@@ -97,7 +101,7 @@ class RegisterChain:
     @functools.cached_property
     def versions(self) -> DataFrame:
         """Unified rows after deduplication, before the plan join."""
-        return dedup_versions(self.candidates)
+        return dedup_versions(self.candidates).drop("source_row")
 
     @functools.cached_property
     def unified(self) -> DataFrame:
@@ -105,7 +109,14 @@ class RegisterChain:
 
     @functools.cached_property
     def snapshot(self) -> DataFrame:
-        return monthly_snapshot(self.unified)
+        """The snapshot, materialised once in the shared checkpoint folder:
+        reports read it several times (rows, horizon, joins), and the
+        checkpoint keeps them from re-deriving it from the raw tables."""
+        snap = monthly_snapshot(self.unified)
+        if not self.materialize:
+            return snap
+        checkpoint_root(self.spark)
+        return snap.checkpoint(eager=True)
 
     def status(self, direction: str = SEVERITY) -> DataFrame:
         return lifecycle_status(self.snapshot, direction)

@@ -29,3 +29,16 @@ def read_delimited(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
     return (spark.read.option("header", True).option("sep", sep)
             .option("inferSchema", False).option("quote", '"').option("escape", '"')
             .csv(path))
+
+
+def spread_scan(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan that Spark can only split into fewer partitions than
+    the cluster has task slots (a file with one row group, say) over that
+    many partitions, so the CPU-heavy parsing that follows runs in
+    parallel. A scan that is already split finer is left untouched, so at
+    large scale this adds no shuffle."""
+    spark = df.sparkSession
+    want = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
