@@ -14,7 +14,7 @@ import json
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskledger.functions import parse_decimal_comma, parse_register_timestamp, slugify
@@ -131,19 +131,23 @@ def merge_cell_rows(cells: DataFrame, slugs=("creation_date", "risk_score") + AP
     Rows with the same (source_unit, row_id) merge across pages and crawls;
     rows without an id stay on their own. Per merged row and slug the value
     is the first non-NULL one in (batch_id, page, row_pos, cell_pos) order.
-    A conditional ``min_by`` per slug is one partially aggregated hash
-    aggregation keyed on the row, instead of a pivot that needs an extra job
-    to discover its columns.
+    A top-1 window per (row, slug) picks it (reduced map-side), and the
+    pivot gathers the few slugs of a row into a map with a hash-based
+    ``collect_list`` aggregation, so no pivot-value discovery job runs.
     """
-    keyed = cells.withColumn(
-        "merge_key",
-        F.when(F.col("row_id").isNotNull(), F.concat(F.lit("id:"), F.col("row_id")))
-        .otherwise(F.concat_ws(":", F.lit("pos"), F.col("batch_id").cast("string"), F.col("page").cast("string"),
-                               F.col("row_pos").cast("string"))))
-    order = F.struct("batch_id", "page", "row_pos", "cell_pos")
-    present = F.col("value").isNotNull()
-    aggs = [F.min_by("value", F.when((F.col("header_slug") == s) & present, order)).alias(s) for s in slugs]
-    return keyed.groupBy("source_unit", "merge_key").agg(F.first("row_id", ignorenulls=True).alias("row_id"), *aggs)
+    key = (F.when(F.col("row_id").isNotNull(), F.concat(F.lit("id:"), F.col("row_id")))
+           .otherwise(F.concat_ws(":", F.lit("pos"), F.col("batch_id").cast("string"), F.col("page").cast("string"),
+                                  F.col("row_pos").cast("string"))))
+    keyed = cells.select("source_unit", key.alias("merge_key"), "row_id", "header_slug", "value",
+                         "batch_id", "page", "row_pos", "cell_pos")
+    w = Window.partitionBy("source_unit", "merge_key", "header_slug").orderBy(
+        F.col("value").isNull().asc(), "batch_id", "page", "row_pos", "cell_pos")
+    first = keyed.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
+    rows = first.groupBy("source_unit", "merge_key").agg(
+        F.map_from_entries(F.collect_list(F.struct("header_slug", "value"))).alias("_cells"))
+    row_id = F.when(F.col("merge_key").startswith("id:"), F.expr("substring(merge_key, 4)"))
+    return rows.select("source_unit", "merge_key", row_id.alias("row_id"),
+                       *[F.col("_cells").getItem(s).alias(s) for s in slugs])
 
 
 def api_table(merged: DataFrame, run_time=None, drop_undated: bool = True, keep: tuple = ()) -> DataFrame:
