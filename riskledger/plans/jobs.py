@@ -60,10 +60,15 @@ def risk_lifecycle_dense_timeline(spark: SparkSession, root: str) -> DataFrame:
 
 # Reports over the snapshot and the status table.
 
-def lifecycle_summary(spark: SparkSession, root: str) -> DataFrame:
+def lifecycle_summary(spark: SparkSession, root: str, warehouse: str | None = None, clock=None) -> DataFrame:
     """Per month: new, unchanged, mitigated and deleted risks and the
-    summed status weight."""
-    return reports.lifecycle_summary(RegisterChain(spark, root).status())
+    summed status weight, from the status table of a refresh run (every
+    stage from the raw tables, written under ``warehouse``; a rerun with the
+    same warehouse resumes from the first missing stage)."""
+    from riskledger.session import work_path
+
+    warehouse = warehouse or work_path(spark, "refresh", fresh=True)
+    return reports.lifecycle_summary(refresh.run_refresh(spark, root, warehouse, clock=clock))
 
 
 def lifecycle_by_plant(spark: SparkSession, root: str) -> DataFrame:

@@ -11,15 +11,24 @@ appended to a run log table.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
-from riskledger.operators.timeline import SEVERITY
-from riskledger.plans.history import SNAPSHOT_COLUMNS, monthly_snapshot, unified_history
+from riskledger.operators.timeline import ORDINAL, SEVERITY
+from riskledger.plans.audits import register_quarantine
+from riskledger.plans.history import (
+    SNAPSHOT_COLUMNS,
+    UNIFIED_COLUMNS,
+    attach_plans,
+    dedup_versions,
+    history_candidates,
+    monthly_snapshot,
+)
 from riskledger.plans.register import RegisterChain, lifecycle_status
 from riskledger.session import ensure_utc, work_path
 from riskledger.sinks.tables import (
@@ -33,11 +42,13 @@ from riskledger.sinks.tables import (
     write_partitioned,
 )
 from riskledger.sources.cells import cell_page_errors
-from riskledger.sources.plans import action_plan_ingest
-from riskledger.sources.register import historical_register
+from riskledger.sources.plans import action_plan_ingest, validate_csv_lines
+from riskledger.sources.register import historical_register, register_with_raw
 
 STAGES = ("historical", "api", "action_plan", "unified", "monthly", "status")
 
+LOG = logging.getLogger("riskledger.refresh")
+
 SNAPSHOT_SCHEMA = StructType([
     StructField("record_id", StringType()), StructField("plant", StringType()),
     StructField("plant_code", StringType()), StructField("year_ref", IntegerType()),
@@ -98,6 +109,8 @@ def run_refresh(spark: SparkSession, root: str, warehouse: str, clock: _dt.datet
     def historical() -> None:
         src = load_available({"csv": lambda: raw.table("risk_records")})
         overwrite_table(historical_register(src["csv"]), paths["historical"])
+        overwrite_replace_schema(register_quarantine(register_with_raw(src["csv"])),
+                                 os.path.join(warehouse, "historical_quarantine"))
 
     def api() -> None:
         pages = load_available({"rest": lambda: raw.table("cell_pages")})["rest"]
@@ -108,13 +121,22 @@ def run_refresh(spark: SparkSession, root: str, warehouse: str, clock: _dt.datet
 
     def action_plan() -> None:
         src = load_available({"rest": lambda: raw.table("plan_pages"), "csv": lambda: raw.table("plan_csv_lines")})
+        if "rest" in src:
+            failed = src["rest"].filter((F.col("http_status") != 200) | F.col("body").isNull())
+            overwrite_replace_schema(failed.drop("body"), os.path.join(warehouse, "action_plan_errors"))
+        if "csv" in src:
+            overwrite_replace_schema(validate_csv_lines(src["csv"]), os.path.join(warehouse, "plan_csv_quarantine"))
         overwrite_merge_schema(action_plan_ingest(src.get("rest"), src.get("csv")), paths["action_plan"])
 
     def unified() -> None:
         hist = spark.read.parquet(paths["historical"])
         api_rows = spark.read.parquet(paths["api"])
         plans = spark.read.parquet(paths["action_plan"])
-        overwrite_merge_schema(unified_history(hist, api_rows, plans), paths["unified"])
+        counted = Observation("unified_union")
+        versions = history_candidates(hist, api_rows).observe(counted, F.count(F.lit(1)).alias("rows"))
+        unified = attach_plans(dedup_versions(versions).drop("source_row"), plans).select(*UNIFIED_COLUMNS)
+        overwrite_merge_schema(unified, paths["unified"])
+        LOG.info("unified history: %s rows after the union", counted.get.get("rows"))
 
     def monthly() -> None:
         uni = spark.read.parquet(paths["unified"])
@@ -126,6 +148,7 @@ def run_refresh(spark: SparkSession, root: str, warehouse: str, clock: _dt.datet
 
     def status() -> None:
         snap = read_partitioned(spark, paths["monthly"], SNAPSHOT_SCHEMA)
+        overwrite_replace_schema(lifecycle_status(snap, ORDINAL), os.path.join(warehouse, "status_ordinal"))
         overwrite_replace_schema(lifecycle_status(snap, direction), paths["status"])
 
     for name, build in zip(STAGES, (historical, api, action_plan, unified, monthly, status)):

@@ -57,7 +57,9 @@ def _dense_series(counts: DataFrame, key: str, horizon: Column | None = None) ->
     firsts = counts.groupBy(key).agg(F.min("month_ref").alias("first"))
     firsts = firsts.crossJoin(F.broadcast(h)) if h is not None else firsts.withColumn("horizon", horizon)
     grid = firsts.select(key, F.explode(F.sequence("first", "horizon", F.expr("interval 1 month"))).alias("month_ref"))
-    return grid.join(counts, [key, "month_ref"], "left")
+    c = counts.withColumnsRenamed({key: "_k", "month_ref": "_m"})
+    cond = grid[key].eqNullSafe(c["_k"]) & (grid["month_ref"] == c["_m"])
+    return grid.join(c, cond, "left").drop("_k", "_m")
 
 
 def period_over_period(snapshot: DataFrame) -> DataFrame:
@@ -181,7 +183,8 @@ def region_risk_rollup(snapshot: DataFrame, units: DataFrame) -> DataFrame:
     agg = joined.rollup("region", "unit_name").agg(
         F.count(F.lit(1)).alias("records"), _count_if(is_critical("risk_level")).alias("critical"),
         F.grouping_id().alias("gid"))
-    return agg.select("region", "unit_name", F.col("gid").cast("int").alias("level"), "records", "critical")
+    level = F.when(F.col("gid") == 0, 0).when(F.col("gid") == 1, 1).otherwise(2)
+    return agg.select("region", "unit_name", level.cast("int").alias("level"), "records", "critical")
 
 
 def audit_sample(drilldown: DataFrame, n: int = 25, seed: int = 7) -> DataFrame:
