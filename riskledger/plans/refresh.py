@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 import logging
 import os
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -80,9 +81,10 @@ def load_available(loaders: dict[str, Callable[[], DataFrame]]) -> dict[str, Dat
     return loaded
 
 
-def _log(spark: SparkSession, warehouse: str, stage: str, clock: _dt.datetime) -> None:
-    row = spark.createDataFrame([(stage, clock)], "stage string, completed_at timestamp")
+def _log(spark: SparkSession, warehouse: str, stage: str, clock: _dt.datetime, seconds: float) -> None:
+    row = spark.createDataFrame([(stage, clock, float(seconds))], "stage string, completed_at timestamp, seconds double")
     row.write.mode("append").parquet(os.path.join(warehouse, "_run_log"))
+    LOG.info("stage %s done in %.1f s", stage, seconds)
 
 
 def run_refresh(spark: SparkSession, root: str, warehouse: str, clock: _dt.datetime | None = None,
@@ -102,8 +104,9 @@ def run_refresh(spark: SparkSession, root: str, warehouse: str, clock: _dt.datet
 
     def stage(name: str, build: Callable[[], None]) -> bool:
         if not table_complete(spark, paths[name]):
+            started = time.perf_counter()
             build()
-            _log(spark, warehouse, name, clock)
+            _log(spark, warehouse, name, clock, time.perf_counter() - started)
         return stop_after == name
 
     def historical() -> None:

@@ -80,31 +80,25 @@ def write_if_nonempty(df: DataFrame, write: Callable[[DataFrame], None]) -> bool
     return True
 
 
-def _spread(df: DataFrame, by: Sequence[str], spread_keys: Sequence[str], spread: int) -> DataFrame:
-    """Cluster rows by the partition columns, split each partition value
-    over ``spread`` tasks by a hash of ``spread_keys`` so one heavy month
-    is written by several tasks instead of one."""
-    if spread > 1 and spread_keys:
-        bucket = F.pmod(F.xxhash64(*spread_keys), F.lit(spread))
-        return df.repartition(*[F.col(c) for c in by], bucket)
-    return df.repartition(*[F.col(c) for c in by])
-
-
-def write_partitioned(df: DataFrame, path: str, by: Sequence[str] = ("year_ref", "month_ref"),
-                      spread_keys: Sequence[str] = ("record_id",), spread: int = 4) -> None:
+def _rebalance(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Cluster rows by the partition columns with the ``REBALANCE`` hint:
+    AQE splits a heavy partition value (one month holding a large share of
+    the rows) into advisory-size tasks and merges small ones, so each
+    partition folder gets a few reasonably sized files at any scale."""
+    return df.hint("rebalance", *by)
+
+
+def write_partitioned(df: DataFrame, path: str, by: Sequence[str] = ("year_ref", "month_ref")) -> None:
     """Full load of a table partitioned by ``by`` (every partition
     replaced)."""
-    keys = [k for k in spread_keys if k in df.columns]
-    _spread(df, by, keys, spread).write.mode("overwrite").partitionBy(*by).parquet(path)
+    _rebalance(df, by).write.mode("overwrite").partitionBy(*by).parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, by: Sequence[str] = ("year_ref", "month_ref"),
-                       spread_keys: Sequence[str] = ("record_id",), spread: int = 4) -> None:
+def replace_partitions(df: DataFrame, path: str, by: Sequence[str] = ("year_ref", "month_ref")) -> None:
     """Replace exactly the partitions present in ``df`` and leave every other
     partition as stored (dynamic partition overwrite); new columns are
     accepted and readers merge schemas."""
-    keys = [k for k in spread_keys if k in df.columns]
-    (_spread(df, by, keys, spread).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (_rebalance(df, by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*by).parquet(path))
 
 

@@ -60,4 +60,4 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def write_state(df: DataFrame, path: str, by: Sequence[str]) -> None:
-    replace_partitions(df, path, by=by, spread_keys=(), spread=1)
+    replace_partitions(df, path, by=by)
