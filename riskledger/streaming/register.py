@@ -104,7 +104,10 @@ class RegisterStream:
         return status.withColumn(BUCKET, bucket_of(["record_id"], self.buckets))
 
     def bootstrap(self) -> None:
-        """Initial state from the static API rows (empty without them)."""
+        """Initial state from the static API rows (empty without them). The
+        static action table is materialised once, so micro-batches join
+        against stored rows instead of re-parsing its sources."""
+        self.plans = materialize(self.plans.select("plan_id", "objective", "action", "owner", "status"))
         if table_complete(self.spark, self.state_path):
             return
         if self.api is not None:
