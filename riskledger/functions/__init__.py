@@ -28,6 +28,7 @@ from riskledger.functions.text import (
     collapse_whitespace,
     slugify,
     strip_accents,
+    strip_key_punctuation,
 )
 
 __all__ = [
@@ -54,4 +55,5 @@ __all__ = [
     "status_code",
     "status_weight",
     "strip_accents",
+    "strip_key_punctuation",
 ]

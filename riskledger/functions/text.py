@@ -93,6 +93,11 @@ def clean_key(c: Column | str) -> Column:
     return F.translate(F.upper(F.trim(s)), ".,", "")
 
 
+def strip_key_punctuation(c: Column | str) -> Column:
+    """Delete ``.`` and ``,`` from an id."""
+    return F.translate(_col(c), ".,", "")
+
+
 def blank_to_null(c: Column | str) -> Column:
     """Trim spaces; an empty result becomes NULL."""
     t = F.trim(_col(c))

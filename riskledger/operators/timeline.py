@@ -120,3 +120,64 @@ def dense_timeline(months: DataFrame, horizon: Column | None = None) -> DataFram
         F.when(here, F.col("prev")).otherwise(F.col("cur")).cast("int").alias("risk_class_prev"),
         F.when(here, F.when(follows, F.lit(True)))
         .otherwise(F.when(F.col("g") == add_months(F.col("month_ref"), 1), F.lit(True))).alias("is_present_prev"))
+
+
+# Building blocks of the dense formulation, kept as public operators: the
+# month grid joined to observations gives the same timeline as
+# :func:`dense_timeline` and serves as its cross-check.
+
+def latest_month(df: DataFrame, month: str = "month_ref") -> DataFrame:
+    """One-row frame with the table-wide latest month (``horizon``)."""
+    return df.agg(F.max(F.trunc(month, "month")).alias("horizon"))
+
+
+def first_month(df: DataFrame, key: str = "record_id", month: str = "month_ref") -> DataFrame:
+    """First observed month per key."""
+    return df.groupBy(key).agg(F.min(month).alias("first_month"))
+
+
+def month_grid(df: DataFrame, key: str = "record_id", month: str = "month_ref",
+               horizon: Column | None = None) -> DataFrame:
+    """A row per key and month from the key's first month to the horizon
+    (default: the latest month of ``df``), both inclusive."""
+    firsts = first_month(df, key, month)
+    if horizon is None:
+        firsts = firsts.crossJoin(F.broadcast(latest_month(df, month)))
+    else:
+        firsts = firsts.withColumn("horizon", horizon)
+    return firsts.select(key, F.explode(F.sequence("first_month", "horizon", F.expr("interval 1 month")))
+                         .alias(month))
+
+
+def join_timeline(grid: DataFrame, observed: DataFrame, key: str = "record_id",
+                  month: str = "month_ref") -> DataFrame:
+    """Grid left-joined to observations; ``is_present`` is TRUE on observed
+    months and NULL in gaps."""
+    obs = observed.withColumn("is_present", F.lit(True))
+    return grid.join(obs, [key, month], "left")
+
+
+def forward_fill(df: DataFrame, key: str, order: str, cols: dict[str, str]) -> DataFrame:
+    """Carry the last non-NULL value of each column forward within a key,
+    each column on its own: ``cols`` maps source to output name."""
+    w = Window.partitionBy(key).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return df.withColumns({dst: F.last(src, ignorenulls=True).over(w) for src, dst in cols.items()})
+
+
+def previous_state(df: DataFrame, key: str, order: str, cols: dict[str, str]) -> DataFrame:
+    """The previous row's values within a key (NULL on the first row)."""
+    w = Window.partitionBy(key).orderBy(order)
+    return df.withColumns({dst: F.lag(src).over(w) for src, dst in cols.items()})
+
+
+def dense_timeline_by_grid(months: DataFrame) -> DataFrame:
+    """:func:`dense_timeline` computed the direct way: full grid, join,
+    forward fill, previous month."""
+    grid = month_grid(months)
+    joined = join_timeline(grid, months.select("record_id", "month_ref", "risk", "risk_level"))
+    filled = forward_fill(joined, "record_id", "month_ref",
+                          {"risk_level": "risk_class_filled", "risk": "risk_effective"})
+    prev = previous_state(filled, "record_id", "month_ref",
+                          {"risk_class_filled": "risk_class_prev", "is_present": "is_present_prev"})
+    return prev.select("record_id", "month_ref", "is_present", F.col("risk_level").alias("risk_level_observed"),
+                       "risk_class_filled", "risk_effective", "risk_class_prev", "is_present_prev")

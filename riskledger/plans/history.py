@@ -111,15 +111,21 @@ def dedup_versions(candidates: DataFrame) -> DataFrame:
     return first_per_group(keyed, ["record_id", "update_date", "_lineage"], version_order()).drop("_lineage")
 
 
-def attach_plans(versions: DataFrame, plans: DataFrame) -> DataFrame:
+def attach_plans(versions: DataFrame, plans: DataFrame, normalize_keys: bool = False) -> DataFrame:
     """Left join on exact ``plan_id``: each matching action yields a row,
-    NULL plan ids match nothing. The join is an equi-join that AQE turns into
-    a broadcast when the action table is measured small at runtime, else a
-    sort-merge join on ``plan_id``."""
+    NULL plan ids match nothing. With ``normalize_keys`` both sides are
+    compared after :func:`clean_key` (stray spaces, case). The join is an
+    equi-join that AQE turns into a broadcast when the action table is
+    measured small at runtime, else a sort-merge join on the key, with skewed
+    key partitions of the history split."""
     p = plans.select(
         F.col("plan_id").alias("join_plan_id"), "objective", "action", "owner",
         F.col("status").alias("action_status"))
-    return versions.join(p, versions["plan_id"] == p["join_plan_id"], "left")
+    if not normalize_keys:
+        return versions.join(p, versions["plan_id"] == p["join_plan_id"], "left")
+    v = versions.withColumn("_plan_key", clean_key("plan_id"))
+    p = p.withColumn("_plan_key_r", clean_key("join_plan_id"))
+    return v.join(p, v["_plan_key"] == p["_plan_key_r"], "left").drop("_plan_key", "_plan_key_r")
 
 
 def unified_history(historical: DataFrame | None, api: DataFrame | None, plans: DataFrame) -> DataFrame:

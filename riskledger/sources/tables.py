@@ -31,6 +31,16 @@ def read_delimited(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
             .csv(path))
 
 
+def read_json_records(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Read landed JSON records whose keys differ from record to record; the
+    table has the union of their keys (missing keys are NULL). Pass
+    ``schema`` to skip inference on large inputs."""
+    reader = spark.read.option("multiLine", True)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.json(path)
+
+
 def spread_scan(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread a scan that Spark can only split into fewer partitions than
     the cluster has task slots (a file with one row group, say) over that

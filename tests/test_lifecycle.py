@@ -89,3 +89,17 @@ def test_independent_of_partitioning(spark, parts):
     base = status_map(classify_lifecycle(months_frame(spark)))
     shuffled = months_frame(spark).repartition(parts).orderBy(F.rand(seed=parts))
     assert status_map(classify_lifecycle(shuffled)) == base
+
+
+def test_grid_formulation_matches(spark, mid_dir):
+    """The dense timeline from observed rows equals the full grid joined to
+    observations, forward filled and lagged."""
+    from riskledger.operators.timeline import dense_timeline_by_grid
+    from riskledger.plans.register import RegisterChain, snapshot_months
+    from tests.compare import diff, norm
+
+    months = snapshot_months(RegisterChain(spark, mid_dir).snapshot)
+    a = sorted((tuple(norm(x) for x in r) for r in dense_timeline(months).collect()), key=repr)
+    b = sorted((tuple(norm(x) for x in r) for r in dense_timeline_by_grid(months).collect()), key=repr)
+    x, y = diff(a, b)
+    assert not x and not y
