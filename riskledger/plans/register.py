@@ -85,13 +85,22 @@ class RegisterChain:
     def api(self) -> DataFrame:
         return self.api_unfiltered.filter(F.col("created_at").isNotNull())
 
+    @functools.cached_property
+    def plan_sources(self) -> dict[str, DataFrame]:
+        """The action-plan sources that load (REST responses, CSV lines);
+        a missing one is skipped, none at all is an error."""
+        from riskledger.plans.refresh import load_available
+
+        return load_available({"rest": lambda: self.table("plan_pages"),
+                               "csv": lambda: self.table("plan_csv_lines")})
+
     @functools.cached_property
     def plans_lineage(self) -> DataFrame:
-        return action_plan_lineage(self.table("plan_pages"), self.table("plan_csv_lines"))
+        return action_plan_lineage(self.plan_sources.get("rest"), self.plan_sources.get("csv"))
 
     @functools.cached_property
     def plans(self) -> DataFrame:
-        return action_plan_ingest(self.table("plan_pages"), self.table("plan_csv_lines"))
+        return action_plan_ingest(self.plan_sources.get("rest"), self.plan_sources.get("csv"))
 
     @functools.cached_property
     def candidates(self) -> DataFrame:

@@ -99,3 +99,25 @@ def test_refresh_resumes_after_a_stop(spark, small_dir):
     assert not a and not b
     a, b = diff(rows(straight), rows(RegisterChain(spark, small_dir).status()))
     assert not a and not b
+
+
+def test_plans_go_on_with_the_source_that_loaded(spark, small_dir):
+    """A landing folder without the REST action responses still yields the
+    CSV actions; with neither source the job fails clearly."""
+    import shutil
+
+    from riskledger.plans.refresh import StageFailed
+
+    partial = fresh_dir()
+    for name in ("risk_records", "cell_pages", "plan_csv_lines", "units", "label_aliases"):
+        shutil.copy(os.path.join(small_dir, f"{name}.parquet"), partial)
+    plans = RegisterChain(spark, partial).plans
+    assert plans.count() > 0
+    assert {r.data_source for r in plans.select("data_source").distinct().collect()} == {"CSV"}
+    empty = fresh_dir()
+    try:
+        RegisterChain(spark, empty).plans
+    except StageFailed:
+        pass
+    else:
+        raise AssertionError("no action source must fail")
