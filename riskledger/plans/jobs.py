@@ -391,3 +391,8 @@ def critical_count_forecast(spark: SparkSession, root: str, horizon: int = 3) ->
     from riskledger.plans.models import critical_count_forecast as forecast
 
     return forecast(RegisterChain(spark, root).snapshot, horizon)
+
+
+def owner_open_actions(spark: SparkSession, root: str, as_of=actions.DEFAULT_AS_OF) -> DataFrame:
+    """Open and overdue actions per owner from each action's newest version."""
+    return actions.owner_open_actions(RegisterChain(spark, root).plans_lineage, as_of)

@@ -232,3 +232,20 @@ def test_source_quality_report(chain, folder):
     assert got["CSV"] == norm(csv)
     assert got["API"][1] >= len(bf.api(folder))
     assert json.dumps(sorted(got)) == json.dumps(["API", "CSV"])
+
+
+def test_owner_open_actions(chain, folder):
+    current = rows(actions.action_plan_upsert(chain.plans_lineage))
+    cols = ["plant", "plan_id", "action", "objective", "owner", "status", "due_date", "completion_date",
+            "updated_at", "data_source", "versions"]
+    per = defaultdict(list)
+    for r in current:
+        d = dict(zip(cols, r))
+        st = d["status"] or ""
+        if not st.startswith("Completed") and st != "Cancelled":
+            per[d["owner"]].append(d)
+    as_of = "2025-01-01"
+    want = [(o, len(v), sum(1 for d in v if d["due_date"] is not None and d["due_date"][:10] < as_of),
+             min((d["due_date"] for d in v if d["due_date"] is not None), default=None),
+             len({d["plant"] for d in v if d["plant"] is not None})) for o, v in per.items()]
+    same(rows(actions.owner_open_actions(chain.plans_lineage)), py(want))

@@ -121,3 +121,15 @@ def test_plans_go_on_with_the_source_that_loaded(spark, small_dir):
         pass
     else:
         raise AssertionError("no action source must fail")
+
+
+def test_replacing_a_month_with_new_columns_keeps_old_months(spark):
+    from riskledger.sinks.tables import read_partitioned
+
+    path = os.path.join(fresh_dir(), "t")
+    base = spark.createDataFrame([(2025, 1, "r1"), (2025, 2, "r1")], "year_ref int, month_ref int, record_id string")
+    write_partitioned(base, path)
+    wider = spark.createDataFrame([(2025, 2, "r1", "x")], "year_ref int, month_ref int, record_id string, note string")
+    assert replace_period(wider, path, 2025, 2)
+    got = sorted((r.year_ref, r.month_ref, r.record_id, r.note) for r in read_partitioned(spark, path).collect())
+    assert got == [(2025, 1, "r1", None), (2025, 2, "r1", "x")]
