@@ -231,7 +231,7 @@ def test_action_reports(chain, plans):
     od = []
     for r in plans:
         due, done = r["due_date"], r["completion_date"]
-        if r["status"] != "Cancelled" and due is not None and due.date() < as_of and \
+        if r["status"] is not None and r["status"] != "Cancelled" and due is not None and due.date() < as_of and \
                 (done is None or done.date() >= as_of):
             od.append((r["plant"], r["plan_id"], r["action"], r["owner"], r["status"], due, done, r["data_source"],
                        (as_of - due.date()).days))
