@@ -114,7 +114,7 @@ def filter_period(df: DataFrame, period: tuple[int, int] | None = None,
     return df.filter((F.col(year_col) == y) & (F.col(month_col) == m))
 
 
-def project_contract(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def project_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(*columns)
 
 

@@ -120,12 +120,13 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType | None =
                        else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def merge_by_key(df: DataFrame, path: str, key: Sequence[str], newest_first: Sequence[Column]) -> DataFrame:
+def merge_by_key(df: DataFrame, path: str, key: Sequence[str], newest_first: Sequence[Column],
+                 drop: Sequence[str] = ()) -> DataFrame:
     """Upsert ``df`` into the table at ``path`` by ``key``: for each key the
-    first row under ``newest_first`` (over stored and new rows) wins. The
-    merged rows are checkpointed to the shared checkpoint folder before the
-    overwrite so the write never reads the files it replaces. Returns the
-    merged rows."""
+    first row under ``newest_first`` (over stored and new rows) wins, and
+    the ``drop`` helper columns are removed before writing. The merged rows
+    are checkpointed to the shared checkpoint folder before the overwrite so
+    the write never reads the files it replaces. Returns the stored table."""
     from riskledger.operators.pick import first_per_group
     from riskledger.session import checkpoint_root
 
@@ -133,9 +134,8 @@ def merge_by_key(df: DataFrame, path: str, key: Sequence[str], newest_first: Seq
     merged = df
     if table_complete(spark, path):
         stored = spark.read.parquet(path)
-        merged = stored.unionByName(df, allowMissingColumns=True)
-        merged = first_per_group(merged, list(key), list(newest_first))
+        merged = first_per_group(stored.unionByName(df, allowMissingColumns=True), list(key), list(newest_first))
     checkpoint_root(spark)
-    merged = merged.checkpoint(eager=True)
+    merged = merged.drop(*drop).checkpoint(eager=True)
     merged.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

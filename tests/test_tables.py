@@ -133,3 +133,13 @@ def test_replacing_a_month_with_new_columns_keeps_old_months(spark):
     assert replace_period(wider, path, 2025, 2)
     got = sorted((r.year_ref, r.month_ref, r.record_id, r.note) for r in read_partitioned(spark, path).collect())
     assert got == [(2025, 1, "r1", None), (2025, 2, "r1", "x")]
+
+
+def test_stored_action_table_rerun_changes_nothing(spark, small_dir):
+    from riskledger.plans.actions import action_plan_upsert, store_action_table
+
+    path = os.path.join(fresh_dir(), "actions")
+    lineage = RegisterChain(spark, small_dir).plans_lineage
+    first = rows(store_action_table(lineage, path))
+    second = rows(store_action_table(lineage, path))
+    assert first == second == rows(action_plan_upsert(lineage))
