@@ -82,6 +82,72 @@ SELECT line_id, source_file, reasons, plant, item, raw_update_date, raw_risk_sco
 FROM rs WHERE len(reasons) > 0
 """
 
+SLUG_SQL = "trim(regexp_replace(lower(strip_accents(trim({c}, ' '))), '[^a-z0-9]+', '_', 'g'), '_')"
+
+
+def _slug(c: str) -> str:
+    return SLUG_SQL.format(c=c)
+
+
+STANDARDIZE_LABELS_SQL = f"""
+WITH a AS (
+  SELECT kind, {_slug('alias')} AS slug, canonical,
+         row_number() OVER (PARTITION BY kind, {_slug('alias')} ORDER BY alias_id) AS rn
+  FROM label_aliases),
+best AS (SELECT kind, slug, canonical FROM a WHERE rn = 1)
+SELECT r.line_id,
+       coalesce(p.canonical, r.plant) AS plant,
+       coalesce(b.canonical, r.risk_before) AS risk_before,
+       coalesce(f.canonical, r.risk_after) AS risk_after,
+       coalesce(x.canonical, r.area) AS area
+FROM risk_records r
+LEFT JOIN best p ON p.kind = 'plant' AND p.slug = {_slug('r.plant')}
+LEFT JOIN best b ON b.kind = 'risk' AND b.slug = {_slug('r.risk_before')}
+LEFT JOIN best f ON f.kind = 'risk' AND f.slug = {_slug('r.risk_after')}
+LEFT JOIN best x ON x.kind = 'area' AND x.slug = {_slug('r.area')}
+"""
+
+# Register rows as history candidates: rated-or-not inherent risk present,
+# plant code by whole word, record id = code || '_' || item.
+_CSV_CANDIDATES = f"""
+SELECT line_id, loaded_at, plant, item, risk_before, risk_after, plan_id, area,
+       {_ts('update_date')} AS update_date,
+       CASE WHEN regexp_matches(upper(trim(plant, ' ')), '\\bA\\b') THEN 'PLA'
+            WHEN regexp_matches(upper(trim(plant, ' ')), '\\bB\\b') THEN 'PLB'
+            ELSE 'UNK' END || '_' || item AS record_id,
+       coalesce(risk_after, risk_before) AS risk
+FROM risk_records WHERE risk_before IS NOT NULL
+"""
+
+CONFLICTING_VERSIONS_SQL = f"""
+WITH c AS ({_CSV_CANDIDATES})
+SELECT record_id, update_date, count(*) AS copies,
+       count(DISTINCT (risk_before, risk_after, plan_id)) AS variants,
+       arg_max(line_id, (loaded_at, line_id)) AS kept_line_id,
+       list_sort(list(line_id)) AS line_ids
+FROM c WHERE record_id IS NOT NULL AND update_date IS NOT NULL
+GROUP BY record_id, update_date
+HAVING count(DISTINCT (risk_before, risk_after, plan_id)) > 1
+"""
+
+REGISTER_AS_OF_SQL = f"""
+WITH c AS ({_CSV_CANDIDATES}),
+kept AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY record_id, update_date
+                                 ORDER BY loaded_at DESC, line_id DESC) AS rn
+    FROM c WHERE record_id IS NOT NULL) WHERE rn = 1),
+known AS (
+  SELECT * FROM kept
+  WHERE update_date <= TIMESTAMP '2025-01-01 00:00:00' AND loaded_at <= TIMESTAMPTZ '2025-01-01 00:00:00+00'),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY update_date DESC, loaded_at DESC, line_id DESC) AS r2,
+         count(DISTINCT update_date) OVER (PARTITION BY record_id) AS versions_known
+  FROM known)
+SELECT record_id, update_date, loaded_at, line_id, risk, plan_id, area, versions_known
+FROM ranked WHERE r2 = 1
+"""
+
 # Job name -> SQL; only jobs whose result is fully stated by plain SQL over
 # the raw tables are listed.
 ORACLE_SQL = {
@@ -89,4 +155,7 @@ ORACLE_SQL = {
     "late_rows_by_month": LATE_ROWS_BY_MONTH_SQL,
     "approx_top_areas": APPROX_TOP_AREAS_SQL,
     "register_quarantine": REGISTER_QUARANTINE_SQL,
+    "standardize_labels": STANDARDIZE_LABELS_SQL,
+    "conflicting_versions": CONFLICTING_VERSIONS_SQL,
+    "register_as_of": REGISTER_AS_OF_SQL,
 }
