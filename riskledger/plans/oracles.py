@@ -159,3 +159,161 @@ ORACLE_SQL = {
     "conflicting_versions": CONFLICTING_VERSIONS_SQL,
     "register_as_of": REGISTER_AS_OF_SQL,
 }
+
+
+# Action plans: REST objects and CSV export lines on one schema.
+_FIELD_RE = ';("(?:[^"]|"")*"|"(?:[^"]|"")*$|[^;]*)'
+
+
+def _unquote(f: str) -> str:
+    return (f"nullif(trim(CASE WHEN regexp_full_match({f}, '\"(?:[^\"]|\"\")*\"') "
+            f"THEN replace({f}[2:-2], '\"\"', '\"') "
+            f"WHEN starts_with({f}, '\"') THEN replace({f}[2:], '\"\"', '\"') ELSE {f} END, ' '), '')")
+
+
+_HEADER_TARGET = """CASE
+  WHEN k = 'PLANT' THEN 'plant' WHEN k IN ('PLAN', 'PLAN_ID') THEN 'plan_id'
+  WHEN k IN ('OBJECTIVE', 'GOAL') THEN 'objective' WHEN k = 'ACTION' THEN 'action'
+  WHEN k IN ('OWNER', 'PERSONINCHARGE') THEN 'owner' WHEN k = 'STATUS' THEN 'status'
+  WHEN k IN ('DUE_DATE', 'DEADLINE') THEN 'due_date' WHEN k IN ('COMPLETION_DATE', 'CONCLUSION') THEN 'completion_date'
+  WHEN k IN ('UPDATED_AT', 'UPDATE') THEN 'updated_at' END"""
+
+_PLAN_TARGETS = ("plant", "plan_id", "objective", "action", "owner", "status", "due_date", "completion_date",
+                 "updated_at")
+
+_CSV_HEADERS = f"""
+hdr AS (
+  SELECT file_name, pos, raw,
+         upper(trim(regexp_replace(strip_accents(coalesce({_unquote('raw')}, '')), '[^\\x00-\\x7F]', '', 'g'))) AS k
+  FROM (SELECT file_name, unnest(regexp_extract_all(';' || line, '{_FIELD_RE}', 1)) AS raw,
+               unnest(range(1, len(regexp_extract_all(';' || line, '{_FIELD_RE}', 1)) + 1)) AS pos
+        FROM plan_csv_lines WHERE line_no = 1)),
+tgt AS (SELECT file_name, pos, raw, {_HEADER_TARGET} AS target FROM hdr),
+pos AS (SELECT file_name, target, max(pos) AS pos FROM tgt WHERE target IS NOT NULL GROUP BY file_name, target),
+hpos AS (
+  SELECT f.file_name, {", ".join(f"max(CASE WHEN target = '{t}' THEN pos END) AS pos_{t}" for t in _PLAN_TARGETS)}
+  FROM (SELECT DISTINCT file_name FROM plan_csv_lines WHERE line_no = 1) f LEFT JOIN pos USING (file_name)
+  GROUP BY f.file_name)"""
+
+PLANS_CTE = f"""
+api AS (
+  SELECT p.source_unit AS plant, json_extract_string(e, '$.plan_id') AS plan_id,
+         json_extract_string(e, '$.description') AS objective, json_extract_string(e, '$.action') AS action,
+         json_extract_string(e, '$.owner') AS owner, json_extract_string(e, '$.status') AS status,
+         json_extract_string(e, '$.due_date') AS due_date, json_extract_string(e, '$.completion_date') AS completion_date,
+         json_extract_string(e, '$.created_at') AS updated_at, 'API' AS data_source
+  FROM (SELECT source_unit, unnest(CAST(json(body) AS JSON[])) AS e
+        FROM plan_pages WHERE http_status = 200 AND body IS NOT NULL AND json_type(json(body)) = 'ARRAY') p
+  WHERE json_type(e) = 'OBJECT'),
+{_CSV_HEADERS},
+fields AS (
+  SELECT file_name, list_transform(regexp_extract_all(';' || line, '{_FIELD_RE}', 1),
+                                   lambda x: {_unquote('x')}) AS f
+  FROM plan_csv_lines WHERE line_no > 1 AND trim(line, ' ') <> ''),
+csv AS (
+  SELECT {", ".join(f"CASE WHEN pos_{t} IS NOT NULL THEN f[pos_{t}] END AS {t}" for t in _PLAN_TARGETS)},
+         'CSV' AS data_source
+  FROM fields JOIN hpos USING (file_name)),
+raw_plans AS (SELECT * FROM api UNION ALL SELECT * FROM csv),
+plans AS (
+  SELECT plant, coalesce(plan_id, 'unknown') AS plan_id, objective, action,
+         trim(regexp_replace(owner, '\\s+', ' ', 'g'), ' ') AS owner,
+         trim(regexp_replace(status, '\\s+', ' ', 'g'), ' ') AS status,
+         {_ts('due_date')} AS due_date, {_ts('completion_date')} AS completion_date,
+         {_ts('updated_at')} AS updated_at, data_source
+  FROM raw_plans)"""
+
+ACTION_PLAN_INGEST_SQL = f"WITH {PLANS_CTE} SELECT * FROM plans"
+
+WORKFLOW_STATE_TREND_SQL = f"""
+WITH {PLANS_CTE}
+SELECT CAST(date_trunc('month', updated_at) AS DATE) AS month_ref,
+       CASE WHEN starts_with(status, 'Completed') THEN 'Completed' WHEN status = 'Cancelled' THEN 'Cancelled'
+            WHEN status = 'In progress' THEN 'In Progress' WHEN status IN ('Open', 'Not completed') THEN 'Open'
+            ELSE 'Other' END AS state,
+       count(*) AS actions
+FROM plans WHERE updated_at IS NOT NULL GROUP BY ALL
+"""
+
+
+def _progress(by: str) -> str:
+    return f"""
+WITH {PLANS_CTE}
+SELECT {by}, count(*) AS total, count(*) FILTER (WHERE starts_with(status, 'Completed')) AS completed,
+       count(*) FILTER (WHERE starts_with(status, 'Completed')) / count(*) AS completion_rate
+FROM plans GROUP BY {by}
+"""
+
+
+ACTION_PROGRESS_BY_PLANT_SQL = _progress("plant")
+ACTION_PROGRESS_BY_OWNER_SQL = _progress("owner")
+
+_OVERDUE = """
+overdue AS (
+  SELECT plant, plan_id, action, owner, status, due_date, completion_date, data_source,
+         CAST(DATE '2025-01-01' - CAST(due_date AS DATE) AS INTEGER) AS days_overdue
+  FROM plans
+  WHERE status <> 'Cancelled' AND due_date IS NOT NULL AND CAST(due_date AS DATE) < DATE '2025-01-01'
+    AND (completion_date IS NULL OR CAST(completion_date AS DATE) >= DATE '2025-01-01'))"""
+
+OVERDUE_ACTIONS_SQL = f"WITH {PLANS_CTE}, {_OVERDUE} SELECT * FROM overdue"
+
+OWNER_OVERDUE_RANKING_SQL = f"""
+WITH {PLANS_CTE}, {_OVERDUE},
+per AS (SELECT owner, count(*) AS overdue, max(days_overdue) AS max_days_overdue
+        FROM overdue WHERE owner IS NOT NULL GROUP BY owner)
+SELECT CAST(row_number() OVER (ORDER BY overdue DESC, max_days_overdue DESC, owner) AS INTEGER) AS rank,
+       owner, overdue, max_days_overdue
+FROM per QUALIFY rank <= 20
+"""
+
+COMPLETION_TIMELINESS_SQL = f"""
+WITH {PLANS_CTE},
+t AS (
+  SELECT plant, status, CAST(completion_date AS DATE) - CAST(due_date AS DATE) AS d
+  FROM plans WHERE due_date IS NOT NULL AND completion_date IS NOT NULL),
+c AS (SELECT *, CASE WHEN d < 0 THEN 'early' WHEN d = 0 THEN 'on_time' ELSE 'late' END AS timeliness FROM t)
+SELECT plant, timeliness, count(*) AS actions, avg(d) AS avg_days,
+       count(*) FILTER (WHERE (timeliness = 'early' AND status = 'Completed early')
+                           OR (timeliness = 'on_time' AND status = 'Completed on time')
+                           OR (timeliness = 'late' AND status = 'Completed late')) AS status_agrees
+FROM c GROUP BY plant, timeliness
+"""
+
+CSV_HEADER_MAPPING_SQL = f"""
+WITH {_CSV_HEADERS},
+lines AS (SELECT file_name, count(*) FILTER (WHERE line_no > 1 AND trim(line, ' ') <> '') AS data_lines
+          FROM plan_csv_lines GROUP BY file_name)
+SELECT t.file_name, CAST(t.pos AS INTEGER) AS position, t.raw AS header,
+       trim(regexp_replace(lower(strip_accents(t.raw)), '[^a-z0-9]+', '_', 'g'), '_') AS snake_name,
+       CASE WHEN p.pos = t.pos THEN t.target END AS canonical, l.data_lines
+FROM tgt t LEFT JOIN pos p ON p.file_name = t.file_name AND p.target = t.target
+JOIN lines l ON l.file_name = t.file_name
+"""
+
+PLAN_CSV_VALIDATION_SQL = f"""
+WITH h AS (SELECT file_name, len(regexp_extract_all(';' || line, '{_FIELD_RE}', 1)) AS expected
+           FROM plan_csv_lines WHERE line_no = 1),
+d AS (SELECT file_name, line_no, line, regexp_extract_all(';' || line, '{_FIELD_RE}', 1) AS raw
+      FROM plan_csv_lines WHERE line_no > 1 AND trim(line, ' ') <> ''),
+c AS (SELECT d.*, h.expected, len(raw) AS fields,
+             len(list_filter(raw, lambda x: starts_with(x, '"') AND NOT regexp_full_match(x, '"(?:[^"]|"")*"'))) > 0
+               AS open_quote
+      FROM d JOIN h USING (file_name))
+SELECT file_name, line_no,
+       CASE WHEN open_quote THEN 'open_quote' ELSE 'field_count' END AS reason,
+       CAST(fields AS INTEGER) AS fields, CAST(expected AS INTEGER) AS expected, line
+FROM c WHERE open_quote OR fields <> expected
+"""
+
+ORACLE_SQL.update({
+    "action_plan_ingest": ACTION_PLAN_INGEST_SQL,
+    "workflow_state_trend": WORKFLOW_STATE_TREND_SQL,
+    "action_progress_by_plant": ACTION_PROGRESS_BY_PLANT_SQL,
+    "action_progress_by_owner": ACTION_PROGRESS_BY_OWNER_SQL,
+    "overdue_actions": OVERDUE_ACTIONS_SQL,
+    "owner_overdue_ranking": OWNER_OVERDUE_RANKING_SQL,
+    "completion_timeliness": COMPLETION_TIMELINESS_SQL,
+    "csv_header_mapping": CSV_HEADER_MAPPING_SQL,
+    "plan_csv_validation": PLAN_CSV_VALIDATION_SQL,
+})
