@@ -44,7 +44,7 @@ from riskledger.sinks.tables import (
 )
 from riskledger.sources.cells import cell_page_errors
 from riskledger.sources.plans import action_plan_ingest, validate_csv_lines
-from riskledger.sources.register import historical_register, register_with_raw
+from riskledger.sources.register import register_with_raw
 
 STAGES = ("historical", "api", "action_plan", "unified", "monthly", "status")
 
@@ -111,9 +111,14 @@ def run_refresh(spark: SparkSession, root: str, warehouse: str, clock: _dt.datet
 
     def historical() -> None:
         src = load_available({"csv": lambda: raw.table("risk_records")})
-        overwrite_table(historical_register(src["csv"]), paths["historical"])
-        overwrite_replace_schema(register_quarantine(register_with_raw(src["csv"])),
-                                 os.path.join(warehouse, "historical_quarantine"))
+        # Parse once; the silver table and its quarantine both read the
+        # persisted rows (recomputed from the source if a block is lost).
+        typed = register_with_raw(src["csv"]).persist()
+        try:
+            overwrite_table(typed.drop("raw_update_date", "raw_risk_score"), paths["historical"])
+            overwrite_replace_schema(register_quarantine(typed), os.path.join(warehouse, "historical_quarantine"))
+        finally:
+            typed.unpersist()
 
     def api() -> None:
         pages = load_available({"rest": lambda: raw.table("cell_pages")})["rest"]
