@@ -70,25 +70,69 @@ def test_delay_model_and_forecast(spark, mid_dir):
     assert all(r.forecast >= 0 for r in fc)
 
 
-def test_register_stream_equals_batch(spark, small_dir):
+def _land(df, landing, cond):
+    df.filter(cond).coalesce(1).write.mode("append").parquet(landing)
+
+
+def test_register_stream_resumes_and_equals_batch(spark, small_dir):
     """Arrival files are built here from the sample table, one per span of
-    load years (oldest first), and consumed one per micro-batch."""
+    load years (oldest first). The stream stops after two files; a third
+    arrives and the restarted stream continues from its checkpoint."""
     base = tempfile.mkdtemp(prefix="riskledger-stream-")
     landing = os.path.join(base, "landing")
     raw = spark.read.parquet(os.path.join(small_dir, "risk_records.parquet"))
-    spans = [(0, 2021), (2022, 2024), (2025, 9999)]
-    for lo, hi in spans:
-        raw.filter(F.year("loaded_at").between(lo, hi)).coalesce(1).write.mode("append").parquet(landing)
+    year = F.year("loaded_at")
+    _land(raw, landing, year <= 2021)
+    _land(raw, landing, year.between(2022, 2024))
     chain = RegisterChain(spark, small_dir)
     stream = RegisterStream(spark, os.path.join(base, "tables"), chain.plans, chain.api)
-    source = spark.readStream.schema(raw.schema).option("maxFilesPerTrigger", 1).parquet(landing)
-    stream.run(source, os.path.join(base, "checkpoint"))
+    checkpoint = os.path.join(base, "checkpoint")
+
+    def source():
+        return spark.readStream.schema(raw.schema).option("maxFilesPerTrigger", 1).parquet(landing)
+
+    stream.run(source(), checkpoint)
+    early = RegisterChain(spark, small_dir, risk_filter=year <= 2024)
+    a, b = diff(rows(stream.snapshot()), rows(early.snapshot))
+    assert not a and not b
+    _land(raw, landing, year >= 2025)
+    stream.run(source(), checkpoint)
     a, b = diff(rows(stream.snapshot()), rows(chain.snapshot))
     assert not a and not b
     a, b = diff(rows(stream.status()), rows(chain.status()))
     assert not a and not b
-    # A restart with the same checkpoint finds nothing new and changes nothing.
-    stream.run(spark.readStream.schema(raw.schema).option("maxFilesPerTrigger", 1).parquet(landing),
-               os.path.join(base, "checkpoint"))
-    a, b = diff(rows(stream.snapshot()), rows(chain.snapshot))
+
+
+def test_cell_and_action_streams_equal_batch(spark, small_dir):
+    """Pages arrive one crawl per file; action responses and CSV exports
+    arrive interleaved, one fetch run or one whole export per file."""
+    from pyspark.sql import Window
+
+    from riskledger.plans.actions import action_plan_upsert
+    from riskledger.sources.cells import API_COLUMNS
+    from riskledger.streaming.cells import CellPageStream
+    from riskledger.streaming.plans import ActionStream, line_events, page_events
+
+    base = tempfile.mkdtemp(prefix="riskledger-stream-")
+    pages = spark.read.parquet(os.path.join(small_dir, "cell_pages.parquet"))
+    for (b,) in sorted(pages.select("batch_id").distinct().collect()):
+        _land(pages, os.path.join(base, "pages"), F.col("batch_id") == b)
+    cells = CellPageStream(spark, os.path.join(base, "cells"))
+    cells.run(spark.readStream.schema(pages.schema).option("maxFilesPerTrigger", 1).parquet(os.path.join(base, "pages")),
+              os.path.join(base, "cells-checkpoint"))
+    chain = RegisterChain(spark, small_dir)
+    cols = [c for c in API_COLUMNS if c != "processing_timestamp"]
+    a, b = diff(rows(cells.table(), cols), rows(chain.api, cols))
+    assert not a and not b
+
+    runs = page_events(spark.read.parquet(os.path.join(small_dir, "plan_pages.parquet")))
+    files = line_events(spark.read.parquet(os.path.join(small_dir, "plan_csv_lines.parquet")))
+    events = (runs.withColumn("_seq", F.dense_rank().over(Window.orderBy("batch_id")) * 2)
+              .unionByName(files.withColumn("_seq", F.dense_rank().over(Window.orderBy("file_name")) * 2 + 1)))
+    for (q,) in sorted(events.select("_seq").distinct().collect()):
+        _land(events, os.path.join(base, "actions-in"), F.col("_seq") == q)
+    acts = ActionStream(spark, os.path.join(base, "actions"))
+    acts.run(spark.readStream.schema(events.schema).option("maxFilesPerTrigger", 1)
+             .parquet(os.path.join(base, "actions-in")).drop("_seq"), os.path.join(base, "actions-checkpoint"))
+    a, b = diff(rows(acts.table()), rows(action_plan_upsert(chain.plans_lineage)))
     assert not a and not b
