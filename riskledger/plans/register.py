@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from riskledger.functions import month_start
 from riskledger.operators.timeline import SEVERITY, classify_lifecycle, dense_timeline
 from riskledger.plans.history import dedup_versions, history_candidates, monthly_snapshot, unified_history
-from riskledger.sources.cells import cell_page_ingest, extract_cells, merge_cell_rows, api_table
+from riskledger.session import checkpoint_root
+from riskledger.sources.cells import api_table, extract_cells, merge_cell_rows
 from riskledger.sources.plans import action_plan_ingest, action_plan_lineage
 from riskledger.sources.register import historical_register, register_with_raw
-from riskledger.session import checkpoint_root
 from riskledger.sources.tables import read_table, spread_scan
 
 
@@ -135,4 +135,4 @@ class RegisterChain:
         return lifecycle_dense(self.snapshot)
 
 
-__all__ = ["RegisterChain", "cell_page_ingest", "lifecycle_dense", "lifecycle_status", "snapshot_months"]
+__all__ = ["RegisterChain", "lifecycle_dense", "lifecycle_status", "snapshot_months"]
