@@ -11,9 +11,11 @@ partitions; header slugs, merging and typing stay in the JVM.
 from __future__ import annotations
 
 import json
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -179,3 +181,8 @@ def cell_page_errors(pages: DataFrame) -> DataFrame:
         "batch_id", "source_unit", "page", "http_status", "fetched_at",
         F.when(F.col("http_status") != 200, F.concat(F.lit("HTTP "), F.col("http_status").cast("string")))
         .otherwise(F.lit("empty body")).alias("error"))
+
+
+# The page walker runs in Python workers; ship this module's code with the
+# task instead of requiring the package to be installed on every executor.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

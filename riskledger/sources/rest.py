@@ -21,8 +21,10 @@ from __future__ import annotations
 import datetime as _dt
 import importlib
 import json
+import sys
 import time
 
+from pyspark import cloudpickle
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 PAGE_SCHEMA = ("source_unit string, page int, http_status int, fetched_at timestamp, body string, "
@@ -140,3 +142,7 @@ class RestPagesSource(DataSource):
 
 def register(spark) -> None:
     spark.dataSource.register(RestPagesSource)
+
+
+# Readers run in Python workers; ship this module's code with the task.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
