@@ -317,3 +317,66 @@ ORACLE_SQL.update({
     "csv_header_mapping": CSV_HEADER_MAPPING_SQL,
     "plan_csv_validation": PLAN_CSV_VALIDATION_SQL,
 })
+
+
+# Current state of each action: the action rows with their lineage (fetch
+# run and element position, or file and line), newest version per action.
+_LINEAGE_CTE = f"""
+api_l AS (
+  SELECT p.source_unit AS plant, json_extract_string(e, '$.plan_id') AS plan_id,
+         json_extract_string(e, '$.description') AS objective, json_extract_string(e, '$.action') AS action,
+         json_extract_string(e, '$.owner') AS owner, json_extract_string(e, '$.status') AS status,
+         json_extract_string(e, '$.due_date') AS due_date, json_extract_string(e, '$.completion_date') AS completion_date,
+         json_extract_string(e, '$.created_at') AS updated_at, 'API' AS data_source,
+         p.batch_id, p.fetched_at, p.element_pos, CAST(NULL AS VARCHAR) AS file_name, CAST(NULL AS INTEGER) AS line_no
+  FROM (SELECT source_unit, batch_id, fetched_at, unnest(CAST(json(body) AS JSON[])) AS e,
+               unnest(range(CAST(json_array_length(json(body)) AS BIGINT))) AS element_pos
+        FROM plan_pages WHERE http_status = 200 AND body IS NOT NULL AND json_type(json(body)) = 'ARRAY') p
+  WHERE json_type(e) = 'OBJECT'),
+{_CSV_HEADERS},
+fields_l AS (
+  SELECT file_name, line_no, list_transform(regexp_extract_all(';' || line, '{_FIELD_RE}', 1),
+                                            lambda x: {_unquote('x')}) AS f
+  FROM plan_csv_lines WHERE line_no > 1 AND trim(line, ' ') <> ''),
+csv_l AS (
+  SELECT {", ".join(f"CASE WHEN pos_{t} IS NOT NULL THEN f[pos_{t}] END AS {t}" for t in _PLAN_TARGETS)},
+         'CSV' AS data_source, CAST(NULL AS BIGINT) AS batch_id, CAST(NULL AS TIMESTAMPTZ) AS fetched_at,
+         CAST(NULL AS BIGINT) AS element_pos, file_name, line_no
+  FROM fields_l JOIN hpos USING (file_name)),
+lineage AS (
+  SELECT upper(trim(plant, ' ')) AS plant, coalesce(plan_id, 'unknown') AS plan_id, objective, action,
+         trim(regexp_replace(owner, '\\s+', ' ', 'g'), ' ') AS owner,
+         trim(regexp_replace(status, '\\s+', ' ', 'g'), ' ') AS status,
+         {_ts('due_date')} AS due_date, {_ts('completion_date')} AS completion_date,
+         {_ts('updated_at')} AS updated_at, data_source, batch_id, fetched_at, element_pos, file_name, line_no
+  FROM (SELECT * FROM api_l UNION ALL SELECT * FROM csv_l)
+  WHERE action IS NOT NULL)"""
+
+ACTION_PLAN_UPSERT_SQL = f"""
+WITH {_LINEAGE_CTE},
+ranked AS (
+  SELECT *, count(*) OVER (PARTITION BY plant, plan_id, action) AS versions,
+         row_number() OVER (PARTITION BY plant, plan_id, action ORDER BY
+           updated_at DESC NULLS LAST, CASE WHEN data_source = 'API' THEN 0 ELSE 1 END,
+           fetched_at DESC NULLS LAST, file_name DESC NULLS LAST, line_no DESC NULLS LAST,
+           status ASC NULLS FIRST, owner ASC NULLS FIRST,
+           objective ASC NULLS FIRST, due_date ASC NULLS FIRST, completion_date ASC NULLS FIRST,
+           batch_id ASC NULLS FIRST, element_pos ASC NULLS FIRST) AS rn
+  FROM lineage)
+SELECT plant, plan_id, action, objective, owner, status, due_date, completion_date, updated_at, data_source, versions
+FROM ranked WHERE rn = 1
+"""
+
+ORACLE_SQL["action_plan_upsert"] = ACTION_PLAN_UPSERT_SQL
+
+OWNER_OPEN_ACTIONS_SQL = f"""
+WITH current AS ({ACTION_PLAN_UPSERT_SQL})
+SELECT owner, count(*) AS open_actions,
+       count(*) FILTER (WHERE CAST(due_date AS DATE) < DATE '2025-01-01') AS overdue_actions,
+       min(due_date) AS oldest_due, count(DISTINCT plant) AS plants
+FROM current
+WHERE NOT starts_with(status, 'Completed') AND status <> 'Cancelled'
+GROUP BY owner
+"""
+
+ORACLE_SQL["owner_open_actions"] = OWNER_OPEN_ACTIONS_SQL
