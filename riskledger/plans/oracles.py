@@ -380,3 +380,25 @@ GROUP BY owner
 """
 
 ORACLE_SQL["owner_open_actions"] = OWNER_OPEN_ACTIONS_SQL
+
+ACTION_STATUS_CHANGES_SQL = f"""
+WITH {_LINEAGE_CTE},
+ordered AS (
+  SELECT *, lag(status) OVER w AS from_status, row_number() OVER w AS n
+  FROM lineage
+  WINDOW w AS (PARTITION BY plant, plan_id, action ORDER BY
+    updated_at ASC NULLS FIRST, CASE WHEN data_source = 'API' THEN 0 ELSE 1 END DESC,
+    fetched_at ASC NULLS FIRST, file_name ASC NULLS FIRST, line_no ASC NULLS FIRST,
+    status DESC NULLS LAST, owner DESC NULLS LAST, batch_id ASC NULLS FIRST, element_pos ASC NULLS FIRST)),
+marked AS (
+  SELECT *, (n > 1 AND status IS DISTINCT FROM from_status) AS change FROM ordered),
+stepped AS (
+  SELECT *, sum(CAST(change AS INTEGER)) OVER (PARTITION BY plant, plan_id, action ORDER BY n
+                                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS step
+  FROM marked)
+SELECT plant, plan_id, action, CAST(step AS INTEGER) AS step, from_status, status AS to_status,
+       updated_at AS changed_at
+FROM stepped WHERE change
+"""
+
+ORACLE_SQL["action_status_changes"] = ACTION_STATUS_CHANGES_SQL
