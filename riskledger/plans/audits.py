@@ -38,16 +38,23 @@ def late_rows_by_month(historical: DataFrame) -> DataFrame:
 def conflicting_versions(candidates: DataFrame) -> DataFrame:
     """CSV versions delivered more than once with the same update time but
     different (risk_before, risk_after, plan_id) content, with the line the
-    history keeps and all line ids."""
+    history keeps and all line ids.
+
+    The counts and the kept line are combinable aggregates over every
+    version; line ids are gathered only for the versions found conflicting
+    (a semi-join), so no array is built for the many clean versions."""
+    key = ["record_id", "update_date"]
     csv = candidates.filter((F.col("data_source") == "CSV") & F.col("record_id").isNotNull()
                             & F.col("update_date").isNotNull())
     content = F.struct("risk_before", "risk_after", "plan_id")
-    agg = csv.groupBy("record_id", "update_date").agg(
+    stats = csv.groupBy(*key).agg(
         F.count(F.lit(1)).alias("copies"), F.count_distinct(content).alias("variants"),
-        F.max_by("line_id", F.struct(F.col("loaded_at"), F.col("line_id"))).alias("kept_line_id"),
-        F.array_sort(F.collect_list("line_id")).alias("line_ids"))
-    return agg.filter(F.col("variants") > 1).select("record_id", "update_date", "copies", "variants",
-                                                    "kept_line_id", "line_ids")
+        F.max_by("line_id", F.struct(F.col("loaded_at"), F.col("line_id"))).alias("kept_line_id"))
+    conflicts = stats.filter(F.col("variants") > 1)
+    ids = (csv.join(conflicts.select(*key), key, "left_semi").groupBy(*key)
+           .agg(F.array_sort(F.collect_list("line_id")).alias("line_ids")))
+    return conflicts.join(ids, key).select("record_id", "update_date", "copies", "variants", "kept_line_id",
+                                           "line_ids")
 
 
 def record_id_collisions(candidates: DataFrame) -> DataFrame:
