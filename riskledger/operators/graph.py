@@ -1,11 +1,9 @@
-"""Connected components of a bipartite graph with iterative min-label
-propagation.
-
-Left nodes start labelled with their own id. Each round pushes the smallest
-label from left nodes to right nodes and back (two aggregations that combine
-map-side, so a right node linked to a large share of all left nodes costs one
-partial minimum per task). The loop stops when no label changed; the change
-count is the only value brought to the driver per round. Labels are
+"""Connected components of large graphs.
+
+Every node is linked to the smallest node among its neighbours, turn by turn
+for its larger and its smaller neighbours. Paths shrink by a constant factor
+at least, so a chain of millions of nodes needs a few dozen rounds, and the
+graph ends as stars around the smallest node of each component. Edges are
 checkpointed to the shared checkpoint folder every round, which keeps the
 lineage short and lets a lost executor's work be recovered from storage.
 """
@@ -18,23 +16,41 @@ from pyspark.sql import functions as F
 from riskledger.session import checkpoint_root
 
 
-def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node, component`` for ``a, b`` pairs of one orderable type, where the
+    component is named by its smallest node. Repeated pairs, pairs of either
+    direction and loops are fine; rows with a null are ignored."""
+    checkpoint_root(edges.sparkSession)
+    edges = edges.select("a", "b").filter("a IS NOT NULL AND b IS NOT NULL")
+    nodes = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    edges = edges.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    nodes = nodes.checkpoint()
+    state = None
+    while True:
+        both = edges.union(edges.select("b", "a"))
+        # Larger neighbours move to the smallest one ...
+        low = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
+        edges = both.filter("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        # ... and then the smaller ones, with the node itself.
+        low = edges.groupBy("a").agg(F.min("b").alias("low"))
+        edges = (edges.join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).filter("a <> b")
+                 .union(low.select("a", F.col("low").alias("b"))).distinct().checkpoint())
+        now = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b")), F.sum(F.xxhash64("b", "a").cast("decimal(38,0)"))).first()
+        if now == state:
+            break
+        state = now
+    stars = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    return nodes.join(stars, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
+def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """``left, label`` where label is the smallest ``left`` id of the
     component; ``edges`` holds ``left, right`` pairs (duplicates allowed)."""
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    e = edges.select(left, right).distinct().checkpoint(eager=True)
-    labels = e.select(left).distinct().withColumn("label", F.col(left)).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        right_labels = (e.join(labels, left).groupBy(right).agg(F.min("label").alias("label")))
-        new = (e.join(right_labels, right).groupBy(left).agg(F.min("label").alias("label")))
-        new = new.checkpoint(eager=True)
-        changed = (new.join(labels.withColumnRenamed("label", "old"), left)
-                   .filter(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    edges = edges.select(left, right).distinct()
+    # Left nodes that share a right node are linked through its smallest one.
+    first = edges.groupBy(right).agg(F.min(left).alias("b"))
+    links = edges.join(first, right).select(F.col(left).alias("a"), "b")
+    return connected_components(links).select(F.col("node").alias(left), F.col("component").alias("label"))
 
 
 def record_plan_clusters(versions: DataFrame) -> DataFrame:
