@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskledger.llm.columns import lower_ascii
+from riskledger.session import work_path
 
 
 def text_digest(text: Column) -> Column:
@@ -49,9 +50,11 @@ class DigestIndex:
         index knows. The group size counts the given rows. Rows that repeat
         the id of the row that stays are kept with it."""
         sizes = documents.groupBy("digest").agg(F.count(F.lit(1)).alias("group_size"))
-        groups = sizes.join(self.rows(), "digest")
-        # A text with very many copies makes one hot key on the left; both
-        # sides are shuffled here, so that adaptive execution can split it.
+        stored = work_path(self.spark, "digest-groups", fresh=True)
+        sizes.join(self.rows(), "digest").write.parquet(stored)
+        groups = self.spark.read.parquet(stored)
+        # A text with very many copies makes one hot key on the left. Plain
+        # files have both sides shuffled, so that adaptive execution can split it.
         return documents.join(groups, "digest").withColumn("kept", F.col("id").eqNullSafe(F.col("keep_id")))
 
 

@@ -81,17 +81,20 @@ class LineRuns:
 
 def drop_known_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                      shortest: int = 10, batches: int = 4) -> DataFrame:
-    """``id, text, n_lines, n_dropped`` per row, where the text has lost every
-    line that a document with a smaller id has too.
+    """All rows and columns of ``docs``, where each text has lost every line
+    that a document with a smaller id has too, with ``n_lines`` before that
+    and ``n_dropped``.
 
     Lines are compared trimmed and with A-Z lower-cased, and those of fewer
     than ``shortest`` characters always stay. Repeats within a document stay.
     A null or empty text is one empty line. Rows with equal ids count as one
     document. A document without an id loses the lines that any other has.
-    Other columns are ignored.
+    Input columns named ``n_lines`` or ``n_dropped`` are replaced.
     """
     spark = docs.sparkSession
-    docs = docs.select(docs[id_column].cast("long").alias("id"), docs[text_column].cast("string").alias("text"))
+    names = [c for c in docs.columns if c not in (text_column, "n_lines", "n_dropped")]
+    docs = docs.select(docs[id_column].cast("long").alias("id"), docs[text_column].cast("string").alias("text"),
+                       F.struct(*(docs[c] for c in names)).alias("row"))
     stored = work_path(spark, "line-hashes", fresh=True)
     line_hashes(docs, shortest).write.parquet(stored)
     lines = spark.read.parquet(stored)
@@ -106,7 +109,7 @@ def drop_known_lines(docs: DataFrame, id_column: str = "doc_id", text_column: st
     docs = docs.withColumns({"key": F.coalesce("id", F.lit(-1)), "no_id": F.col("id").isNull(), "text_hash": F.xxhash64("text")})
     found = docs.join(flags, ["key", "no_id", "text_hash"])
     return found.select(
-        F.col("id").alias(id_column),
+        "row.*",
         F.array_join(F.filter(split_lines(F.col("text")), lambda line, at: F.get("stays", at)), "\n").alias(text_column),
         F.size("stays").cast("long").alias("n_lines"),
         F.size(F.filter("stays", lambda stays: ~stays)).cast("long").alias("n_dropped"))

@@ -6,13 +6,16 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskledger.llm.bpe import encode_decode
+from riskledger.llm.decontaminate import find_items
 from riskledger.llm.digest_index import DigestIndex, id_ranges, text_digest
 from riskledger.llm.line_runs import drop_known_lines
 from riskledger.llm.packed_ids import count_from_first_file, read_token_files, write_token_files
+from riskledger.llm.set_join import group_similar
+from riskledger.llm.toxicity import score, train
 from riskledger.llm.url_cascade import judge_urls
 from riskledger.session import work_path
 
@@ -81,3 +84,28 @@ def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     of earlier documents are gone."""
     left = drop_known_lines(read(spark, root, "documents"))
     return left.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def held_out(doc_id: Column) -> Column:
+    """One document in five, which no model may learn from."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score and prediction of every document."""
+    docs = read(spark, root, "documents")
+    model = train(docs, read(spark, root, "labels").filter(~held_out(F.col("doc_id"))))
+    return score(docs.select("doc_id", "text", "lang"), model).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), F.col("toxic_score").alias("score"),
+        (F.col("toxic_score") >= 0.5).cast("int").alias("predicted"), "flagged")
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Every benchmark item found in a document."""
+    return find_items(read(spark, root, "documents"), read(spark, root, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that share nine tenths of their three-word shingles, as
+    components."""
+    return group_similar(read(spark, root, "documents"), width=3, percent=90)

@@ -14,6 +14,11 @@ BLANK[[0x20, *range(0x09, 0x0E)]] = True
 #: Lower-cases A-Z and leaves every other byte.
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
+#: Bytes of letters (all non-ASCII ones included) and digits.
+LETTER = np.zeros(256, bool)
+LETTER[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1), *range(0x80, 0x100)]] = True
+DIGIT = np.zeros(256, bool)
+DIGIT[ord("0"):ord("9") + 1] = True
 
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -67,11 +72,12 @@ def blocks(batch: pa.RecordBatch, text: str, size: int = 2_000_000) -> Iterator[
         at = end
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def words(data: np.ndarray, offsets: np.ndarray, inner: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(starts, ends, first)``: byte spans of all words, and for each text
-    the number of its first word (one entry more than texts)."""
+    the number of its first word (one entry more than texts). ``inner`` marks
+    the bytes that belong to words, by default all but white space."""
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~BLANK[data]
+    inside[1:-1] = ~BLANK[data] if inner is None else inner
     begins, stops = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
     edges = offsets[:-1][np.diff(offsets) > 0]
     begins[edges] = inside[1:-1][edges]
