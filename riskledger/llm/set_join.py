@@ -29,8 +29,11 @@ from riskledger.llm.workers import ship_package
 from riskledger.operators.graph import connected_components
 from riskledger.session import work_path
 
-#: Counters by which frequent shingles are told from rare ones (2 MB).
-COUNTERS = 1 << 18
+#: Counters by which frequent shingles are told from rare ones. Each is one
+#: byte in the end (4 MB in all); more of them tell more shingles apart.
+COUNTERS = 1 << 22
+#: Counters that travel in one row.
+PART = 1 << 14
 
 
 def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -45,10 +48,39 @@ def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
         yield np.unique(every[a:b - width + 1] if b - a >= width else shingles(word[a:b], b - a) if b > a else every[:0])
 
 
-def by_rarity(shingle: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The hashes with a class of their frequency in the top five bits, sorted."""
-    rank = np.log2(counts[shingle >> np.uint64(46)] + 1).astype(np.uint64)
-    return np.sort(np.minimum(rank, np.uint64(31)) << np.uint64(59) | shingle >> np.uint64(5))
+def by_rarity(shingle: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """The hashes with the class of their frequency in the top five bits, sorted."""
+    return np.sort(classes[shingle >> np.uint64(42)].astype(np.uint64) << np.uint64(59) | shingle >> np.uint64(5))
+
+
+def frequency_classes(texts: DataFrame, width: int) -> np.ndarray:
+    """For each counter a class from 0 to 31 by the logarithm of its count.
+
+    A task counts up to 255 by itself, which is enough to put frequent
+    shingles last; the order only has to be the same for all sets."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.uint32)
+        for batch in batches:
+            every = [s for block in blocks(batch, "text") for s in shingle_sets(block.column("text"), width)]
+            total += np.bincount((np.concatenate([np.zeros(0, np.uint64), *every]) >> np.uint64(42)).astype(np.int64),
+                                 minlength=COUNTERS).astype(np.uint32)
+        parts = np.minimum(total, 255).astype(np.uint8).reshape(-1, PART)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(parts), dtype=np.int32)), pa.array([p.tobytes() for p in parts], pa.binary())],
+                                         ["part", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts").to_pylist(), strict=True):
+                total.setdefault(part, np.zeros(PART, np.int64))
+                total[part] += np.frombuffer(counts, np.uint8)
+        classes = [np.minimum(1.5 * np.log2(n + 1), 31).astype(np.uint8).tobytes() for n in total.values()]
+        yield pa.RecordBatch.from_arrays([pa.array([*total], pa.int32()), pa.array(classes, pa.binary())], ["part", "classes"])
+
+    found = (texts.select("text").mapInArrow(count, "part int, counts binary").repartition("part")
+             .mapInArrow(add, "part int, classes binary").toArrow().sort_by("part"))
+    return np.frombuffer(b"".join(found["classes"].to_pylist()) or bytes(COUNTERS), np.uint8)
 
 
 def lists(values: list[np.ndarray]) -> pa.Array:
@@ -77,24 +109,12 @@ def group_similar(docs: DataFrame, width: int = 5, percent: int = 80, id_column:
         frame.write.parquet(path)
         return spark.read.schema(frame.schema).parquet(path)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
-            for block in blocks(batch, "text"):
-                every = np.concatenate([np.zeros(0, np.uint64), *shingle_sets(block.column("text"), width)])
-                total += np.bincount((every >> np.uint64(46)).astype(np.int64), minlength=COUNTERS)
-        slots = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), pa.array(total[slots])], ["slot", "n"])
-
-    found = rows.select("text").mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(COUNTERS, np.int64)
-    counts[found["slot"].to_numpy()] = found["n"].to_numpy()
-    counts = share(counts)
+    classes = share(frequency_classes(rows, width))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch, "text"):
-                sets = [by_rarity(s, counts.value) for s in shingle_sets(block.column("text"), width)]
+                sets = [by_rarity(s, classes.value) for s in shingle_sets(block.column("text"), width)]
                 digests = [pa.array(np.array([f(s) for s in sets], np.uint64).view(np.int64)) for f in (
                     lambda s: s.sum(dtype=np.uint64), lambda s: mix(s).sum(dtype=np.uint64))]
                 first = [s[:len(s) - -(-percent * len(s) // 100) + 1] for s in sets]
@@ -123,9 +143,6 @@ def group_similar(docs: DataFrame, width: int = 5, percent: int = 80, id_column:
         return (rows.filter("id IS NOT NULL").withColumn("hash", F.xxhash64("id"))
                 .mapInArrow(run, "set long, shingles array<long>"))
 
-    indexed = index.select("set").distinct()
-    sets = store(sets_of(share(bits_of(indexed, F.xxhash64("set")))).join(indexed, "set", "left_semi"), "shingle-sets")
-
     def near(a: str, b: str) -> Column:
         """Whether size and position leave two sets a chance, when this is the
         first shingle that they share."""
@@ -133,7 +150,10 @@ def group_similar(docs: DataFrame, width: int = 5, percent: int = 80, id_column:
         return (100 + percent) * left >= percent * (F.col(f"{a}.n") + F.col(f"{b}.n"))
 
     def compare(pairs: DataFrame) -> DataFrame:
-        """Add ``linked`` to pairs of sets ``a, b``."""
+        """Add ``linked`` to pairs of sets ``a, b``. Only their texts are cut again."""
+        pairs = store(pairs, "shingle-pairs")
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+        sets = store(sets_of(share(bits_of(wanted, F.xxhash64("set")))).join(wanted, "set", "left_semi"), "shingle-sets")
         left, right = sets.toDF("a", "left"), sets.toDF("b", "right")
         both = F.size(F.array_intersect("left", "right"))
         union = F.size("left") + F.size("right") - both
