@@ -16,20 +16,20 @@ from riskledger.llm.workers import ship_package
 BITS = 1 << 24
 
 
-def bits_of(rows: DataFrame, hash_column: Column) -> np.ndarray:
-    """The map of all values of a 64-bit hash column. At most BITS / 64 rows
-    reach the driver."""
-    bit = F.pmod(hash_column, F.lit(BITS))  # of a power of two: the low bits, whatever the sign
+def bits_of(rows: DataFrame, hash_column: Column, size: int = BITS) -> np.ndarray:
+    """The map of all values of a 64-bit hash column, of ``size`` bits (a power
+    of two). At most one row per 64 bits reaches the driver."""
+    bit = F.pmod(hash_column, F.lit(size))  # of a power of two: the low bits, whatever the sign
     found = rows.select(bit.alias("bit")).groupBy(F.floor(F.col("bit") / 64).cast("int").alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("bits")).toArrow()
-    words = np.zeros(BITS // 64, np.uint64)
+    words = np.zeros(size // 64, np.uint64)
     words[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
     return words
 
 
 def passing(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Where a hash has its bit in the map."""
-    bit = hashes.view(np.uint64) % np.uint64(BITS)
+    bit = hashes.view(np.uint64) % np.uint64(64 * len(words))
     return (words[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 

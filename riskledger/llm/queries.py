@@ -14,6 +14,7 @@ from riskledger.llm.decontaminate import find_items
 from riskledger.llm.digest_index import DigestIndex, id_ranges, text_digest
 from riskledger.llm.line_runs import drop_known_lines
 from riskledger.llm.packed_ids import count_from_first_file, read_token_files, write_token_files
+from riskledger.llm.repeated_text import drop_repeated_text
 from riskledger.llm.set_join import group_similar
 from riskledger.llm.toxicity import score, train
 from riskledger.llm.url_cascade import judge_urls
@@ -109,3 +110,11 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Documents that share nine tenths of their three-word shingles, as
     components."""
     return group_similar(read(spark, root, "documents"), width=3, percent=90)
+
+
+def repeated_text(spark: SparkSession, root: str) -> DataFrame:
+    """What each document loses to passages of 100 bytes that came before."""
+    left = drop_repeated_text(read(spark, root, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return left.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))

@@ -49,8 +49,9 @@ def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
 
 
 def by_rarity(shingle: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """The hashes with the class of their frequency in the top five bits, sorted."""
-    return np.sort(classes[shingle >> np.uint64(42)].astype(np.uint64) << np.uint64(59) | shingle >> np.uint64(5))
+    """The hashes with the class of their frequency before them, sorted. The
+    sign bit stays free, so that Spark orders them alike."""
+    return np.sort(classes[shingle >> np.uint64(42)].astype(np.uint64) << np.uint64(58) | shingle >> np.uint64(6))
 
 
 def frequency_classes(texts: DataFrame, width: int) -> np.ndarray:
@@ -127,9 +128,9 @@ def group_similar(docs: DataFrame, width: int = 5, percent: int = 80, id_column:
     key = ["d1", "d2", "n"]
     filled = signed.filter("n > 0 AND id IS NOT NULL")
     leaders = filled.groupBy(*key).agg(F.min("id").alias("set"))
-    own = filled.join(leaders, key).filter("id = set").select("set", "n", F.posexplode("first").alias("at", "shingle"))
-    shared = filled.select(*key, F.explode("first").alias("shingle")).groupBy("shingle").agg(
-        F.min("d1").alias("low"), F.max("d1").alias("high")).filter("low <> high").select("shingle")
+    firsts = store(filled.join(leaders, key).filter("id = set").select("set", "n", "first").distinct(), "first-shingles")
+    own = firsts.select("set", "n", F.posexplode("first").alias("at", "shingle"))
+    shared = own.groupBy("shingle").count().filter("count > 1").select("shingle")
     index = store(own.join(shared, "shingle").distinct(), "shingle-index")
 
     def sets_of(known: Broadcast) -> DataFrame:
@@ -150,8 +151,15 @@ def group_similar(docs: DataFrame, width: int = 5, percent: int = 80, id_column:
         return (100 + percent) * left >= percent * (F.col(f"{a}.n") + F.col(f"{b}.n"))
 
     def compare(pairs: DataFrame) -> DataFrame:
-        """Add ``linked`` to pairs of sets ``a, b``. Only their texts are cut again."""
-        pairs = store(pairs, "shingle-pairs")
+        """``a, b, linked`` for those pairs of sets that their first shingles
+        leave a chance. Only the texts of these are cut again."""
+        a, b = (firsts.toDF(side, f"n_{side}", f"first_{side}") for side in "ab")
+        end = F.least(F.element_at("first_a", -1), F.element_at("first_b", -1))
+        both = F.size(F.array_intersect("first_a", "first_b"))
+        # Up to where the shorter list ends, what only one has is missing in the other.
+        most = F.least(*(F.col(f"n_{side}") - F.size(F.filter(f"first_{side}", lambda x: x <= end)) + both for side in "ab"))
+        pairs = store(pairs.join(a, "a").join(b, "b").filter((100 + percent) * most >= percent * (F.col("n_a") + F.col("n_b")))
+                      .select("a", "b"), "shingle-pairs")
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
         sets = store(sets_of(share(bits_of(wanted, F.xxhash64("set")))).join(wanted, "set", "left_semi"), "shingle-sets")
         left, right = sets.toDF("a", "left"), sets.toDF("b", "right")
