@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskledger.functions import code_category, is_critical, month_start, risk_level
-
+from riskledger.session import checkpoint_root
 
 # Placeholder category for missing values.
 _NONE = "(none)"
@@ -118,7 +118,10 @@ def train_delay_model(plans: DataFrame, holdout: float = 0.2):
     done = _late_label(action_features(plans).filter(F.col("due_date").isNotNull()
                                                      & F.col("completion_date").isNotNull()))
     done = done.withColumn("_k", F.concat_ws("|", "plan_id", "action", "owner", F.col("due_date").cast("string")))
-    train, test = _holdout(done, "_k", holdout)
+    # Stored first: the tasks of the fit then read feature rows and carry no
+    # part of the plan that parses the sources.
+    checkpoint_root(plans.sparkSession)
+    train, test = _holdout(done.checkpoint(), "_k", holdout)
     model = delay_pipeline().fit(train)
     acc = model.transform(test).agg(
         F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
@@ -140,17 +143,17 @@ def predict_delays(plans: DataFrame, holdout: float = 0.2) -> DataFrame:
                          p_late.alias("late_probability"), (p_late >= 0.5).alias("predicted_late"))
 
 
-def critical_count_forecast(snapshot: DataFrame, horizon: int = 3, history: int = 24) -> DataFrame:
+def critical_count_forecast(snapshot: DataFrame, horizon: int = 3) -> DataFrame:
     """Next ``horizon`` months of critical records per plant code from a
-    least-squares linear trend over the last ``history`` months of the
-    zero-filled monthly series (never below zero)."""
+    least-squares linear trend over the whole zero-filled monthly series
+    (never below zero)."""
     month = month_start("year_ref", "month_ref")
     counts = snapshot.groupBy("plant_code", month.alias("month_ref")).agg(
         F.count_if(is_critical("risk_level")).cast("long").alias("critical"))
     last = counts.agg(F.max("month_ref").alias("last"))
     firsts = counts.groupBy("plant_code").agg(F.min("month_ref").alias("first")).crossJoin(F.broadcast(last))
     grid = firsts.select("plant_code", "last", F.explode(F.sequence(
-        F.greatest("first", F.add_months("last", -(history - 1))), "last", F.expr("interval 1 month"))).alias("month_ref"))
+        "first", "last", F.expr("interval 1 month"))).alias("month_ref"))
     series = grid.join(counts, ["plant_code", "month_ref"], "left").withColumn(
         "y", F.coalesce("critical", F.lit(0)).cast("double"))
     t = (F.year("month_ref") * 12 + F.month("month_ref")) - (F.year("last") * 12 + F.month("last"))

@@ -33,6 +33,7 @@ def build_session(master: str | None = None, app: str = "riskledger",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -60,7 +61,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = sc.getConf().get(CHECKPOINT_KEY, None) or spark.conf.get(CHECKPOINT_KEY, None)
     if not root:
-        root = _LOCAL_ROOTS.get(id(sc))
+        root = _LOCAL_ROOTS.get(id(sc)) or sc.getCheckpointDir()
     if not root:
         if not (sc.master or "").startswith("local"):
             raise RuntimeError(

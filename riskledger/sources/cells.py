@@ -136,6 +136,7 @@ def merge_cell_rows(cells: DataFrame, slugs=("creation_date", "risk_score") + AP
     A top-1 window per (row, slug) picks it (reduced map-side), and the
     pivot gathers the few slugs of a row into a map with a hash-based
     ``collect_list`` aggregation, so no pivot-value discovery job runs.
+    Cells with other headers or none leave their row in place.
     """
     key = (F.when(F.col("row_id").isNotNull(), F.concat(F.lit("id:"), F.col("row_id")))
            .otherwise(F.concat_ws(":", F.lit("pos"), F.col("batch_id").cast("string"), F.col("page").cast("string"),
@@ -146,7 +147,7 @@ def merge_cell_rows(cells: DataFrame, slugs=("creation_date", "risk_score") + AP
         F.col("value").isNull().asc(), "batch_id", "page", "row_pos", "cell_pos")
     first = keyed.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
     rows = first.groupBy("source_unit", "merge_key").agg(
-        F.map_from_entries(F.collect_list(F.struct("header_slug", "value"))).alias("_cells"))
+        F.map_from_entries(F.collect_list(F.when(F.col("header_slug").isin(*slugs), F.struct("header_slug", "value")))).alias("_cells"))
     row_id = F.when(F.col("merge_key").startswith("id:"), F.expr("substring(merge_key, 4)"))
     return rows.select("source_unit", "merge_key", row_id.alias("row_id"),
                        *[F.col("_cells").getItem(s).alias(s) for s in slugs])

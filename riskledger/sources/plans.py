@@ -40,8 +40,9 @@ PLAN_RECORD_SCHEMA = ("struct<plan_id:string, description:string, action:string,
 
 # One field of a ';' line after a leading ';': a closed quoted field, an open
 # quoted field running to the end of the line, or plain text.
-_FIELD_PATTERN = r';("(?:[^"]|"")*"|"(?:[^"]|"")*$|[^;]*)'
-_CLOSED_QUOTED = r'^"(?:[^"]|"")*"$'
+# The possessive repeats neither backtrack nor recurse, however long a field is.
+_FIELD_PATTERN = r';("[^"]*+(?:""[^"]*+)*+"|"[^"]*+(?:""[^"]*+)*+$|[^;]*)'
+_CLOSED_QUOTED = r'^"[^"]*+(?:""[^"]*+)*+"$'
 
 
 def split_fields(line: Column | str) -> Column:

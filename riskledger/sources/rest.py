@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import importlib
+import itertools
 import json
 import sys
 import time
@@ -56,15 +57,22 @@ def load_transport(spec: str | None, options: dict):
 
 
 def has_rows(body: str) -> bool:
-    """True when the page holds at least one element (a non-empty array,
-    or an object envelope with a non-empty ``data`` array)."""
+    """True when the page holds at least one cell, an object with the key
+    ``header`` in lists nested to any depth, also in a ``data`` envelope."""
     try:
         doc = json.loads(body)
     except ValueError:
         return False
     if isinstance(doc, dict):
         doc = doc.get("data")
-    return isinstance(doc, list) and len(doc) > 0
+    rest = [doc]
+    while rest:
+        item = rest.pop()
+        if isinstance(item, dict) and "header" in item:
+            return True
+        if isinstance(item, list):
+            rest += item
+    return False
 
 
 class TenantPartition(InputPartition):
@@ -88,7 +96,7 @@ class RestPagesReader(DataSourceReader):
         headers = {o.get("key_header", "X-API-Key"): creds.get("api_key", ""),
                    o.get("tenant_header", "X-Tenant-Key"): creds.get("tenant_key", "")}
         paged = o.get("paged", "true").lower() == "true"
-        max_pages = int(o.get("max_pages", "100")) if paged else 1
+        max_pages = int(o["max_pages"]) if paged and "max_pages" in o else None if paged else 1
         retries = int(o.get("retries", "5")) if paged else 0
         backoff = float(o.get("backoff", "2"))
         timeout = float(o.get("timeout", "60"))
@@ -96,7 +104,7 @@ class RestPagesReader(DataSourceReader):
         url = o["url"].replace("{unit}", partition.unit)
         if o.get("unit_in_path", "false").lower() == "true":
             url = f"{url.rstrip('/')}/{partition.unit}"
-        for page in range(1, max_pages + 1):
+        for page in itertools.count(1) if max_pages is None else range(1, max_pages + 1):
             target = f"{url}{'&' if '?' in url else '?'}page={page}" if paged else url
             status, body, error = None, None, None
             for attempt in range(retries + 1):

@@ -46,3 +46,10 @@ def test_single_response_mode(spark, tmp_path):
     df = read(spark, tmp_path, script, paged="false")
     rows = df.collect()
     assert len(rows) == 1 and rows[0].http_status == 200 and rows[0].error is None
+
+
+def test_all_pages_until_one_without_cells(spark, tmp_path):
+    script = {"A": {**{str(p): [[200, ROW]] for p in range(1, 151)}, "151": [[200, '[[], 5, [{"Header": "x"}]]']], "*": [[200, ROW]]}}
+    rows = read(spark, tmp_path, script).collect()
+    assert sorted(r.page for r in rows) == [*range(1, 152)]
+    assert all(r.error is None for r in rows)
