@@ -6,11 +6,12 @@ therefore meet at equal landmarks, and text around a landmark that occurs once
 cannot repeat. What is left is dealt out by landmark in short pieces.
 
 Every task cuts its pieces into shards and gives each a Burrows-Wheeler
-transform. The transforms are merged without sorting all suffixes again: an
-interleave says from which shard each suffix of the merged order comes, and
-one pass over the transforms refines it from the order by h bytes to that by
-h + 1. The boundaries that appear on the way are the common prefixes; suffixes
-with none between them after ``length`` passes start with the same string.
+transform. The transforms are merged without sorting all suffixes again: they
+begin interleaved in any way, and one pass over the bytes in front of the
+suffixes refines the interleave from the order by h bytes to that by h + 1.
+The boundaries that appear on the way are the common prefixes. Suffixes that
+stand alone between two of them are settled; those that still share a group
+after ``length`` passes start with the same string.
 """
 
 from __future__ import annotations
@@ -79,8 +80,7 @@ def suffix_order(symbols: np.ndarray) -> np.ndarray:
 
 class Shard:
     """The transform of some strings: ``before`` has the byte in front of each
-    suffix in order, plus one, and 0 where a string begins. The ends of the
-    strings come first, in their order."""
+    suffix in order, plus one, and 0 where a string begins."""
 
     def __init__(self, strings: list[bytes]):
         sizes = np.array([len(s) + 1 for s in strings])
@@ -93,28 +93,29 @@ class Shard:
         self.order = suffix_order(symbols)
         bytes_ = np.where(inner, symbols - len(strings) + 1, 0).astype(np.uint16)
         self.before = np.concatenate([[0], bytes_[:-1]]).astype(np.uint16)[self.order]
-        self.count = len(strings)
 
 
 def merge(shards: list[Shard], length: int) -> tuple[np.ndarray, np.ndarray]:
-    """``(source, group)`` of the merged suffixes: the shard that each comes
-    from, whose own order is kept, and a number that suffixes share if they
-    begin with the same ``length`` bytes."""
-    source = np.repeat(np.arange(len(shards), dtype=np.uint8), [len(s.order) for s in shards])
-    ends = np.repeat(np.arange(len(shards), dtype=np.uint8), [s.count for s in shards])
-    group = np.zeros(len(source), np.int32)
-    before = np.empty(len(source), np.uint16)
+    """``(suffix, group)`` of the suffixes that begin with the same ``length``
+    bytes as another one, in merged order. Suffixes are numbered by their place
+    in the shards' texts, one after the other."""
+    base = np.cumsum([0, *(len(s.order) for s in shards)])
+    suffix = np.concatenate([s.order + at for s, at in zip(shards, base[:-1], strict=True)])
+    front = np.empty(len(suffix), np.uint16)
+    front[suffix] = np.concatenate([s.before for s in shards])
+    group = np.zeros(len(suffix), np.int32)
     for _ in range(length):
-        for k, shard in enumerate(shards):
-            before[source == k] = shard.before
+        before = front[suffix]
         inner = np.flatnonzero(before)
         inner = inner[np.argsort(before[inner], kind="stable")]
-        symbol, old = before[inner], group[inner]
-        edge = np.ones(len(inner), bool)
-        edge[1:] = (symbol[1:] != symbol[:-1]) | (old[1:] != old[:-1])
-        source = np.concatenate([ends, source[inner]])
-        group = np.concatenate([np.arange(len(ends), dtype=np.int32), len(ends) - 1 + np.cumsum(edge, dtype=np.int32)])
-    return source, group
+        before, old, suffix = before[inner], group[inner], suffix[inner] - 1
+        edge = np.ones(len(inner) + 1, bool)
+        edge[1:-1] = (before[1:] != before[:-1]) | (old[1:] != old[:-1])
+        group = np.cumsum(edge[:-1], dtype=np.int32)
+        # A suffix alone in its group has its place, and so has all that extends it.
+        open_ = np.flatnonzero(~(edge[:-1] & edge[1:]))
+        suffix, group = suffix[open_], group[open_]
+    return suffix, group
 
 
 def repeats(pieces: list[tuple[int, int, bytes]], length: int) -> Iterator[tuple[int, int, int]]:
@@ -123,19 +124,15 @@ def repeats(pieces: list[tuple[int, int, bytes]], length: int) -> Iterator[tuple
     cut = -(-len(pieces) // SHARDS)
     parts = [pieces[k:k + cut] for k in range(0, len(pieces), cut)]
     shards = [Shard([p[2] for p in part]) for part in parts]
-    source, group = merge(shards, length)
+    suffix, group = merge(shards, length)
+    if not len(suffix):
+        return
     documents = np.array([p[0] for p in pieces])
     known = np.unique(documents)
     sizes = np.array([len(p[2]) + 1 for p in pieces])
     piece = np.repeat(np.arange(len(pieces)), sizes)
     inside = np.arange(len(piece)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     place = np.searchsorted(known, documents)[piece] << 40 | np.array([p[1] for p in pieces])[piece] + inside
-    suffix, base = np.empty(len(source), np.int64), 0
-    for k, shard in enumerate(shards):
-        suffix[source == k] = shard.order + base
-        base += len(shard.order)
-    whole = inside[suffix] + length < sizes[piece[suffix]]
-    suffix, group = suffix[whole], group[whole]
     heads = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
     first = np.repeat(np.minimum.reduceat(place[suffix], heads), np.diff(np.append(heads, len(group))))
     again = np.sort(suffix[place[suffix] > first])
