@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskledger.session import checkpoint_root
+
 #: A node of each level covers so many bits of offset: single records, 64 KB,
 #: 4 MB, 256 MB, 16 GB, and the whole archive. No node has more than 64 nodes
 #: below it, but for the lowest ranges, which are bounded by their bytes.
@@ -45,6 +47,7 @@ def compare_trees(spark: SparkSession, left: str, right: str) -> DataFrame:
     """``archive, offset, fault`` for each place where two stored trees differ:
     ``changed``, or ``missing_left`` or ``missing_right`` where a replica has
     no record. Equal trees give no rows."""
+    checkpoint_root(spark)
     differing = None
     for k in reversed(range(len(SHIFTS))):
         sides = []
@@ -56,6 +59,7 @@ def compare_trees(spark: SparkSession, left: str, right: str) -> DataFrame:
                     above, ["archive", "above"], "left_semi")
             sides.append(nodes.select("archive", "range", F.col("digest").alias(name)))
         differing = sides[0].join(sides[1], ["archive", "range"], "full").filter(~F.col("left").eqNullSafe(F.col("right")))
+        differing = differing.checkpoint()  # both replicas read it for the next level
     return differing.select(
         "archive", F.col("range").alias("offset"),
         F.when(F.col("left").isNull(), "missing_left").when(F.col("right").isNull(), "missing_right").otherwise("changed").alias("fault"))
