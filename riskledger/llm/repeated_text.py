@@ -200,20 +200,32 @@ def drop_repeated_text(docs: DataFrame, length: int = 100, id_column: str = "doc
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spans: list[tuple[int, int, int]] = []
         pieces: list[tuple[int, int, bytes]] = []
-        size, last = 0, (None, None)
+        size, begin, last = 0, 0, (None, None)
+
+        def drop_lone() -> None:
+            """A string cannot occur twice in a piece, so the only piece of a
+            landmark has nothing to be compared with."""
+            nonlocal size
+            if len(pieces) - begin == 1:
+                size -= len(pieces.pop()[2])
+
         for batch in batches:
             for landmark, piece, document, start, end in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if piece is None or (landmark, piece) == last:
                     if piece is None or (document, start) != pieces[-1][:2]:
                         spans.append((document, start, end))
                     continue
-                if landmark != last[0] and size > MERGE_BYTES:
-                    spans += repeats(pieces, length)
-                    pieces, size = [], 0
+                if landmark != last[0]:
+                    drop_lone()
+                    if size > MERGE_BYTES:
+                        spans += repeats(pieces, length)
+                        pieces, size = [], 0
+                    begin = len(pieces)
                 pieces.append((document, start, piece))
                 size, last = size + len(piece), (landmark, piece)
             yield pa.RecordBatch.from_pylist([dict(zip(("id", "start", "end"), s, strict=True)) for s in spans], schema)
             spans = []
+        drop_lone()
         if pieces:
             yield pa.RecordBatch.from_pylist(
                 [dict(zip(("id", "start", "end"), s, strict=True)) for s in repeats(pieces, length)], schema)
