@@ -128,6 +128,14 @@ def attach_plans(versions: DataFrame, plans: DataFrame, normalize_keys: bool = F
     return v.join(p, v["_plan_key"] == p["_plan_key_r"], "left").drop("_plan_key", "_plan_key_r")
 
 
+def first_actions(plans: DataFrame) -> DataFrame:
+    """The one action of each plan that the snapshot can show. Its order ends
+    with the smallest plan fields, so the plan's other actions need not be
+    joined to every version."""
+    fields = plans.select("plan_id", "objective", "action", "owner", "status").filter(F.col("plan_id").isNotNull())
+    return first_per_group(fields, ["plan_id"], [F.col(c).asc_nulls_first() for c in ("action", "owner", "objective", "status")])
+
+
 def unified_history(historical: DataFrame | None, api: DataFrame | None, plans: DataFrame) -> DataFrame:
     """Deduplicated, plan-enriched version history."""
     versions = dedup_versions(history_candidates(historical, api)).drop("source_row")
@@ -162,10 +170,13 @@ def rate(df: DataFrame) -> DataFrame:
 def monthly_snapshot(unified: DataFrame, period: tuple[int, int] | None = None) -> DataFrame:
     """Latest version of each cleaned record per calendar month, rated.
 
-    With ``period=(year, month)`` only that month is computed; the filter
-    sits on the grouping keys, so Catalyst pushes it below the window."""
+    With ``period=(year, month)`` only that month is computed. The filter is
+    on ``update_date``, a key of the deduplication too, so Catalyst pushes it
+    below both windows."""
     cand = snapshot_candidates(unified)
     if period is not None:
-        cand = cand.filter((F.col("year_ref") == period[0]) & (F.col("month_ref") == period[1]))
+        year, month = period
+        start, end = (F.lit(f"{y:04d}-{m:02d}-01").cast("timestamp") for y, m in (period, (year + month // 12, month % 12 + 1)))
+        cand = cand.filter((F.col("update_date") >= start) & (F.col("update_date") < end))
     best = first_per_group(cand, ["record_id", "year_ref", "month_ref"], snapshot_order())
     return rate(best).select(*SNAPSHOT_COLUMNS)

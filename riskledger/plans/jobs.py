@@ -64,7 +64,7 @@ def lifecycle_summary(spark: SparkSession, root: str, warehouse: str | None = No
     """Per month: new, unchanged, mitigated and deleted risks and the
     summed status weight, from the status table of a refresh run (every
     stage from the raw tables, written under ``warehouse``; a rerun with the
-    same warehouse resumes from the first missing stage)."""
+    same warehouse and clock resumes from the first missing stage)."""
     from riskledger.session import work_path
 
     warehouse = warehouse or work_path(spark, "refresh", fresh=True)
@@ -352,7 +352,8 @@ def register_refresh_run(spark: SparkSession, root: str, clock=None, period=None
                          warehouse: str | None = None) -> DataFrame:
     """Run every stage from the raw tables to the status table, writing each
     stage's table under ``warehouse`` (default: a fresh folder under the
-    checkpoint dir); rerunning with the same warehouse resumes."""
+    checkpoint dir); rerunning with the same warehouse, clock and period
+    resumes, and another clock or period starts a new run."""
     from riskledger.session import work_path
 
     warehouse = warehouse or work_path(spark, "refresh", fresh=True)

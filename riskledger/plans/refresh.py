@@ -1,11 +1,10 @@
 """Resumable end-to-end refresh and the single-month snapshot reload.
 
-Each stage of :func:`run_refresh` writes its table under a warehouse folder
-and is complete once the write committed (the table's ``_SUCCESS``
-marker). A rerun skips complete stages and reads their stored tables, so a
-run stopped at any stage resumes from the first incomplete one and ends
-with the same tables as an uninterrupted run. Completed stages are also
-appended to a run log table.
+Each stage of :func:`run_refresh` writes its tables under a warehouse folder
+and is complete once all of them are written and the run log says so. A run
+is known by its clock, period and direction: the same run started again goes
+on with its first incomplete stage and ends with the same tables as an
+uninterrupted one, while a new run computes every stage anew.
 """
 
 from __future__ import annotations
@@ -36,9 +35,9 @@ from riskledger.sinks.tables import (
     overwrite_merge_schema,
     overwrite_replace_schema,
     overwrite_table,
+    path_exists,
     read_partitioned,
     replace_period,
-    table_complete,
     write_if_nonempty,
     write_partitioned,
 )
@@ -47,6 +46,7 @@ from riskledger.sources.plans import action_plan_ingest, validate_csv_lines
 from riskledger.sources.register import register_with_raw
 
 STAGES = ("historical", "api", "action_plan", "unified", "monthly", "status")
+RUN_LOG = "run string, stage string, completed_at timestamp, seconds double"
 
 LOG = logging.getLogger("riskledger.refresh")
 
@@ -67,7 +67,8 @@ class StageFailed(RuntimeError):
 
 def load_available(loaders: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
     """Run each source loader; keep the ones that load (their schema is
-    resolved, so a missing path fails here) and fail clearly when none did."""
+    resolved, so a missing path fails here), log the others with their error,
+    and fail clearly when none did."""
     loaded, errors = {}, {}
     for name, load in loaders.items():
         try:
@@ -76,13 +77,14 @@ def load_available(loaders: dict[str, Callable[[], DataFrame]]) -> dict[str, Dat
             loaded[name] = df
         except Exception as exc:
             errors[name] = f"{type(exc).__name__}: {exc}"
+            LOG.warning("source %s skipped: %s", name, errors[name])
     if not loaded:
         raise StageFailed(f"no source loaded: {errors}")
     return loaded
 
 
-def _log(spark: SparkSession, warehouse: str, stage: str, clock: _dt.datetime, seconds: float) -> None:
-    row = spark.createDataFrame([(stage, clock, float(seconds))], "stage string, completed_at timestamp, seconds double")
+def _log(spark: SparkSession, warehouse: str, run: str, stage: str, clock: _dt.datetime, seconds: float) -> None:
+    row = spark.createDataFrame([(run, stage, clock, float(seconds))], RUN_LOG)
     row.write.mode("append").parquet(os.path.join(warehouse, "_run_log"))
     LOG.info("stage %s done in %.1f s", stage, seconds)
 
@@ -91,41 +93,29 @@ def run_refresh(spark: SparkSession, root: str, warehouse: str, clock: _dt.datet
                 period: tuple[int, int] | None = None, direction: str = SEVERITY,
                 stop_after: str | None = None) -> DataFrame:
     """Run historical, API, action-plan, unified, monthly and status stages
-    in order, each writing its table under ``warehouse``; complete stages
-    are skipped. ``clock`` stamps processing times and the run log;
+    in order, each writing its table under ``warehouse``; stages that this
+    run has completed before are skipped. ``clock`` stamps processing times and the run log;
     ``period`` makes the monthly stage an incremental one-month load (the
     status table is always recomputed in full). ``stop_after`` ends the run
-    after that stage (used to exercise resumption). Returns the status
-    table."""
+    after that stage. Returns the status table, or None when the run ended
+    before it."""
     ensure_utc(spark)
     clock = clock or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     paths = {s: os.path.join(warehouse, s) for s in STAGES}
     raw = RegisterChain(spark, root, run_time=clock)
-
-    def stage(name: str, build: Callable[[], None]) -> bool:
-        if not table_complete(spark, paths[name]):
-            started = time.perf_counter()
-            build()
-            _log(spark, warehouse, name, clock, time.perf_counter() - started)
-        return stop_after == name
+    run = f"{clock.isoformat()} {period or 'all months'} {direction}"
+    done = completed_stages(spark, warehouse, run)
 
     def historical() -> None:
         src = load_available({"csv": lambda: raw.table("risk_records")})
-        # Parse once; the silver table and its quarantine both read the
-        # persisted rows (recomputed from the source if a block is lost).
-        typed = register_with_raw(src["csv"]).persist()
-        try:
-            overwrite_table(typed.drop("raw_update_date", "raw_risk_score"), paths["historical"])
-            overwrite_replace_schema(register_quarantine(typed), os.path.join(warehouse, "historical_quarantine"))
-        finally:
-            typed.unpersist()
+        typed = register_with_raw(src["csv"])
+        overwrite_table(typed.drop("raw_update_date", "raw_risk_score"), paths["historical"])
+        overwrite_replace_schema(register_quarantine(typed), os.path.join(warehouse, "historical_quarantine"))
 
     def api() -> None:
         pages = load_available({"rest": lambda: raw.table("cell_pages")})["rest"]
-        rows = raw.api
         cell_page_errors(pages).write.mode("overwrite").parquet(os.path.join(warehouse, "api_errors"))
-        if not write_if_nonempty(rows, lambda d: overwrite_replace_schema(d, paths["api"])):
-            rows.limit(0).write.mode("overwrite").parquet(paths["api"])
+        overwrite_replace_schema(raw.api, paths["api"])
 
     def action_plan() -> None:
         src = load_available({"rest": lambda: raw.table("plan_pages"), "csv": lambda: raw.table("plan_csv_lines")})
@@ -155,18 +145,32 @@ def run_refresh(spark: SparkSession, root: str, warehouse: str, clock: _dt.datet
             replace_period(monthly_snapshot(uni, period), paths["monthly"], *period)
 
     def status() -> None:
-        snap = read_partitioned(spark, paths["monthly"], SNAPSHOT_SCHEMA)
+        snap = spark.createDataFrame([], SNAPSHOT_SCHEMA)  # nothing is stored while no month has rows
+        if path_exists(spark, paths["monthly"]):
+            snap = read_partitioned(spark, paths["monthly"], SNAPSHOT_SCHEMA)
         overwrite_replace_schema(lifecycle_status(snap, ORDINAL), os.path.join(warehouse, "status_ordinal"))
         overwrite_replace_schema(lifecycle_status(snap, direction), paths["status"])
 
     for name, build in zip(STAGES, (historical, api, action_plan, unified, monthly, status)):
-        if stage(name, build):
-            break
-    return spark.read.parquet(paths["status"]) if table_complete(spark, paths["status"]) else None
+        if name not in done:
+            started = time.perf_counter()
+            build()
+            _log(spark, warehouse, run, name, clock, time.perf_counter() - started)
+        if stop_after == name and name != STAGES[-1]:
+            return None
+    return spark.read.parquet(paths["status"])
 
 
-def completed_stages(spark: SparkSession, warehouse: str) -> list[str]:
-    return [s for s in STAGES if table_complete(spark, os.path.join(warehouse, s))]
+def completed_stages(spark: SparkSession, warehouse: str, run: str | None = None) -> list[str]:
+    """The stages that ``run`` has completed, or any run when none is given."""
+    path = os.path.join(warehouse, "_run_log")
+    if not path_exists(spark, path):
+        return []
+    log = spark.read.schema(RUN_LOG).parquet(path)
+    if run is not None:
+        log = log.filter(F.col("run") == run)
+    found = {r.stage for r in log.select("stage").distinct().collect()}
+    return [s for s in STAGES if s in found]
 
 
 DEFAULT_CUTOFF = _dt.datetime(2026, 1, 1)
@@ -177,7 +181,7 @@ def reload_month(spark: SparkSession, root: str, table: str, year: int, month: i
     """Recompute one month of the stored snapshot at ``table`` from all
     rows and replace only that partition; untouched when the month has no
     rows. Returns whether it wrote."""
-    snap = monthly_snapshot(RegisterChain(spark, root).unified, (year, month))
+    snap = monthly_snapshot(RegisterChain(spark, root).snapshot_versions, (year, month))
     return replace_period(snap, table, year, month)
 
 

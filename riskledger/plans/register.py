@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 
 from riskledger.functions import month_start
 from riskledger.operators.timeline import SEVERITY, classify_lifecycle, dense_timeline
-from riskledger.plans.history import dedup_versions, history_candidates, monthly_snapshot, unified_history
+from riskledger.plans.history import (
+    UNIFIED_COLUMNS,
+    attach_plans,
+    dedup_versions,
+    first_actions,
+    history_candidates,
+    monthly_snapshot,
+    unified_history,
+)
 from riskledger.session import checkpoint_root
 from riskledger.sources.cells import api_table, extract_cells, merge_cell_rows
 from riskledger.sources.plans import action_plan_ingest, action_plan_lineage
@@ -116,12 +124,18 @@ class RegisterChain:
     def unified(self) -> DataFrame:
         return unified_history(self.historical, self.api, self.plans)
 
+    @functools.cached_property
+    def snapshot_versions(self) -> DataFrame:
+        """The unified history with one action per plan, which is all that
+        the snapshot needs of it."""
+        return attach_plans(self.versions, first_actions(self.plans)).select(*UNIFIED_COLUMNS)
+
     @functools.cached_property
     def snapshot(self) -> DataFrame:
         """The snapshot, materialised once in the shared checkpoint folder:
         reports read it several times (rows, horizon, joins), and the
         checkpoint keeps them from re-deriving it from the raw tables."""
-        snap = monthly_snapshot(self.unified)
+        snap = monthly_snapshot(self.snapshot_versions)
         if not self.materialize:
             return snap
         checkpoint_root(self.spark)

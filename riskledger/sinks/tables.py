@@ -16,6 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from riskledger.operators.pick import first_per_group
+from riskledger.session import checkpoint_root
+
 
 def _jvm_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -72,11 +75,14 @@ def overwrite_merge_schema(df: DataFrame, path: str) -> None:
 
 
 def write_if_nonempty(df: DataFrame, write: Callable[[DataFrame], None]) -> bool:
-    """Run ``write(df)`` unless ``df`` has no rows (checked with a one-row
-    probe); returns whether it wrote."""
-    if df.isEmpty():
+    """Run ``write`` on the rows of ``df`` unless there are none; returns
+    whether it wrote. The rows are checkpointed first, so the plan behind
+    them runs once for the check and the write."""
+    checkpoint_root(df.sparkSession)
+    rows = df.checkpoint(eager=True)
+    if rows.isEmpty():
         return False
-    write(df)
+    write(rows)
     return True
 
 
@@ -127,9 +133,6 @@ def merge_by_key(df: DataFrame, path: str, key: Sequence[str], newest_first: Seq
     the ``drop`` helper columns are removed before writing. The merged rows
     are checkpointed to the shared checkpoint folder before the overwrite so
     the write never reads the files it replaces. Returns the stored table."""
-    from riskledger.operators.pick import first_per_group
-    from riskledger.session import checkpoint_root
-
     spark = df.sparkSession
     merged = df
     if table_complete(spark, path):

@@ -274,3 +274,50 @@ def test_plan_links(chain, mid_dir, plans):
             len({x["plant"] for x in v if x["plant"] is not None}), len(risk[pid]),
             len({x for x in risk[pid] if x is not None})) for pid, v in per.items() if len(v) > 1]
     same(rows(audits.plan_fanout(chain.plans, chain.unified)), py(fan))
+
+
+def test_monthly_trend(chain, snap):
+    n = Counter((month(r), r["plant_code"], r["risk_level"]) for r in snap)
+    same(rows(reports.monthly_trend(chain.snapshot)), py((*k, v) for k, v in n.items()))
+
+
+def test_risk_group_mix(chain, snap):
+    mix = defaultdict(lambda: [0] * 5)
+    for r in snap:
+        mix[r["saf_category"], month(r)][(r["risk_level"] or 5) - 1] += 1
+    same(rows(reports.risk_group_mix(chain.snapshot)), py((*k, *v) for k, v in mix.items()))
+
+
+def test_risk_distribution(chain, snap):
+    groups = defaultdict(list)
+    for r in snap:
+        place = r["plant_code"], r["segment"], r["area"]
+        for level in range(4):
+            groups[(*place[:3 - level], *[None] * level, level)].append(r["record_id"])
+    same(rows(reports.risk_distribution(chain.snapshot)), py((*k, len(set(v)), len(v)) for k, v in groups.items()))
+
+
+DRILLDOWN = ("plant_code", "segment", "area", "risk", "risk_level", "update_date", "join_plan_id", "action_status")
+
+
+def drilldown(snap):
+    latest = {r["record_id"]: r for r in sorted(snap, key=month)}
+    return [(i, month(r), *(r[c] for c in DRILLDOWN)) for i, r in latest.items()]
+
+
+def test_record_drilldown(chain, snap):
+    same(rows(reports.record_drilldown(chain.snapshot)), py(drilldown(snap)))
+    plant = Counter(r["plant_code"] for r in snap).most_common(1)[0][0]
+    first, last = dt.date(2025, 2, 1), dt.date(2025, 9, 1)
+    part = [r for r in snap if r["plant_code"] == plant and first <= month(r) <= last]
+    assert part
+    same(rows(reports.record_drilldown(chain.snapshot, plant_code=plant, months=(first, last))), py(drilldown(part)))
+
+
+def test_audit_sample(chain, snap):
+    every = {(r[2], r[0], r[1], r[6], r[4]) for r in drilldown(snap)}
+    draw = lambda seed: [tuple(r) for r in reports.audit_sample(reports.record_drilldown(chain.snapshot), 25, seed).collect()]
+    got = draw(7)
+    assert set(got) <= every and len({r[1] for r in got}) == len(got)
+    assert Counter(r[0] for r in got) == {p: min(25, n) for p, n in Counter(r[0] for r in every).items()}
+    assert sorted(got, key=repr) == sorted(draw(7), key=repr) != sorted(draw(8), key=repr)

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import tempfile
 
 from pyspark.sql import functions as F
 
-from riskledger.plans.history import SNAPSHOT_COLUMNS
+from riskledger.plans.history import SNAPSHOT_COLUMNS, monthly_snapshot
 from riskledger.plans.refresh import completed_stages, reload_month, run_refresh, snapshot_reload
-from riskledger.plans.register import RegisterChain
+from riskledger.plans.register import RegisterChain, lifecycle_status
 from riskledger.sinks.tables import overwrite_merge_schema, overwrite_table, replace_period, write_partitioned
 from tests.compare import diff, norm
 
@@ -143,3 +144,31 @@ def test_stored_action_table_rerun_changes_nothing(spark, small_dir):
     first = rows(store_action_table(lineage, path))
     second = rows(store_action_table(lineage, path))
     assert first == second == rows(action_plan_upsert(lineage))
+
+
+def test_next_run_computes_anew_and_replaces_its_month(spark, small_dir):
+    """A run with another clock takes in rows that landed after the first
+    run; with a period only that month of the stored snapshot changes."""
+    import shutil
+
+    earlier, warehouse = fresh_dir(), os.path.join(fresh_dir(), "wh")
+    for name in ("cell_pages", "plan_pages", "plan_csv_lines"):
+        shutil.copy(os.path.join(small_dir, f"{name}.parquet"), earlier)
+    landed = spark.read.parquet(os.path.join(small_dir, "risk_records.parquet"))
+    landed.filter("loaded_at < '2025-06-01'").write.parquet(os.path.join(earlier, "risk_records.parquet"))
+    run_refresh(spark, earlier, warehouse, clock=dt.datetime(2025, 6, 1))
+    status = run_refresh(spark, small_dir, warehouse, clock=dt.datetime(2025, 7, 1), period=(2025, 5))
+
+    stored = spark.read.parquet(os.path.join(warehouse, "monthly")).select(*SNAPSHOT_COLUMNS)
+    before, full = (RegisterChain(spark, d).snapshot.select(*SNAPSHOT_COLUMNS) for d in (earlier, small_dir))
+    in_month = (F.col("year_ref") == 2025) & (F.col("month_ref") == 5)
+    assert rows(stored.filter(in_month)) == rows(full.filter(in_month)) != rows(before.filter(in_month))
+    assert rows(stored.filter(~in_month)) == rows(before.filter(~in_month))
+    assert rows(status) == rows(lifecycle_status(stored))
+
+
+def test_month_filter_sits_below_the_deduplication(spark, small_dir):
+    month = monthly_snapshot(RegisterChain(spark, small_dir).snapshot_versions, (2025, 12))
+    plan = month._jdf.queryExecution().optimizedPlan().toString()
+    picks = [m.start() for m in re.finditer(r"\+- Window \[row_number", plan)]  # the month's pick, then that of each version
+    assert plan.index("2025-12-01 00:00:00") > picks[1]
