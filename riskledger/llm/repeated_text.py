@@ -32,8 +32,9 @@ from riskledger.session import work_path
 WINDOW = 32
 #: Bits of the map of repeated landmarks (16 MB).
 LANDMARK_BITS = 1 << 27
-#: Bytes of pieces that are merged at once, in so many shards.
-MERGE_BYTES, SHARDS = 1_000_000, 2
+#: Bytes of pieces that are merged at once, few enough for the cache of a core,
+#: and their number of shards.
+MERGE_BYTES, SHARDS = 100_000, 2
 
 
 def landmarks(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -69,7 +70,7 @@ def suffix_order(symbols: np.ndarray) -> np.ndarray:
     while True:
         key = rank * (len(rank) + 1 + int(rank.max()))
         key[:-step] += rank[step:] + 1
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         ranked = key[order]
         rank = np.empty_like(key)
         rank[order] = np.cumsum(np.concatenate([[0], ranked[1:] != ranked[:-1]]))
@@ -105,16 +106,16 @@ def merge(shards: list[Shard], length: int) -> tuple[np.ndarray, np.ndarray]:
     front[suffix] = np.concatenate([s.before for s in shards])
     group = np.zeros(len(suffix), np.int32)
     for _ in range(length):
-        before = front[suffix]
+        before = front.take(suffix)
         inner = np.flatnonzero(before)
-        inner = inner[np.argsort(before[inner], kind="stable")]
-        before, old, suffix = before[inner], group[inner], suffix[inner] - 1
+        inner = inner.take(np.argsort(before.take(inner), kind="stable"))
+        before, old, suffix = before.take(inner), group.take(inner), suffix.take(inner) - 1
         edge = np.ones(len(inner) + 1, bool)
         edge[1:-1] = (before[1:] != before[:-1]) | (old[1:] != old[:-1])
         group = np.cumsum(edge[:-1], dtype=np.int32)
         # A suffix alone in its group has its place, and so has all that extends it.
         open_ = np.flatnonzero(~(edge[:-1] & edge[1:]))
-        suffix, group = suffix[open_], group[open_]
+        suffix, group = suffix.take(open_), group.take(open_)
     return suffix, group
 
 
