@@ -24,10 +24,12 @@ def text_digest(text: Column) -> Column:
 class DigestIndex:
     """The index table ``name`` with its files under ``path``. The number of
     buckets is fixed when the table is made: choose it so that a bucket of the
-    final index fits a task."""
+    final index fits a task. By default it is the session's number of shuffle
+    partitions, so that each batch adds one file to a bucket."""
 
-    def __init__(self, spark: SparkSession, name: str, path: str, buckets: int = 64):
-        self.spark, self.name, self.path, self.buckets = spark, name, path, buckets
+    def __init__(self, spark: SparkSession, name: str, path: str, buckets: int | None = None):
+        self.spark, self.name, self.path = spark, name, path
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         if not spark.catalog.tableExists(name):
             self._append(spark.sql("SELECT binary('') AS digest, 0L AS keep_id LIMIT 0"))
 

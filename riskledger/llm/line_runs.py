@@ -42,11 +42,13 @@ def line_hashes(docs: DataFrame, shortest: int) -> DataFrame:
 class LineRuns:
     """Sorted runs of ``h1, h2, owner`` under a folder of their own.
 
-    ``fanout`` runs of a level are merged into one of the next. ``buckets``
-    deals out each run; choose it so that a bucket fits a task."""
+    ``fanout`` runs of a level are merged into one of the next. Each run is
+    dealt into ``buckets``, by default as many as the session has shuffle
+    partitions: a bucket is then one file, written and merged by one task."""
 
-    def __init__(self, spark: SparkSession, path: str, fanout: int = 3, buckets: int = 32):
-        self.spark, self.path, self.fanout, self.buckets = spark, path, fanout, buckets
+    def __init__(self, spark: SparkSession, path: str, fanout: int = 3, buckets: int | None = None):
+        self.spark, self.path, self.fanout = spark, path, fanout
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.name = f"line_runs_{uuid.uuid4().hex[:12]}"
         self.levels: list[list[str]] = []
         self.written = 0
