@@ -21,6 +21,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(root, f"{name}.parquet"))
 
 
+def stream_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Table ``name`` of a landing folder as a stream of the files it has and
+    of those that arrive later."""
+    schema = read_table(spark, root, name).schema
+    # As a pattern the path may name a folder or a single file.
+    return spark.readStream.schema(schema).parquet(os.path.join(root, f"{{{name}}}.parquet"))
+
+
 def read_delimited(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
     """Read a headered delimited export with every field as text.
 

@@ -1,12 +1,10 @@
 """Streaming ingest of REST cell pages into the wide API table.
 
-State: per merged source row and header slug, the first non-NULL value in
-(batch_id, page, row_pos, cell_pos) order, partitioned by a hash bucket of
-the row key. Taking the minimum is commutative and idempotent, so pages may
-arrive in any order or be replayed: a value first seen on a later page fills
-a NULL, and an earlier non-NULL value is never overwritten. Each micro-batch
-rewrites only the buckets its rows touch, in the state and in the wide
-table; failed pages are appended to an error side table.
+Each micro-batch adds, per source row and header slug, its first non-NULL
+value in (batch_id, page, row_pos, cell_pos) order. The table takes the first
+of these, so pages may arrive in any order: a value first seen on a later page
+fills a NULL, and an earlier non-NULL value is never overwritten. Failed pages
+go to an error table.
 """
 
 from __future__ import annotations
@@ -17,14 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskledger.operators.pick import first_per_group
-from riskledger.sinks.tables import path_exists
 from riskledger.sources.cells import API_COLUMNS, API_TEXT_COLUMNS, api_table, cell_page_errors, extract_cells
-from riskledger.streaming.state import BUCKET, bucket_of, materialize, read_partitions, touched_values, write_state
+from riskledger.streaming.state import BATCH, BatchTable, consume
 
 SLUGS = ("creation_date", "risk_score") + API_TEXT_COLUMNS
 ROW_KEY = ("source_unit", "merge_key")
-STATE_SCHEMA = ("source_unit string, merge_key string, row_id string, header_slug string, value string, "
-                "batch_id bigint, page int, row_pos int, cell_pos int, bucket int")
 
 
 def keyed_cells(cells: DataFrame) -> DataFrame:
@@ -50,47 +45,22 @@ def widen(values: DataFrame) -> DataFrame:
 
 
 class CellPageStream:
-    """Maintains ``<warehouse>/cell_state``, ``<warehouse>/api`` (bucketed)
-    and ``<warehouse>/api_errors``."""
+    """Maintains ``<warehouse>/cells`` and ``<warehouse>/cell_errors``."""
 
-    def __init__(self, spark: SparkSession, warehouse: str, buckets: int = 32):
-        self.spark = spark
-        self.buckets = buckets
-        self.state_path = os.path.join(warehouse, "cell_state")
-        self.table_path = os.path.join(warehouse, "api")
-        self.error_path = os.path.join(warehouse, "api_errors")
+    def __init__(self, spark: SparkSession, warehouse: str):
+        self.values = BatchTable(spark, os.path.join(warehouse, "cells"))
+        self.failed = BatchTable(spark, os.path.join(warehouse, "cell_errors"))
 
     def process(self, pages: DataFrame, batch_id: int) -> None:
-        # Errors are partitioned by micro-batch id, so a replayed batch
-        # rewrites its own partition instead of appending twice.
-        write_state(cell_page_errors(pages).withColumn("micro_batch", F.lit(batch_id)), self.error_path,
-                    ["micro_batch"])
-        cells = keyed_cells(extract_cells(pages)).filter(
-            F.col("value").isNotNull() & F.col("header_slug").isin(*SLUGS))
-        fresh = materialize(first_values(cells).withColumn(BUCKET, bucket_of(list(ROW_KEY), self.buckets))
-                            .select(*[c.split()[0] for c in STATE_SCHEMA.split(", ")]))
-        buckets = touched_values(fresh, [BUCKET])
-        if not buckets:
-            return
-        old = read_partitions(self.spark, self.state_path, [BUCKET], buckets, STATE_SCHEMA)
-        merged = fresh if old is None else old.unionByName(fresh)
-        state = materialize(first_values(merged))
-        write_state(state, self.state_path, [BUCKET])
-        wide = widen(state.drop(BUCKET)).withColumn(BUCKET, bucket_of(list(ROW_KEY), self.buckets))
-        write_state(materialize(api_table(wide, None, keep=(BUCKET,))), self.table_path, [BUCKET])
+        self.failed.add(cell_page_errors(pages), batch_id)
+        cells = keyed_cells(extract_cells(pages)).filter(F.col("value").isNotNull() & F.col("header_slug").isin(*SLUGS))
+        self.values.add(first_values(cells), batch_id)
 
     def run(self, stream: DataFrame, checkpoint: str, available_now: bool = True):
-        writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
-        writer = writer.trigger(availableNow=True) if available_now else writer
-        query = writer.start()
-        if available_now:
-            query.awaitTermination()
-        return query
+        return consume(stream, self.process, checkpoint, available_now)
 
     def table(self) -> DataFrame:
-        if not path_exists(self.spark, self.table_path):
-            return None
-        return self.spark.read.parquet(self.table_path).select(*API_COLUMNS)
+        return api_table(widen(first_values(self.values.rows())), None).select(*API_COLUMNS)
 
     def errors(self) -> DataFrame:
-        return self.spark.read.parquet(self.error_path).drop("micro_batch")
+        return self.failed.rows().drop(BATCH)

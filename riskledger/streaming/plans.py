@@ -1,16 +1,11 @@
 """Streaming upsert of action records from REST responses and CSV export
 lines into the current action table.
 
-Both sources are read as one stream (REST responses and CSV lines mapped
-onto one schema). The state is the version log: every delivered action row
-with its lineage (fetch run and element position, or file and line),
-partitioned by a hash bucket of the action key. A micro-batch adds its rows
-to the log of the buckets it touches (distinct on lineage, so a replayed
-batch adds nothing twice) and recomputes the current row and version count
-of those buckets only.
-
-A CSV export is landed as one unit (all its lines in one file), so the
-header of every line's file is in the same micro-batch as the line.
+Both sources are read as one stream (REST responses and CSV lines mapped onto
+one schema). Each micro-batch adds the versions of actions that it delivers,
+and the current action table is derived from all of them. The lines of a CSV
+export can be read once its header line is there; those that arrive earlier
+wait for it.
 """
 
 from __future__ import annotations
@@ -20,16 +15,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskledger.plans.actions import ACTION_KEY, UPSERT_COLUMNS, action_plan_upsert, keyed_actions
-from riskledger.sinks.tables import path_exists
+from riskledger.plans.actions import action_plan_upsert
 from riskledger.sources.plans import action_plan_lineage
-from riskledger.streaming.state import BUCKET, bucket_of, materialize, read_partitions, touched_values, write_state
+from riskledger.streaming.state import BATCH, BatchTable, consume
 
-# One schema for both sources of the action stream.
-ACTION_STREAM_SCHEMA = ("kind string, batch_id bigint, source_unit string, http_status int, fetched_at timestamp, "
-                        "body string, file_name string, line_no int, line string")
-LOG_COLUMNS = ("plant", "plan_id", "objective", "action", "owner", "status", "due_date", "completion_date",
-               "updated_at", "data_source", "batch_id", "fetched_at", "element_pos", "file_name", "line_no")
+LINE_SCHEMA = "file_name string, line_no int, line string"
 
 
 def page_events(pages: DataFrame) -> DataFrame:
@@ -46,43 +36,32 @@ def line_events(lines: DataFrame) -> DataFrame:
 
 
 class ActionStream:
-    """Maintains ``<warehouse>/action_log`` and ``<warehouse>/actions``."""
-
-    def __init__(self, spark: SparkSession, warehouse: str, buckets: int = 32):
-        self.spark = spark
-        self.buckets = buckets
-        self.log_path = os.path.join(warehouse, "action_log")
-        self.table_path = os.path.join(warehouse, "actions")
+    """Maintains ``<warehouse>/action_versions``, with the header lines and the
+    waiting lines of CSV exports beside it."""
+
+    def __init__(self, spark: SparkSession, warehouse: str):
+        self.versions = BatchTable(spark, os.path.join(warehouse, "action_versions"))
+        self.headers = BatchTable(spark, os.path.join(warehouse, "csv_headers"), LINE_SCHEMA)
+        self.waiting = BatchTable(spark, os.path.join(warehouse, "csv_waiting"), LINE_SCHEMA)
+
+    def readable_lines(self, lines: DataFrame, batch_id: int) -> DataFrame:
+        """The lines of this batch whose header is known and earlier ones that
+        waited for a header of this batch, with these headers."""
+        headers = lines.filter(F.col("line_no") == 1)
+        known = self.headers.rows(batch_id).drop(BATCH)
+        self.headers.add(headers, batch_id)
+        self.waiting.add(lines.join(headers.unionByName(known), "file_name", "left_anti"), batch_id)
+        waited = self.waiting.rows(batch_id).drop(BATCH).join(headers, "file_name", "left_semi")
+        return lines.unionByName(waited).unionByName(known.join(lines, "file_name", "left_semi"))
 
     def process(self, events: DataFrame, batch_id: int) -> None:
         pages = events.filter(F.col("kind") == "rest").select(
             "batch_id", "source_unit", "http_status", "fetched_at", "body")
         lines = events.filter(F.col("kind") == "csv").select("file_name", "line_no", "line")
-        rows = action_plan_lineage(pages, lines)
-        lineage = (F.when(F.col("data_source") == "API", F.concat_ws(
-            "|", F.lit("api"), F.col("batch_id").cast("string"), F.col("plant"), F.col("element_pos").cast("string")))
-            .otherwise(F.concat_ws("|", F.lit("csv"), F.col("file_name"), F.col("line_no").cast("string"))))
-        rows = keyed_actions(rows.withColumn("lineage", lineage)).select(*LOG_COLUMNS, "lineage")
-        rows = materialize(rows.withColumn(BUCKET, bucket_of(list(ACTION_KEY), self.buckets)))
-        buckets = touched_values(rows, [BUCKET])
-        if not buckets:
-            return
-        old = read_partitions(self.spark, self.log_path, [BUCKET], buckets, rows.schema)
-        log = rows if old is None else old.unionByName(rows)
-        log = materialize(log.dropDuplicates(["lineage"]))
-        write_state(log, self.log_path, [BUCKET])
-        current = action_plan_upsert(log.drop(BUCKET, "lineage")).withColumn(BUCKET, bucket_of(list(ACTION_KEY), self.buckets))
-        write_state(materialize(current), self.table_path, [BUCKET])
+        self.versions.add(action_plan_lineage(pages, self.readable_lines(lines, batch_id)), batch_id)
 
     def run(self, stream: DataFrame, checkpoint: str, available_now: bool = True):
-        writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
-        writer = writer.trigger(availableNow=True) if available_now else writer
-        query = writer.start()
-        if available_now:
-            query.awaitTermination()
-        return query
-
-    def table(self) -> DataFrame | None:
-        if not path_exists(self.spark, self.table_path):
-            return None
-        return self.spark.read.parquet(self.table_path).select(*UPSERT_COLUMNS)
+        return consume(stream, self.process, checkpoint, available_now)
+
+    def table(self) -> DataFrame:
+        return action_plan_upsert(self.versions.rows().drop(BATCH))

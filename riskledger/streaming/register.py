@@ -1,24 +1,22 @@
 """Continuous maintenance of the monthly snapshot and the lifecycle status
 table from a stream of register export rows.
 
-State: the best unified row per (record, year, month), partitioned by month.
-The best row of a record-month under the snapshot order is the best of all
-its candidate rows, so each micro-batch only merges its candidates into the
-months it touches (a late row updates its own month). The status table is
-partitioned by a hash bucket of the record id; a batch re-derives the
-status rows of every record it touched, plus the records observed in the
-old horizon month when the horizon moves forward (their trailing DELETED
-row appears), and replaces only those buckets.
+Each micro-batch adds its best row per record and month; the best of these is
+the snapshot's row, so a late row updates the month it belongs to. The batch
+then adds the whole status history of the records that it changed. When it
+moves the horizon (the latest month of all) forward, these include the records
+observed in the old horizon month, which may now count as deleted. A record's
+status is what the last batch said about it.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskledger.functions import month_start
 from riskledger.operators.pick import first_per_group
 from riskledger.operators.timeline import SEVERITY, STATUS_COLUMNS, classify_lifecycle
 from riskledger.plans.history import (
@@ -26,144 +24,70 @@ from riskledger.plans.history import (
     UNIFIED_COLUMNS,
     attach_plans,
     dedup_versions,
+    first_actions,
     history_candidates,
     rate,
     snapshot_candidates,
     snapshot_order,
 )
 from riskledger.plans.register import snapshot_months
-from riskledger.sinks.tables import table_complete
 from riskledger.sources.register import historical_register
-from riskledger.streaming.state import (
-    BUCKET,
-    bucket_of,
-    materialize,
-    read_partitions,
-    touched_values,
-    write_state,
-)
+from riskledger.streaming.state import BATCH, BatchTable, consume
+
+# The number under which the rows of the static API table are stored.
+STATIC = -1
 
-PERIOD = ("year_ref", "month_ref")
-KEY = ("record_id", "year_ref", "month_ref")
+
+def best_rows(rows: DataFrame) -> DataFrame:
+    """The snapshot's row per record and month, with every unified column, so
+    that ties break as in the snapshot itself."""
+    return first_per_group(rows.select(*UNIFIED_COLUMNS), ["record_id", "year_ref", "month_ref"], snapshot_order())
 
 
 class RegisterStream:
-    """Maintains ``<warehouse>/snapshot_state`` and ``<warehouse>/status``.
-
-    ``plans`` and ``api`` are the static action-plan and API tables (either
-    may be empty); the stream carries raw register rows."""
-
-    def __init__(self, spark: SparkSession, warehouse: str, plans: DataFrame, api: DataFrame | None = None,
-                 buckets: int = 64, direction: str = SEVERITY):
-        self.spark = spark
-        self.warehouse = warehouse
-        self.plans = plans
-        self.api = api
-        self.buckets = buckets
-        self.direction = direction
-        self.state_path = os.path.join(warehouse, "snapshot_state")
-        self.status_path = os.path.join(warehouse, "status")
-        self.horizon_path = os.path.join(warehouse, "_horizon")
-        self._state_schema = None
-
-    # State rows carry every unified column so ties break exactly as in the
-    # batch snapshot.
-    def _best(self, rows: DataFrame) -> DataFrame:
-        return first_per_group(rows.select(*UNIFIED_COLUMNS), list(KEY), snapshot_order())
-
-    def candidates(self, raw_rows: DataFrame) -> DataFrame:
-        hist = historical_register(raw_rows)
-        joined = attach_plans(history_candidates(hist, None), self.plans).select(*UNIFIED_COLUMNS)
-        return snapshot_candidates(joined).select(*UNIFIED_COLUMNS)
-
-    def state_schema(self):
-        if self._state_schema is None:
-            self._state_schema = self.candidates(
-                self.spark.createDataFrame([], "line_id bigint, source_file string, loaded_at timestamp, "
-                                           "plant string, item string, risk_before string, risk_after string, "
-                                           "update_date string, plan_id string, saf_code string, "
-                                           "risk_score string, segment string, area string, "
-                                           "description string")).schema
-        return self._state_schema
-
-    def _read_state(self) -> DataFrame:
-        return self.spark.read.schema(self.state_schema()).parquet(self.state_path).select(*UNIFIED_COLUMNS)
-
-    def _horizon(self) -> _dt.date | None:
-        if not table_complete(self.spark, self.horizon_path):
-            return None
-        rows = self.spark.read.parquet(self.horizon_path).collect()
-        return rows[0][0] if rows else None
-
-    def _save_horizon(self, h: _dt.date) -> None:
-        self.spark.createDataFrame([(h,)], "horizon date").write.mode("overwrite").parquet(self.horizon_path)
-
-    def _status_of(self, state_rows: DataFrame, horizon: _dt.date) -> DataFrame:
-        snap = rate(state_rows).select(*SNAPSHOT_COLUMNS)
-        status = classify_lifecycle(snapshot_months(snap), self.direction, horizon=F.lit(horizon))
-        return status.withColumn(BUCKET, bucket_of(["record_id"], self.buckets))
-
-    def bootstrap(self) -> None:
-        """Initial state from the static API rows (empty without them). The
-        static action table is materialised once, so micro-batches join
-        against stored rows instead of re-parsing its sources."""
-        self.plans = materialize(self.plans.select("plan_id", "objective", "action", "owner", "status"))
-        if table_complete(self.spark, self.state_path):
-            return
-        if self.api is not None:
-            versions = dedup_versions(history_candidates(None, self.api))
-            seed = snapshot_candidates(attach_plans(versions, self.plans).select(*UNIFIED_COLUMNS))
-        else:
-            seed = self.spark.createDataFrame([], self.state_schema())
-        best = materialize(self._best(seed))
-        best.write.mode("overwrite").partitionBy(*PERIOD).parquet(self.state_path)
-        months = touched_values(best, PERIOD)
-        if months:
-            h = max(_dt.date(y, m, 1) for y, m in months)
-            status = self._status_of(self._read_state(), h)
-            status.write.mode("overwrite").partitionBy(BUCKET).parquet(self.status_path)
-            self._save_horizon(h)
+    """Maintains ``<warehouse>/snapshot``, ``<warehouse>/horizon`` and
+    ``<warehouse>/status``.
+
+    ``plans`` and ``api`` are the static action-plan and API tables; the
+    stream carries raw register rows."""
+
+    def __init__(self, spark: SparkSession, warehouse: str, plans: DataFrame, api: DataFrame,
+                 direction: str = SEVERITY):
+        self.plans, self.api, self.direction = plans, api, direction
+        self.months = BatchTable(spark, os.path.join(warehouse, "snapshot"))
+        self.horizons = BatchTable(spark, os.path.join(warehouse, "horizon"), "horizon date")
+        self.states = BatchTable(spark, os.path.join(warehouse, "status"))
+        self.actions = BatchTable(spark, os.path.join(warehouse, "plan_actions"))
+
+    def add_versions(self, versions: DataFrame, batch_id: int) -> None:
+        joined = attach_plans(versions, self.actions.rows().drop(BATCH))
+        self.months.add(best_rows(snapshot_candidates(joined)), batch_id)
+        rows = self.months.rows(batch_id + 1).withColumn("month", month_start("year_ref", "month_ref"))
+        new = rows.filter(F.col(BATCH) == batch_id)
+        before = self.horizons.rows(batch_id).agg(F.max("horizon")).first()[0]
+        latest = new.agg(F.max("month")).first()[0]
+        self.horizons.add(new.agg(F.max("month").alias("horizon")), batch_id)
+        horizon = max((month for month in (before, latest) if month), default=None)
+        changed = new.select("record_id")
+        if before and horizon > before:
+            changed = changed.union(rows.filter(F.col("month") == F.lit(before)).select("record_id"))
+        snapshot = rate(best_rows(rows.join(changed, "record_id", "left_semi")))
+        self.states.add(classify_lifecycle(snapshot_months(snapshot), self.direction, F.lit(horizon).cast("date")), batch_id)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        cand = materialize(self.candidates(batch))
-        months = touched_values(cand, PERIOD)
-        if not months:
-            return
-        old = read_partitions(self.spark, self.state_path, PERIOD, months, self.state_schema())
-        merged = cand if old is None else old.select(*UNIFIED_COLUMNS).unionByName(cand)
-        write_state(materialize(self._best(merged)), self.state_path, PERIOD)
-
-        old_h = self._horizon()
-        batch_h = max(_dt.date(y, m, 1) for y, m in months)
-        new_h = batch_h if old_h is None else max(old_h, batch_h)
-        affected = cand.select("record_id")
-        if old_h is not None and new_h > old_h:
-            at_old = read_partitions(self.spark, self.state_path, PERIOD, [(old_h.year, old_h.month)],
-                                     self.state_schema())
-            if at_old is not None:
-                affected = affected.unionByName(at_old.select("record_id"))
-        buckets = [b for (b,) in touched_values(affected.select(bucket_of(["record_id"], self.buckets).alias(BUCKET)),
-                                                [BUCKET])]
-        rows = self._read_state().filter(bucket_of(["record_id"], self.buckets).isin(buckets))
-        status = materialize(self._status_of(rows, new_h))
-        write_state(status, self.status_path, [BUCKET])
-        self._save_horizon(new_h)
+        self.add_versions(history_candidates(historical_register(batch), None), batch_id)
 
     def run(self, stream: DataFrame, checkpoint: str, available_now: bool = True):
-        """Consume ``stream`` (raw register rows) with exactly-once progress
-        tracking in ``checkpoint``; with ``available_now`` process what is
-        there and stop."""
-        self.bootstrap()
-        writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
-        writer = writer.trigger(availableNow=True) if available_now else writer
-        query = writer.start()
-        if available_now:
-            query.awaitTermination()
-        return query
+        """Consume ``stream`` (raw register rows). The static tables are stored
+        first, so that no micro-batch parses their sources again."""
+        if not self.states.has(STATIC):
+            self.actions.add(first_actions(self.plans), STATIC)
+            self.add_versions(dedup_versions(history_candidates(None, self.api)), STATIC)
+        return consume(stream, self.process, checkpoint, available_now)
 
     def snapshot(self) -> DataFrame:
-        return rate(self._read_state()).select(*SNAPSHOT_COLUMNS)
+        return rate(best_rows(self.months.rows())).select(*SNAPSHOT_COLUMNS)
 
     def status(self) -> DataFrame:
-        return self.spark.read.parquet(self.status_path).select(*STATUS_COLUMNS)
-
+        last = F.rank().over(Window.partitionBy("record_id").orderBy(F.col(BATCH).desc()))
+        return self.states.rows().withColumn("age", last).filter("age = 1").select(*STATUS_COLUMNS)

@@ -1,63 +1,53 @@
-"""Keyed state tables for the streaming jobs.
-
-State lives in Parquet tables partitioned by a hash bucket of the key (or by
-period). A micro-batch only reads and replaces the partitions its rows
-touch; the rows are merged with a commutative, idempotent rule (keep the
-best row per key, or the distinct rows of a version log), so replaying a
-micro-batch after a failure leaves the same state. Merged rows are
-checkpointed to the shared checkpoint folder before the partitions are
-replaced, so a write never reads the files it is replacing.
+"""Tables that a stream adds to.
+
+Every micro-batch writes its rows into a folder of its own and touches nothing
+that an earlier one wrote. A write that fails loses nothing, and a batch that
+is replayed after it replaces only its own rows. Readers merge the batches, so
+a table and the stream's checkpoint belong together.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskledger.session import checkpoint_root
-from riskledger.sinks.tables import path_exists, replace_partitions
-
-BUCKET = "bucket"
-
+from riskledger.session import ensure_utc
+from riskledger.sinks.tables import path_exists, table_complete
 
-def bucket_of(keys: Sequence[str | Column], buckets: int) -> Column:
-    cols = [F.col(k) if isinstance(k, str) else k for k in keys]
-    return F.pmod(F.xxhash64(*cols), F.lit(buckets)).cast("int")
+BATCH = "micro_batch"
 
 
-def touched_values(df: DataFrame, cols: Sequence[str]) -> list[tuple]:
-    """Distinct partition values of a batch. They are bounded by the
-    partitioning (bucket count or months), not by the data volume."""
-    return [tuple(r) for r in df.select(*cols).distinct().collect()]
+class BatchTable:
+    """The rows under ``path``, with the number of their micro-batch. A table
+    with a ``schema`` can be read before anything was added."""
 
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
+        self.spark, self.path, self.schema = spark, path, schema
 
-def read_partitions(spark: SparkSession, path: str, cols: Sequence[str], values: list[tuple],
-                    schema=None) -> DataFrame | None:
-    """Rows of the touched partitions only (partition pruning)."""
-    if not path_exists(spark, path) or not values:
-        return None
-    reader = spark.read.option("mergeSchema", "true")
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.parquet(path)
-    cond = None
-    for v in values:
-        c = None
-        for name, x in zip(cols, v):
-            t = F.col(name) == F.lit(x)
-            c = t if c is None else c & t
-        cond = c if cond is None else cond | c
-    return df.filter(cond)
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.path}/{BATCH}={batch_id}")
 
+    def has(self, batch_id: int) -> bool:
+        return table_complete(self.spark, f"{self.path}/{BATCH}={batch_id}")
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint in the shared checkpoint folder (cuts lineage to
-    the state files about to be replaced)."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    def rows(self, before: int | None = None) -> DataFrame:
+        """All rows, or those of the micro-batches before one."""
+        if self.schema and not path_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], f"{self.schema}, {BATCH} int")
+        rows = self.spark.read.parquet(self.path)
+        return rows if before is None else rows.filter(F.col(BATCH) < before)
 
 
-def write_state(df: DataFrame, path: str, by: Sequence[str]) -> None:
-    replace_partitions(df, path, by=by)
+def consume(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
+            available_now: bool = True):
+    """Hand the stream's micro-batches to ``process``, with the progress kept
+    in ``checkpoint``; with ``available_now`` take what is there and stop."""
+    ensure_utc(stream.sparkSession)
+    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    if not available_now:
+        return writer.start()
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    return query
