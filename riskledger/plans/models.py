@@ -8,7 +8,7 @@ aggregations, so no series is collected to the driver.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, FeatureHasher, HashingTF, RegexTokenizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskledger.functions import code_category, is_critical, month_start, risk_level
-from riskledger.session import checkpoint_root
+from riskledger.session import checkpoint_root, work_path
 
 # Placeholder category for missing values.
 _NONE = "(none)"
@@ -122,7 +122,12 @@ def train_delay_model(plans: DataFrame, holdout: float = 0.2):
     # part of the plan that parses the sources.
     checkpoint_root(plans.sparkSession)
     train, test = _holdout(done.checkpoint(), "_k", holdout)
-    model = delay_pipeline().fit(train)
+    # A stored model comes back without its training summary. That of a binary
+    # model holds the session, which cannot be sent to tasks once any job has
+    # observed metrics.
+    path = work_path(plans.sparkSession, "delay-model", fresh=True)
+    delay_pipeline().fit(train).write().save(path)
+    model = PipelineModel.load(path)
     acc = model.transform(test).agg(
         F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
         F.count(F.lit(1)).alias("held_out"))

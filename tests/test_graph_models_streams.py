@@ -7,6 +7,7 @@ import os
 import tempfile
 from collections import Counter, defaultdict
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from riskledger.operators.graph import record_plan_clusters
@@ -60,6 +61,18 @@ def test_level_model_beats_the_majority_class(spark, mid_dir):
     assert accuracy >= majority
 
 
+def test_delay_model_beats_the_majority_class_after_observed_metrics(spark, mid_dir):
+    spark.range(3).observe(Observation(), F.count(F.lit(1)).alias("rows")).collect()
+    plans = RegisterChain(spark, mid_dir).plans
+    model, accuracy = models.train_delay_model(plans)
+    done = plans.filter("due_date IS NOT NULL AND completion_date IS NOT NULL")
+    late = done.agg(F.avg((F.to_date("completion_date") > F.to_date("due_date")).cast("double"))).first()[0]
+    share, held_out = accuracy.first()
+    assert held_out > 50
+    # Within two standard errors of the class shares of the held-out rows.
+    assert share >= max(late, 1 - late) - 2 * (late * (1 - late) / held_out) ** 0.5
+
+
 def test_delay_model_and_forecast(spark, mid_dir):
     chain = RegisterChain(spark, mid_dir)
     out = models.predict_delays(chain.plans).collect()
