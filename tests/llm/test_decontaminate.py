@@ -19,6 +19,20 @@ def test_items_copied_and_asked_anew(spark):
     assert got[1, 1].at_word == len(FILLER.split()) and got[1, 1].n_words == len(ITEM.split()) and got[11, 1].at_word == 0
 
 
+def test_changed_passages(spark):
+    words = ITEM.split()
+    long = " ".join(f"{w} {v}" for w in ("green", "old", "wet", "tall", "thin") for v in "dogs cats birds fish bees ants owls".split())
+    texts = {1: " ".join([*words[:12], "often", *words[12:]]), 2: " ".join(words[:13] + words[14:]),
+             3: ITEM.replace("Anna", "Maria Lopez").replace("Tom", "Jean Luc Roy"), 4: " ".join(words[:12]) + " " + FILLER * 9 + " ".join(words[13:]),
+             5: FILLER + " ".join(long.split()[:26]), 6: FILLER + " ".join(words[:9])}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    items = spark.createDataFrame([(1, ITEM), (2, long)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r for r in find_items(docs, items, share=0.6).collect()}
+    assert sorted(got) == [(1, 1), (2, 1), (3, 1), (5, 2)]
+    assert got[1, 1].n_words == len(words) + 1 and got[5, 2].n_words == 26 and got[5, 2].share < 0.5
+    assert [got[k].exact for k in sorted(got)] == [False, False, False, True]
+
+
 def test_corpus_leaks(spark, mid_dir):
     docs, items = (spark.read.parquet(f"{mid_dir}/{t}.parquet") for t in ("documents", "benchmark"))
     texts = {r.doc_id: " ".join((r.text or "").split()) for r in docs.collect()}
