@@ -17,12 +17,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskledger.llm.bit_filter import bits_of, passing
-from riskledger.llm.texts import DIGIT, LETTER, LOWER, blocks, flat, running_hash, shingles, span_hash, words
+from riskledger.llm.texts import DIGIT, LETTER, blocks, flat, running_hash, shingles, span_hash, words
 from riskledger.llm.workers import ship_package
 
 #: Units of measure, currency and time that may follow a number.
@@ -32,17 +33,37 @@ month months year years euro euros eur dollar dollars usd cent cents percent deg
 NUMBER, NAME, UNIT = np.uint64(1), np.uint64(2), np.uint64(3)
 
 
-def templates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """``(template, value, spelled, first)`` by word: the placeholder or word
-    hash, the hash of the word in lower case and as it is spelled, and the
-    number of each text's first word."""
+def folded(column: pa.Array) -> pa.Array:
+    """Texts with equal letters in capitals and in lower case; each word stays
+    one word."""
+    try:
+        lower = pc.utf8_lower(column)
+    except pa.ArrowInvalid:  # bytes that are not UTF-8
+        texts = column.cast(pa.large_binary()).to_pylist()
+        lower = pa.array([t if t is None else t.decode("utf-8", "replace").lower() for t in texts], pa.large_string())
+    for letter, other in (("ß", "ss"), ("ς", "σ")):
+        lower = pc.replace_substring(lower, letter, other)
+    return lower
+
+
+def word_marks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The spans of all words, with numbers kept whole, as by :func:`words`."""
     digit = DIGIT[data]
     inner = LETTER[data] | digit
     if len(data) > 2:  # the point or comma within a number
         inner[1:-1] |= ((data[1:-1] == ord(".")) | (data[1:-1] == ord(","))) & digit[:-2] & digit[2:]
-    starts, ends, first = words(data, offsets, inner)
-    lower = LOWER[data]
-    value = span_hash(running_hash(lower), starts, ends)
+    return words(data, offsets, inner)
+
+
+def templates(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(template, value, first)`` by word: the placeholder or word hash, the
+    hash of the word itself in either letter case, and the number of each
+    text's first word."""
+    written, offsets = flat(column)
+    begins = word_marks(written, offsets)[0]
+    data, offsets = flat(folded(column))
+    starts, ends, first = word_marks(data, offsets)
+    value = span_hash(running_hash(data), starts, ends)
     letters = np.concatenate([[0], np.cumsum(LETTER[data])])
     number = letters[ends] == letters[starts]
     unit_data, unit_offsets = flat(pa.array(UNITS))
@@ -50,8 +71,10 @@ def templates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     unit = np.isin(value, units)
     unit[1:] &= number[:-1]
     unit[:1] = False
-    capital = data[starts] != lower[starts]
-    return np.select([number, unit, capital], [NUMBER, UNIT, NAME], value), value, span_hash(running_hash(data), starts, ends), first
+    capital = written[begins] != data[starts]
+    wide = np.flatnonzero(~capital & (data[starts] >= 0x80) & (ends - starts > 1))  # a letter of several bytes
+    capital[wide] = written[begins[wide] + 1] != data[starts[wide] + 1]
+    return np.select([number, unit, capital], [NUMBER, UNIT, NAME], value), value, first
 
 
 def joined(template: np.ndarray, value: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -70,17 +93,18 @@ def joined(template: np.ndarray, value: np.ndarray, first: np.ndarray) -> tuple[
     return template[start], whole & ~np.uint64(255) | length, bounds
 
 
-def windows(data: np.ndarray, offsets: np.ndarray, width: int, least: int) -> dict[str, np.ndarray]:
+def windows(column: pa.Array, width: int, least: int) -> dict[str, np.ndarray]:
     """All windows of ``width`` template words with at least ``least`` plain
     words: their ``text``, number ``pos`` among the template words, first word
     ``at`` and the word ``end`` after the last, ``hash``, and the values
     behind their placeholders in ``slots``, with 0 for plain words.
 
     There are two sets of them: one with names as placeholders, one with names
-    as plain words, which tells a copy from its surroundings to the word.
+    as plain words, which finds copies to the word and in any letter case.
     """
-    template, value, spelled, first = templates(data, offsets)
-    sets = [joined(template, value, first), (np.where(template == NAME, spelled, template), value & ~np.uint64(255) | np.uint64(1), np.arange(len(value) + 1))]
+    template, value, first = templates(column)
+    plain_names = np.where(template == NAME, value, template), value & ~np.uint64(255) | np.uint64(1), np.arange(len(value) + 1)
+    sets = [joined(template, value, first), plain_names]
     found = []
     for k, (template, value, start) in enumerate(sets):
         hashes = shingles(template, width) + np.uint64(k)
@@ -201,7 +225,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, width: int = 8, least: int
     ``run`` of them without a break, in windows of ``width`` words with fitting
     values. Up to ``gap`` other words may stand between two parts of a passage,
     and any part of the item may be missing. ``exact`` tells that all words are
-    the item's own. An item found several times in a document is given once,
+    the item's own, in any letter case. An item found several times in a document is given once,
     where it is most complete, then first. Windows need ``least`` words that
     are not placeholders, and shorter items, null and empty texts are never
     found. Repeated rows of a document or an item count as one. Other columns
@@ -215,7 +239,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, width: int = 8, least: int
         def run_cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for block in blocks(batch, "text", 1_000_000):
-                    found = windows(*flat(block.column("text")), width, least)
+                    found = windows(block.column("text"), width, least)
                     found["total"] = words_covered(found, block.num_rows)[found["text"]]
                     if known is not None:
                         good = np.flatnonzero(passing(known.value, found["hash"]))

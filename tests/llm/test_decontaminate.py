@@ -14,8 +14,8 @@ def test_items_copied_and_asked_anew(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, hash string, item_id int")
     items = [(1, ITEM), (1, ITEM), (2, None), (3, ""), (4, "too short"), (5, "1 2 3 4 5 6 7 8 9 10 11 12")]
     got = {(r.doc_id, r.item_id): r for r in find_items(docs, spark.createDataFrame(items, "item_id long, text string")).collect()}
-    assert sorted(got) == [(i, 1) for i in (1, 3, 9, 11)]
-    assert [got[i, 1].exact for i in (1, 3, 9, 11)] == [True, False, True, True]
+    assert sorted(got) == [(i, 1) for i in (1, 2, 3, 9, 11)]
+    assert [got[i, 1].exact for i in (1, 2, 3, 9, 11)] == [True, True, False, True, True]
     assert got[1, 1].at_word == len(FILLER.split()) and got[1, 1].n_words == len(ITEM.split()) and got[11, 1].at_word == 0
 
 
@@ -33,6 +33,17 @@ def test_changed_passages(spark):
     assert [got[k].exact for k in sorted(got)] == [False, False, False, True]
 
 
+def test_letter_case(spark):
+    item = "Élise Weiß fährt über die Straße nach Köln und zählt dort 12 große Äpfel, dann isst Émile zwei davon"
+    rows = [(1, item.upper()), (2, item.lower()), (3, item.title()), (4, item.upper().replace("12", "15"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    # Made up for the test: a text with a byte that is not UTF-8.
+    broken = spark.createDataFrame([(5, b"\xff " + item.upper().encode())], "doc_id long, text binary")
+    docs = docs.union(broken.select("doc_id", broken["text"].cast("string")))
+    found = find_items(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.exact) for r in found) == [(1, True), (2, True), (3, True), (4, False), (5, True)]
+
+
 def test_corpus_leaks(spark, mid_dir):
     docs, items = (spark.read.parquet(f"{mid_dir}/{t}.parquet") for t in ("documents", "benchmark"))
     texts = {r.doc_id: " ".join((r.text or "").split()) for r in docs.collect()}
