@@ -5,7 +5,8 @@ which share what compounds of one stem have in common. Filters over one, two
 and three words are pooled by their maximum over the whole text, so a few
 toxic words tell in a long text too. The model is trained with numpy on a
 bounded sample; scoring is a step without shuffle. The language of a text
-never enters its score, only the threshold from which it is flagged.
+never enters its score, only the threshold from which it is flagged, which is
+set by all labelled documents that the model was not trained on.
 """
 
 from __future__ import annotations
@@ -19,10 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
 
+from riskledger.llm.bit_filter import sift
 from riskledger.llm.texts import DIGIT, LETTER, LOWER, blocks, flat, running_hash, span_hash, words
 from riskledger.llm.workers import ship_package
 
 BUCKETS = 1 << 16
+#: Steps of the log odds in which scores are counted for the thresholds.
+STEP = 1 / 64
 #: Bytes from the start of a word that have an embedding of their own.
 PREFIXES = (4, 5)
 
@@ -48,6 +52,7 @@ class ToxicityModel:
     weights: np.ndarray
     intercept: float
     thresholds: dict[str, float] = field(default_factory=dict)
+    other_threshold: float = 0.5  # of languages without one
 
     def tables(self) -> np.ndarray:
         """What each bucket adds to each filter, for every word of the filter."""
@@ -141,13 +146,45 @@ def score_texts(tables: np.ndarray, model: ToxicityModel, ids: np.ndarray, first
     return sigmoid(hidden @ model.weights + model.intercept)
 
 
-def best_threshold(scores: np.ndarray, labels: np.ndarray) -> float:
-    """The cut between two scores with the highest F1."""
-    order = np.argsort(-scores)
-    hits = np.cumsum(labels[order])
-    f1 = 2 * hits / (np.arange(1, len(order) + 1) + labels.sum())
+def best_threshold(steps: np.ndarray, documents: np.ndarray, toxic: np.ndarray) -> float:
+    """The cut with the highest F1 between two of the given steps of log odds,
+    which have so many documents and toxic ones."""
+    order = np.argsort(-steps)
+    hits = np.cumsum(toxic[order])
+    f1 = 2 * hits / (np.cumsum(documents[order]) + toxic.sum())
     k = int(np.argmax(f1))
-    return float((scores[order[k]] + scores[order[min(k + 1, len(order) - 1)]]) / 2)
+    below = steps[order[k + 1]] + 1 if k + 1 < len(order) else steps[order[k]]
+    return float(sigmoid((steps[order[k]] + below) / 2 * STEP))
+
+
+def set_thresholds(model: ToxicityModel, docs: DataFrame, truth: DataFrame, least: int) -> None:
+    """Score all documents (id, text, lang) that have a label in ``truth`` (id,
+    label) and set the threshold of each language with ``least`` toxic ones,
+    and of the others by all languages together."""
+    shared = docs.sparkSession.sparkContext.broadcast((model.tables(), model))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables, model = shared.value
+        for batch in batches:
+            for block in blocks(batch, "text", 1_000_000):
+                found = score_texts(tables, model, *word_ids(*flat(block.column("text"))))
+                steps = np.floor(np.log(found / (1 - found)) / STEP).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([block.column("id"), block.column("lang"), pa.array(steps)], ["id", "lang", "step"])
+
+    # Texts stay where they are: only their scores are joined to the labels.
+    scored = sift(docs, "id", truth.select("id"))[0].mapInArrow(
+        run, f"id {docs.schema['id'].dataType.simpleString()}, lang string, step long")
+    counts = scored.join(truth, "id").groupBy(F.coalesce("lang", F.lit("")).alias("lang"), "step").agg(
+        F.count("*").alias("documents"), F.sum("label").alias("toxic")).toArrow()
+    langs = np.array(counts["lang"].to_pylist(), object)
+    steps, documents, toxic = (counts[c].to_numpy() for c in ("step", "documents", "toxic"))
+    if toxic.sum() >= least:
+        each, place = np.unique(steps, return_inverse=True)
+        model.other_threshold = best_threshold(each, np.bincount(place, documents), np.bincount(place, toxic))
+    for lang in set(langs.tolist()):
+        own = langs == lang
+        if toxic[own].sum() >= least:
+            model.thresholds[lang] = best_threshold(steps[own], documents[own], toxic[own])
 
 
 def train(docs: DataFrame, labels: DataFrame, sample: int = 8_000, calibration: float = 0.2, least: int = 20,
@@ -156,19 +193,23 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 8_000, calibration:
     """Fit a model on the whole texts of at most ``sample`` labelled documents,
     chosen by a hash of their ids.
 
-    The share ``calibration`` of them is kept out of the training and sets the
-    threshold of each language that has ``least`` toxic ones there; other
-    languages have 0.5. Labels that are null, or that name no document, are
+    The share ``calibration`` of all labelled documents, or more where the
+    sample is full, is kept out of the training. All of these are scored and
+    set the threshold of each language that has ``least`` toxic ones there.
+    Other languages have that of all languages together, or 0.5 if these have
+    fewer, too. Labels that are null, or that name no document, are
     left out; of contradicting labels for a document, toxic counts. With no
     labels at all, every text scores the same.
     """
     ship_package(docs.sparkSession)
-    chosen = (labels.filter(F.col(label_column).isNotNull()).groupBy(F.col(id_column).alias("id"))
-              .agg(F.max(F.col(label_column).cast("int")).alias("label")).orderBy(F.xxhash64("id"), "id").limit(sample))
-    texts = docs.select(docs[id_column].alias("id"), docs[text_column].cast("string").alias("text"),
+    # Ids of one type have one hash.
+    truth = (labels.filter(F.col(label_column).isNotNull()).groupBy(F.col(id_column).cast(docs.schema[id_column].dataType).alias("id"))
+             .agg(F.max(F.col(label_column).cast("int")).alias("label")))
+    chosen = truth.orderBy(F.xxhash64("id"), "id").limit(sample)
+    documents = docs.select(docs[id_column].alias("id"), docs[text_column].cast("string").alias("text"),
                         (docs[lang_column] if lang_column in docs.columns else F.lit(None)).cast("string").alias("lang"))
     # The sample has a fixed size, so it can go to every executor.
-    texts = texts.join(F.broadcast(chosen), "id").select("text", "lang", "label", F.xxhash64("id").alias("order"))
+    texts = documents.join(F.broadcast(chosen), "id").select("text", "lang", "label", F.xxhash64("id").alias("order"))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -181,17 +222,12 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 8_000, calibration:
 
     rows = texts.mapInArrow(features, "ids binary, lang string, label int, order long").toArrow().sort_by("order")
     ids = [np.frombuffer(x.as_buffer(), np.uint16).reshape(-1, 1 + len(PREFIXES)) for x in rows["ids"]]
-    truth = rows["label"].to_numpy().astype(float)
+    toxic = rows["label"].to_numpy().astype(float)
     kept_out = int(len(ids) * calibration)
-    model = fit(ids[kept_out:], truth[kept_out:]) if len(ids) else fit([], np.zeros(1))
-    if kept_out:
-        tables = model.tables()
-        scores = np.concatenate([score_texts(tables, model, x, np.array([0, len(x)])) for x in ids[:kept_out]])
-        langs = np.array([x or "" for x in rows["lang"].to_pylist()[:kept_out]])
-        for lang in set(langs.tolist()):
-            own = langs == lang
-            if truth[:kept_out][own].sum() >= least:
-                model.thresholds[lang] = best_threshold(scores[own], truth[:kept_out][own])
+    model = fit(ids[kept_out:], toxic[kept_out:]) if len(ids) else fit([], np.zeros(1))
+    if len(ids):
+        first, last = (rows["order"][i].as_py() for i in (kept_out, len(ids) - 1))
+        set_thresholds(model, documents, truth.filter(~F.xxhash64("id").between(first, last)), least)
     return model
 
 
@@ -212,7 +248,7 @@ def score(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_id", text
             for block in blocks(batch, text_column, 1_000_000):
                 found = score_texts(tables, model, *word_ids(*flat(block.column(text_column))))
                 langs = block.column(lang_column).to_pylist() if lang_column in names else [None] * len(found)
-                cut = np.array([model.thresholds.get(x or "", 0.5) for x in langs])
+                cut = np.array([model.thresholds.get(x or "", model.other_threshold) for x in langs])
                 yield pa.RecordBatch.from_arrays([*block.columns, pa.array(found), pa.array(found >= cut)],
                                                  [*names, "toxic_score", "flagged"])
 

@@ -33,6 +33,18 @@ def test_held_out_documents(spark, tmp_path):
     assert got[5003].predicted == 1 and got[5000].predicted == got[5001].predicted == got[5002].predicted == 0
 
 
+def test_thresholds_use_all_labels(spark):
+    """Few of the toxic documents are in the sample, all others set the cut."""
+    rows = [(i, text, "de" if i % 20 == 0 else lang, toxic) for i, text, lang, toxic in corpus(1500)]
+    docs = spark.createDataFrame([r[:3] for r in rows], "doc_id long, text string, lang string")
+    model = train(docs, spark.createDataFrame([(i, y) for i, _, _, y in rows], "doc_id int, toxic int"), sample=400)
+    assert set(model.thresholds) == {"de", "en", "fr"}
+    found = {r.doc_id: r for r in score(docs, model).collect()}
+    for lang in model.thresholds:
+        own = [(found[i].flagged, found[i].toxic_score >= 0.5, y) for i, _, x, y in rows if x == lang]
+        assert sum(flagged == y for flagged, _, y in own) >= sum(half == y for _, half, y in own) > 0.8 * len(own)
+
+
 def test_without_labels(spark):
     docs = spark.createDataFrame([(1, "a b", 7.0), (1, None, 8.0)], "doc_id long, text string, toxic_score double")
     model = train(docs, spark.createDataFrame([], "doc_id long, toxic int"))
