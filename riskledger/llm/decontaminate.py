@@ -23,13 +23,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskledger.llm.bit_filter import bits_of, passing
-from riskledger.llm.texts import DIGIT, LETTER, blocks, flat, running_hash, shingles, span_hash, words
+from riskledger.llm.texts import DIGIT, LETTER, blocks, flat, running_hash, running_sum, shingles, span_hash, words
 from riskledger.llm.workers import ship_package
 
 #: Units of measure, currency and time that may follow a number.
 UNITS = """mm cm m km inch inches ft feet yard yards mile miles mg g kg t ton tons lb lbs pound pounds ounce ounces
 ml l litre litres liter liters gallon gallons s sec second seconds min minute minutes h hour hours day days week weeks
 month months year years euro euros eur dollar dollars usd cent cents percent degrees watts volts""".split()
+#: Numbers of windows start here if names are plain words in them, and if they
+#: are whole texts.
+PLAIN_NAMES, WHOLE = 1 << 40, 2 << 40
 NUMBER, NAME, UNIT = np.uint64(1), np.uint64(2), np.uint64(3)
 
 
@@ -93,7 +96,8 @@ def joined(template: np.ndarray, value: np.ndarray, first: np.ndarray) -> tuple[
     return template[start], whole & ~np.uint64(255) | length, bounds
 
 
-def windows(column: pa.Array, width: int, least: int) -> dict[str, np.ndarray]:
+def windows(column: pa.Array, width: int, least: int, known: np.ndarray | None = None,
+            lengths: tuple[int, ...] = ()) -> dict[str, np.ndarray]:
     """All windows of ``width`` template words with at least ``least`` plain
     words: their ``text``, number ``pos`` among the template words, first word
     ``at`` and the word ``end`` after the last, ``hash``, and the values
@@ -101,10 +105,15 @@ def windows(column: pa.Array, width: int, least: int) -> dict[str, np.ndarray]:
 
     There are two sets of them: one with names as placeholders, one with names
     as plain words, which finds copies to the word and in any letter case.
+
+    A text with words but no window is one window as a whole. With the bit map
+    ``known``, only windows that pass it are given, and the first place of each
+    stretch of as many words as ``lengths`` has, in place of whole texts.
     """
     template, value, first = templates(column)
     plain_names = np.where(template == NAME, value, template), value & ~np.uint64(255) | np.uint64(1), np.arange(len(value) + 1)
     sets = [joined(template, value, first), plain_names]
+    sums, size = running_sum(value), np.diff(first)
     found = []
     for k, (template, value, start) in enumerate(sets):
         hashes = shingles(template, width) + np.uint64(k)
@@ -113,13 +122,32 @@ def windows(column: pa.Array, width: int, least: int) -> dict[str, np.ndarray]:
         text = np.searchsorted(first, start[:-1], "right") - 1
         good = np.flatnonzero((text[:n] == text[width - 1:]) & (plain[width:][:n] - plain[:n] >= least)) if n else np.zeros(0, int)
         text = text[good]
-        own = first[text]
         slots = np.where(template > UNIT, np.uint64(0), value)
         # Numbered from the first window of the text, so that repeated rows are
         # equal, and far from the other set.
-        pos = good - good[np.searchsorted(text, text)] + (k << 40)
+        pos = good - good[np.searchsorted(text, text)] + k * PLAIN_NAMES
+        if known is not None:
+            some = np.flatnonzero(passing(known, hashes[good]))
+            text, good, pos = text[some], good[some], pos[some]
+        own = first[text]
         found.append({"text": text, "pos": pos, "at": start[good] - own, "end": start[good + width] - own, "hash": hashes[good],
                       "slots": slots[good[:, None] + np.arange(width)]})
+
+    def add_whole(text: np.ndarray, start: np.ndarray, end: np.ndarray, hashes: np.ndarray) -> None:
+        found.append({"text": text, "pos": np.full(len(text), WHOLE), "at": start - first[text], "end": end - first[text], "hash": hashes,
+                      "slots": np.zeros((len(text), width), np.uint64)})
+
+    if known is None:
+        bare = np.setdiff1d(np.flatnonzero(size), np.concatenate([f["text"] for f in found]))
+        add_whole(bare, first[bare], first[bare + 1], span_hash(sums, first[bare], first[bare + 1]))
+    for length in lengths:
+        start = np.arange(max(len(value) - length + 1, 0))
+        start = start[start + length <= np.repeat(first[1:], size)[:len(start)]]
+        hashes = span_hash(sums, start, start + length)
+        some = np.flatnonzero(passing(known, hashes))
+        text = np.searchsorted(first, start[some], "right") - 1
+        some = some[np.unique(np.stack([text.astype(np.uint64), hashes[some]]), axis=1, return_index=True)[1]]
+        add_whole(np.searchsorted(first, start[some], "right") - 1, start[some], start[some] + length, hashes[some])
     return {c: np.concatenate([f[c] for f in found]) for c in found[0]}
 
 
@@ -227,23 +255,21 @@ def find_items(docs: DataFrame, benchmark: DataFrame, width: int = 8, least: int
     and any part of the item may be missing. ``exact`` tells that all words are
     the item's own, in any letter case. An item found several times in a document is given once,
     where it is most complete, then first. Windows need ``least`` words that
-    are not placeholders, and shorter items, null and empty texts are never
-    found. Repeated rows of a document or an item count as one. Other columns
+    are not placeholders. Items without a window, being short or mostly
+    numbers, are found where a document has all their words in a row, be it a
+    single word. Null and empty texts are never found. Repeated rows of a document or an item count as one. Other columns
     are ignored.
     """
     spark = docs.sparkSession
     ship_package(spark)
     places = ["pos", "at", "end", "total", "hash"]
 
-    def cut(rows: DataFrame, key: str, known: Broadcast | None = None) -> DataFrame:
+    def cut(rows: DataFrame, key: str, known: Broadcast | None = None, lengths: tuple[int, ...] = ()) -> DataFrame:
         def run_cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for block in blocks(batch, "text", 1_000_000):
-                    found = windows(block.column("text"), width, least)
+                    found = windows(block.column("text"), width, least, known and known.value, lengths)
                     found["total"] = words_covered(found, block.num_rows)[found["text"]]
-                    if known is not None:
-                        good = np.flatnonzero(passing(known.value, found["hash"]))
-                        found = {c: x[good] for c, x in found.items()}
                     n = len(found["text"])
                     slots = pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * width),
                                                      pa.array(found["slots"].ravel().view(np.int64)))
@@ -256,7 +282,8 @@ def find_items(docs: DataFrame, benchmark: DataFrame, width: int = 8, least: int
 
     items = cut(benchmark, item_column).distinct().toDF("item", "item_pos", "item_at", "item_end", "total", "hash", "item_slots")
     known = spark.sparkContext.broadcast(bits_of(items, F.col("hash")))
-    met = cut(docs, id_column, known).drop("total").join(items, "hash")
+    lengths = tuple(r["item_end"] for r in items.filter(F.col("item_pos") == WHOLE).select("item_end").distinct().collect())
+    met = cut(docs, id_column, known, lengths).drop("total").join(items, "hash")
     # Bounded by the lengths of one document and one item.
     columns = ["pos", "at", "end", "item_pos", "item_at", "item_end", "slots", "item_slots"]
     groups = met.groupBy("id", "item").agg(F.max("total").alias("total"), F.collect_set(F.struct(*columns)).alias("met"))

@@ -89,9 +89,14 @@ def words(data: np.ndarray, offsets: np.ndarray, inner: np.ndarray | None = None
 
 def running_hash(data: np.ndarray) -> np.ndarray:
     """Prefix sums from which :func:`span_hash` hashes any span in one step."""
-    sums = np.empty(len(data) + 1, np.uint64)
+    return running_sum(_VALUE[data])
+
+
+def running_sum(values: np.ndarray) -> np.ndarray:
+    """The same over 64-bit values, such as word hashes, in place of bytes."""
+    sums = np.empty(len(values) + 1, np.uint64)
     sums[0] = 0
-    np.cumsum(_VALUE[data] * _powers(len(data) + 1)[0][:len(data)], out=sums[1:])
+    np.cumsum(values * _powers(len(values) + 1)[0][:len(values)], out=sums[1:])
     return sums
 
 

@@ -14,7 +14,7 @@ def test_items_copied_and_asked_anew(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, hash string, item_id int")
     items = [(1, ITEM), (1, ITEM), (2, None), (3, ""), (4, "too short"), (5, "1 2 3 4 5 6 7 8 9 10 11 12")]
     got = {(r.doc_id, r.item_id): r for r in find_items(docs, spark.createDataFrame(items, "item_id long, text string")).collect()}
-    assert sorted(got) == [(i, 1) for i in (1, 2, 3, 9, 11)]
+    assert sorted(got) == [(1, 1), (2, 1), (3, 1), (9, 1), (10, 5), (11, 1)]
     assert [got[i, 1].exact for i in (1, 2, 3, 9, 11)] == [True, True, False, True, True]
     assert got[1, 1].at_word == len(FILLER.split()) and got[1, 1].n_words == len(ITEM.split()) and got[11, 1].at_word == 0
 
@@ -33,6 +33,16 @@ def test_changed_passages(spark):
     assert [got[k].exact for k in sorted(got)] == [False, False, False, True]
 
 
+def test_items_without_windows(spark):
+    texts = {1: "they ask: What is 7 times 8? and again what is 7 times 8", 2: "what is 7 times 9", 3: "what is 7", 4: "times 8",
+             5: FILLER + "3 5 7 11 13 17 19 23 29 next", 6: "3 5 7 11 13 17 19 23 31 next", 7: "Why?"}
+    items = [(1, "What is 7 times 8?"), (2, "3 5 7 11 13 17 19 23 29 next"), (3, "why"), (4, "?!")]
+    found = find_items(spark.createDataFrame(list(texts.items()), "doc_id long, text string"),
+                       spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.at_word, r.n_words, r.share, r.exact) for r in found) == [
+        (1, 1, 2, 5, 1.0, True), (5, 2, len(FILLER.split()), 10, 1.0, True), (7, 3, 0, 1, 1.0, True)]
+
+
 def test_letter_case(spark):
     item = "Élise Weiß fährt über die Straße nach Köln und zählt dort 12 große Äpfel, dann isst Émile zwei davon"
     rows = [(1, item.upper()), (2, item.lower()), (3, item.title()), (4, item.upper().replace("12", "15"))]
