@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
 
-from riskledger.llm.bit_filter import sift
+from riskledger.llm.bit_filter import bits_of, passing
 from riskledger.llm.texts import DIGIT, LETTER, LOWER, blocks, flat, running_hash, span_hash, words
 from riskledger.llm.workers import ship_package
 
@@ -161,18 +161,19 @@ def set_thresholds(model: ToxicityModel, docs: DataFrame, truth: DataFrame, leas
     """Score all documents (id, text, lang) that have a label in ``truth`` (id,
     label) and set the threshold of each language with ``least`` toxic ones,
     and of the others by all languages together."""
-    shared = docs.sparkSession.sparkContext.broadcast((model.tables(), model))
+    labelled = bits_of(truth, F.xxhash64("id"))
+    shared = docs.sparkSession.sparkContext.broadcast((model.tables(), model, labelled))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables, model = shared.value
+        tables, model, labelled = shared.value
         for batch in batches:
-            for block in blocks(batch, "text", 1_000_000):
+            for block in blocks(batch.filter(pa.array(passing(labelled, batch.column("order").to_numpy()))), "text", 1_000_000):
                 found = score_texts(tables, model, *word_ids(*flat(block.column("text"))))
                 steps = np.floor(np.log(found / (1 - found)) / STEP).astype(np.int64)
                 yield pa.RecordBatch.from_arrays([block.column("id"), block.column("lang"), pa.array(steps)], ["id", "lang", "step"])
 
     # Texts stay where they are: only their scores are joined to the labels.
-    scored = sift(docs, "id", truth.select("id"))[0].mapInArrow(
+    scored = docs.withColumn("order", F.xxhash64("id")).mapInArrow(
         run, f"id {docs.schema['id'].dataType.simpleString()}, lang string, step long")
     counts = scored.join(truth, "id").groupBy(F.coalesce("lang", F.lit("")).alias("lang"), "step").agg(
         F.count("*").alias("documents"), F.sum("label").alias("toxic")).toArrow()
