@@ -46,7 +46,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that hold a benchmark item go, also one asked anew."""
     leaks = find_items(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
-    return without(docs, "doc_id", leaks.select("doc_id").distinct())
+    return without(docs, "doc_id", leaks.select("doc_id").distinct().checkpoint())  # read twice
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
