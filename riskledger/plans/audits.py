@@ -75,15 +75,16 @@ def record_id_collisions(candidates: DataFrame) -> DataFrame:
 DEFAULT_AS_OF_INSTANT = _dt.datetime(2025, 1, 1)
 
 
-def register_as_of(unified: DataFrame, at=DEFAULT_AS_OF_INSTANT) -> DataFrame:
-    """Each record's latest CSV version known at instant ``at``: updated and
-    loaded by then; with the number of distinct versions known. The pick is
+def register_as_of(versions: DataFrame, at=DEFAULT_AS_OF_INSTANT) -> DataFrame:
+    """Each record's latest version known at instant ``at``, updated and
+    loaded by then, with the number of distinct versions known. ``versions``
+    has every delivered copy: a copy delivered again after the instant must
+    not hide the one known before. The pick is
     a top-1 per record (map-side reduced) and the version count a separate
     distinct count, so a record with a huge history is never gathered into
     one window."""
     t = F.lit(at).cast("timestamp")
-    rows = unified.filter((F.col("data_source") == "CSV") & (F.col("update_date") <= t)
-                          & (F.col("loaded_at") <= t) & F.col("record_id").isNotNull())
+    rows = versions.filter((F.col("update_date") <= t) & (F.col("loaded_at") <= t) & F.col("record_id").isNotNull())
     cols = ["record_id", "update_date", "loaded_at", "line_id", "risk", "plan_id", "area"]
     best = first_per_group(rows.select(*cols), ["record_id"], [
         F.col("update_date").desc(), F.col("loaded_at").desc(), F.col("line_id").desc()])

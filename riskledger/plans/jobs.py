@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskledger.operators.timeline import ORDINAL, SEVERITY
 from riskledger.plans import actions, audits, refresh, reports
+from riskledger.plans.history import history_candidates
 from riskledger.plans.register import RegisterChain
 from riskledger.sources import plans as plans_source
 from riskledger.sources.cells import API_COLUMNS
@@ -260,7 +261,7 @@ def record_id_collisions(spark: SparkSession, root: str) -> DataFrame:
 
 def register_as_of(spark: SparkSession, root: str, at=audits.DEFAULT_AS_OF_INSTANT) -> DataFrame:
     """The register as known at instant ``at`` (default 2025-01-01 00:00)."""
-    return audits.register_as_of(RegisterChain(spark, root).unified, at)
+    return audits.register_as_of(history_candidates(RegisterChain(spark, root).historical, None), at)
 
 
 def register_quarantine(spark: SparkSession, root: str) -> DataFrame:

@@ -132,14 +132,9 @@ HAVING count(DISTINCT (risk_before, risk_after, plan_id)) > 1
 
 REGISTER_AS_OF_SQL = f"""
 WITH c AS ({_CSV_CANDIDATES}),
-kept AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY record_id, update_date
-                                 ORDER BY loaded_at DESC, line_id DESC) AS rn
-    FROM c WHERE record_id IS NOT NULL) WHERE rn = 1),
 known AS (
-  SELECT * FROM kept
-  WHERE update_date <= TIMESTAMP '2025-01-01 00:00:00' AND loaded_at <= TIMESTAMPTZ '2025-01-01 00:00:00+00'),
+  SELECT * FROM c
+  WHERE record_id IS NOT NULL AND update_date <= TIMESTAMP '2025-01-01 00:00:00' AND loaded_at <= TIMESTAMPTZ '2025-01-01 00:00:00+00'),
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY update_date DESC, loaded_at DESC, line_id DESC) AS r2,
          count(DISTINCT update_date) OVER (PARTITION BY record_id) AS versions_known
@@ -253,7 +248,7 @@ overdue AS (
   SELECT plant, plan_id, action, owner, status, due_date, completion_date, data_source,
          CAST(DATE '2025-01-01' - CAST(due_date AS DATE) AS INTEGER) AS days_overdue
   FROM plans
-  WHERE status <> 'Cancelled' AND due_date IS NOT NULL AND CAST(due_date AS DATE) < DATE '2025-01-01'
+  WHERE status IS DISTINCT FROM 'Cancelled' AND due_date IS NOT NULL AND CAST(due_date AS DATE) < DATE '2025-01-01'
     AND (completion_date IS NULL OR CAST(completion_date AS DATE) >= DATE '2025-01-01'))"""
 
 OVERDUE_ACTIONS_SQL = f"WITH {PLANS_CTE}, {_OVERDUE} SELECT * FROM overdue"
@@ -375,7 +370,7 @@ SELECT owner, count(*) AS open_actions,
        count(*) FILTER (WHERE CAST(due_date AS DATE) < DATE '2025-01-01') AS overdue_actions,
        min(due_date) AS oldest_due, count(DISTINCT plant) AS plants
 FROM current
-WHERE NOT starts_with(status, 'Completed') AND status <> 'Cancelled'
+WHERE NOT starts_with(coalesce(status, ''), 'Completed') AND status IS DISTINCT FROM 'Cancelled'
 GROUP BY owner
 """
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskledger.functions import is_critical, month_start
-
+from riskledger.plans.actions import is_open
 
 
 def _month() -> Column:
@@ -347,8 +347,7 @@ def plant_monthly_scorecard(snapshot: DataFrame, status: DataFrame, plans: DataF
         _count_if(F.col("status") == "NEW").alias("new_count"),
         _count_if(F.col("status") == "MITIGATED").alias("mitigated_count"),
         _count_if(F.col("status") == "DELETED").alias("deleted_count"))
-    open_ = plans.filter(F.col("updated_at").isNotNull() & ~F.col("status").startswith("Completed")
-                         & (F.col("status") != "Cancelled"))
+    open_ = plans.filter(F.col("updated_at").isNotNull() & is_open(F.col("status")))
     open_ = open_.select(code_of("plant").alias("plant_code"), F.trunc("updated_at", "month").alias("u"),
                          F.add_months(F.trunc("due_date", "month"), 1).alias("d"))
     inc_open = open_.groupBy("plant_code", F.col("u").alias("month_ref")).agg(F.count(F.lit(1)).alias("d_open"))

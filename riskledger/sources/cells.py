@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskledger.functions import parse_decimal_comma, parse_register_timestamp, slugify
@@ -26,6 +26,8 @@ CELL_SCHEMA = ("batch_id long, source_unit string, page int, row_pos int, cell_p
 
 # Slugs that become the columns of the wide API table, in output order.
 API_TEXT_COLUMNS = ("activity", "location", "item", "risk_before", "risk_after", "plan_id", "area")
+# Headers that fill another header's column ('Item Nº' is the item).
+SLUG_SYNONYMS = {"item_n": "item"}
 API_COLUMNS = ("source_unit", "row_id", "activity", "created_at", "risk_score", "location", "item",
                "risk_before", "risk_after", "plan_id", "area", "processing_timestamp")
 
@@ -127,11 +129,16 @@ def extract_cells(pages: DataFrame) -> DataFrame:
                         slugify("header").alias("header_slug"), "value")
 
 
+def column_slug(slug: str = "header_slug") -> Column:
+    """The wide table's column that a header slug fills."""
+    return F.coalesce(F.create_map(*[F.lit(x) for pair in SLUG_SYNONYMS.items() for x in pair])[F.col(slug)], F.col(slug))
+
+
 def merge_cell_rows(cells: DataFrame, slugs=("creation_date", "risk_score") + API_TEXT_COLUMNS) -> DataFrame:
     """Long cells to one wide row per source row.
 
     Rows with the same (source_unit, row_id) merge across pages and crawls;
-    rows without an id stay on their own. Per merged row and slug the value
+    rows without an id stay on their own. Per merged row and column the value
     is the first non-NULL one in (batch_id, page, row_pos, cell_pos) order.
     A top-1 window per (row, slug) picks it (reduced map-side), and the
     pivot gathers the few slugs of a row into a map with a hash-based
@@ -141,7 +148,7 @@ def merge_cell_rows(cells: DataFrame, slugs=("creation_date", "risk_score") + AP
     key = (F.when(F.col("row_id").isNotNull(), F.concat(F.lit("id:"), F.col("row_id")))
            .otherwise(F.concat_ws(":", F.lit("pos"), F.col("batch_id").cast("string"), F.col("page").cast("string"),
                                   F.col("row_pos").cast("string"))))
-    keyed = cells.select("source_unit", key.alias("merge_key"), "row_id", "header_slug", "value",
+    keyed = cells.select("source_unit", key.alias("merge_key"), "row_id", column_slug().alias("header_slug"), "value",
                          "batch_id", "page", "row_pos", "cell_pos")
     w = Window.partitionBy("source_unit", "merge_key", "header_slug").orderBy(
         F.col("value").isNull().asc(), "batch_id", "page", "row_pos", "cell_pos")

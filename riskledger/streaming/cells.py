@@ -15,7 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskledger.operators.pick import first_per_group
-from riskledger.sources.cells import API_COLUMNS, API_TEXT_COLUMNS, api_table, cell_page_errors, extract_cells
+from riskledger.sources.cells import (
+    API_COLUMNS,
+    API_TEXT_COLUMNS,
+    api_table,
+    cell_page_errors,
+    column_slug,
+    extract_cells,
+)
 from riskledger.streaming.state import BATCH, BatchTable, consume
 
 SLUGS = ("creation_date", "risk_score") + API_TEXT_COLUMNS
@@ -23,12 +30,12 @@ ROW_KEY = ("source_unit", "merge_key")
 
 
 def keyed_cells(cells: DataFrame) -> DataFrame:
-    """Cells with the merge key of their source row: the tenant's row id, or
-    the row's own position when it has none."""
+    """Cells with the merge key of their source row (the tenant's row id, or
+    the row's own position when it has none) and the slug of their column."""
     key = (F.when(F.col("row_id").isNotNull(), F.concat(F.lit("id:"), F.col("row_id")))
            .otherwise(F.concat_ws(":", F.lit("pos"), F.col("batch_id").cast("string"), F.col("page").cast("string"),
                                   F.col("row_pos").cast("string"))))
-    return cells.withColumn("merge_key", key)
+    return cells.withColumns({"merge_key": key, "header_slug": column_slug()})
 
 
 def first_values(cells: DataFrame) -> DataFrame:

@@ -144,8 +144,9 @@ def api(folder):
         cs.sort(key=lambda c: (c["batch_id"], c["page"], c["row_pos"], c["cell_pos"]))
         vals = {}
         for c in cs:
-            if c["value"] is not None and c["header_slug"] not in vals:
-                vals[c["header_slug"]] = c["value"]
+            column = "item" if c["header_slug"] == "item_n" else c["header_slug"]
+            if c["value"] is not None and column not in vals:
+                vals[column] = c["value"]
         row = dict(source_unit=k[0], row_id=cs[0]["row_id"],
                    created_at=parse_ts(vals.get("creation_date")), risk_score=parse_num(vals.get("risk_score")))
         for s in ("activity", "location", "item", "risk_before", "risk_after", "plan_id", "area"):

@@ -191,7 +191,7 @@ def test_scorecard_and_rollups(chain, folder):
         nxt = bf.add_month(m)
         open_ = [p for p in plans if bf.plant_code(p["plant"]) == code and p["updated_at"] is not None
                  and p["updated_at"] < dt.datetime(nxt.year, nxt.month, 1)
-                 and p["status"] is not None and not p["status"].startswith("Completed")
+                 and not (p["status"] or "").startswith("Completed")
                  and p["status"] != "Cancelled"]
         over = [p for p in open_ if p["due_date"] is not None and p["due_date"] < dt.datetime(m.year, m.month, 1)]
         want.append((code, m, len(rs), sum(r["risk_level"] in (1, 2) for r in rs), st[(code, m, "NEW")],
@@ -243,7 +243,7 @@ def test_owner_open_actions(chain, folder):
     for r in current:
         d = dict(zip(cols, r))
         st = d["status"]
-        if st is not None and not st.startswith("Completed") and st != "Cancelled":
+        if not (st or "").startswith("Completed") and st != "Cancelled":
             per[d["owner"]].append(d)
     as_of = "2025-01-01"
     want = [(o, len(v), sum(1 for d in v if d["due_date"] is not None and d["due_date"][:10] < as_of),
