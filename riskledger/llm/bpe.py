@@ -4,7 +4,9 @@ A merge can only join two neighbouring bytes if some vocabulary token holds
 that pair. Where a pair occurs inside no token, every encoding has a token
 boundary, so the text can be cut there, the fragments encoded on their own
 and the ids concatenated. Most fragments are words that come again and again;
-each worker keeps the ids of those it has met.
+each worker keeps the ids of those it has met. New ones of plain Latin script
+are encoded many at a time by a merge table that gives the tokeniser's own
+ids; anything else goes to the tokeniser itself.
 
 Cuts are made before white space only: there the split pattern of byte-level
 tokenisers has a boundary too, whatever stands around it.
@@ -14,13 +16,14 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from riskledger.llm.texts import BLANK, blocks
+from riskledger.llm.texts import BLANK, blocks, flat, running_hash, span_hash
 from riskledger.llm.workers import ship_package
 
 #: Known fragments per worker; the table starts anew when it is full.
@@ -28,6 +31,12 @@ KNOWN_FRAGMENTS = 1_000_000
 #: Longer fragments are rare and not worth keeping.
 LONGEST_KNOWN = 64
 
+#: Characters that need no normalising and that every Unicode version sorts
+#: alike. Without "<" no special token can be among them.
+PLAIN = "[!-;=-~À-ÖØ-öø-ÿ]"
+#: The split pattern of byte-level tokenisers of this kind.
+BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
 _ENCODERS: dict[str, FragmentEncoder] = {}
 
 
@@ -57,9 +66,40 @@ def forced_boundaries(tokens: Iterable[bytes]) -> np.ndarray:
     return forced
 
 
+class MergeTable:
+    """The merges of a byte-level BPE vocabulary. ``end`` stands for the mark
+    of a word's end, where the vocabulary has one."""
+
+    def __init__(self, tokenizer_json: str, pattern: str, end: bytes = b""):
+        import tiktoken
+
+        model, byte = json.loads(tokenizer_json)["model"], byte_characters()
+        mark = model["end_of_word_suffix"] or ""
+        merges = ["".join(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
+        tokens: dict[bytes, str] = {}
+        for token in [*byte, *(c + mark for c in byte if mark), *merges]:
+            core = token.removesuffix(mark)
+            tokens.setdefault(bytes(byte[c] for c in core) + (end if core != token else b""), token)
+        self.ids = np.array([model["vocab"][token] for token in tokens.values()], np.uint32)
+        self.lengths = np.array([*map(len, tokens)])
+        self.table = tiktoken.Encoding("merges", pat_str=pattern, special_tokens={},
+                                       mergeable_ranks={raw: rank for rank, raw in enumerate(tokens)})
+
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of a text and where each of them ends in its bytes."""
+        found = self.table.encode_to_numpy(text, disallowed_special=())
+        return self.ids[found], np.cumsum(self.lengths[found])
+
+
 class FragmentEncoder:
-    """Encodes texts by fragments, with the ids as little-endian bytes of
-    ``dtype``. ``split`` cuts the bytes of a text into fragments."""
+    """Encodes texts by fragments, with the ids as little-endian numbers of
+    ``dtype``. ``split`` finds the fragments of a block of texts.
+
+    Fragments are told apart by 64-bit hashes; the ids of those met so far lie
+    one after the other in one array."""
+
+    #: Fragments that :meth:`encode_plain` can encode.
+    plain = re.compile(f"{PLAIN}+")
 
     def __init__(self, tokenizer_json: str, dtype: str = "<u4"):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -68,43 +108,117 @@ class FragmentEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.dtype = dtype
-        self.known: dict[bytes, bytes] = {}
+        self.dtype = np.dtype(dtype)
+        self.forget()
+
+    def forget(self) -> None:
+        self.known = np.zeros(0, np.uint64)
+        self.place = np.zeros((0, 2), np.int64)  # start and end of a fragment's ids
+        self.ids = np.zeros(0, self.dtype)
 
-    def split(self, raw: bytes) -> list[bytes]:
+    def split(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """As :func:`riskledger.llm.texts.words`."""
         raise NotImplementedError
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+    def encode_plain(self, fragments: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        raise NotImplementedError
+
+    def encode_new(self, fragments: list[bytes]) -> np.ndarray:
+        """Append the ids of each fragment and return their places."""
+        places, found, size = np.zeros((len(fragments), 2), np.int64), [self.ids], len(self.ids)
+        texts = [f.decode() for f in fragments]
+        fits = np.array([self.plain.fullmatch(t) is not None for t in texts], bool)
+        for rows, encode in ((np.flatnonzero(fits), self.encode_plain), (np.flatnonzero(~fits), self.encode_any)):
+            for at in range(0, len(rows), 20_000):
+                some = rows[at:at + 20_000]
+                ids, ends = encode([texts[i] for i in some.tolist()])
+                places[some] = size + np.stack([np.append(0, ends[:-1]), ends], axis=1)
+                found.append(ids.astype(self.dtype))
+                size += len(ids)
+        self.ids = np.concatenate(found)
+        return places
+
+    def encode_any(self, fragments: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(fragments, add_special_tokens=False)]
+        return np.array([i for ids in found for i in ids], self.dtype), np.cumsum([*map(len, found)])
+
+    def encode_block(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and where those of each text begin (with one
+        entry more than texts)."""
         if len(self.known) > KNOWN_FRAGMENTS:
-            self.known.clear()
-        parts = [self.split((text or "").encode()) for text in texts]
-        new = [*{p for fragments in parts for p in fragments if p not in self.known}]
-        own = {}
-        for at in range(0, len(new), 10_000):
-            some = new[at:at + 10_000]
-            for fragment, found in zip(some, self.tokenizer.encode_batch_fast(
-                    [p.decode() for p in some], add_special_tokens=False), strict=True):
-                ids = np.array(found.ids, self.dtype).tobytes()
-                (self.known if len(fragment) <= LONGEST_KNOWN else own)[fragment] = ids
-        known = self.known if not own else {**{p: self.known[p] for f in parts for p in f if p in self.known}, **own}
-        return [b"".join(map(known.__getitem__, fragments)) for fragments in parts]
+            self.forget()
+        data, offsets = flat(column)
+        starts, ends, first = self.split(data, offsets)
+        raw = data.tobytes()
+        keys = span_hash(running_hash(data), starts, ends)
+        place = np.zeros((len(starts), 2), np.int64)
+        short = np.flatnonzero(ends - starts <= LONGEST_KNOWN)
+        unique, at, which = np.unique(keys[short], return_index=True, return_inverse=True)
+        new = np.flatnonzero(~_among(self.known, unique))
+        if len(new):
+            at = short[at[new]]
+            self.known = np.concatenate([self.known, unique[new]])
+            self.place = np.concatenate([self.place, self.encode_new(
+                [raw[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist(), strict=True)])])
+            order = np.argsort(self.known, kind="stable")
+            self.known, self.place = self.known[order], self.place[order]
+        place[short] = self.place[np.searchsorted(self.known, unique)][which]
+        kept = len(self.ids)
+        long = np.flatnonzero(ends - starts > LONGEST_KNOWN)
+        if len(long):
+            place[long] = self.encode_new([raw[a:b] for a, b in zip(starts[long].tolist(), ends[long].tolist(), strict=True)])
+        ids, ends = gather(self.ids, place[:, 0], place[:, 1])
+        self.ids = self.ids[:kept]
+        return ids, ends[first]
+
+    def encode(self, texts: pa.Array | list[str | None]) -> list[bytes]:
+        ids, bounds = self.encode_block(texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string()))
+        raw, size = ids.tobytes(), self.dtype.itemsize
+        return [raw[size * a:size * b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
+
+
+def _among(known: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    at = np.searchsorted(known, keys)
+    return (np.append(known, 0)[at] == keys) & (at < len(known))
+
+
+def gather(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Slices of an array one after the other, and where each begins (with
+    one entry more than slices)."""
+    before = np.concatenate([[0], np.cumsum(ends - starts)])
+    return values[np.repeat(starts - before[:-1], ends - starts) + np.arange(before[-1])], before
 
 
 class BoundaryEncoder(FragmentEncoder):
     """Cuts before white space where the vocabulary forces a boundary."""
 
-    def __init__(self, tokenizer_json: str):
-        super().__init__(tokenizer_json)
-        self.table = token_bytes(tokenizer_json)
-        self.forced = forced_boundaries(self.table) & BLANK[None, :] & ~BLANK[:, None]
+    # One blank, then no other: such fragments have a boundary between them
+    # in any order.
+    plain = re.compile(f"[ \n]{PLAIN}+")
 
-    def split(self, raw: bytes) -> list[bytes]:
-        data = np.frombuffer(raw, np.uint8)
-        cuts = (np.flatnonzero(self.forced[data[:-1], data[1:]]) + 1).tolist() if len(data) > 1 else []
-        return [raw[a:b] for a, b in zip([0, *cuts], [*cuts, len(raw)], strict=True)] if raw else []
+    def __init__(self, tokenizer_json: str, dtype: str = "<u4"):
+        super().__init__(tokenizer_json, dtype)
+        table = token_bytes(tokenizer_json)
+        self.forced = forced_boundaries(table) & BLANK[None, :] & ~BLANK[:, None]
+        self.merges = MergeTable(tokenizer_json, BYTE_LEVEL)
+        self.bytes = np.frombuffer(b"".join(table), np.uint8)
+        self.ends = np.cumsum([*map(len, table)])
+
+    def split(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        begins = np.zeros(len(data) + 1, bool)
+        begins[1:-1] = self.forced[data[:-1], data[1:]]
+        begins[offsets] = True
+        starts = np.flatnonzero(begins[:-1])
+        return starts, np.append(starts[1:], len(data))[:len(starts)], np.searchsorted(starts, offsets)
+
+    def encode_plain(self, fragments: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids, ends = self.merges.encode("".join(fragments))
+        return ids, np.searchsorted(ends, np.cumsum([len(f.encode()) for f in fragments])) + 1
 
     def decode(self, ids: bytes) -> str:
-        return b"".join(map(self.table.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
+        which = np.frombuffer(ids, self.dtype).astype(np.int64)
+        ends = self.ends[which]
+        return gather(self.bytes, np.append(0, self.ends)[which], ends)[0].tobytes().decode("utf-8", "replace")
 
 
 def worker_encoder(kind: type[FragmentEncoder], tokenizer_json: str, **options) -> FragmentEncoder:
@@ -133,7 +247,7 @@ def encode_decode(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id
         encoder = worker_encoder(BoundaryEncoder, shared.value)
         for batch in batches:
             for block in blocks(batch, "text"):
-                ids = encoder.encode(block.column("text").to_pylist())
+                ids = encoder.encode(block.column("text"))
                 yield pa.RecordBatch.from_arrays(
                     [block.column("id"), pa.array(ids, pa.binary()), pa.array(map(encoder.decode, ids), pa.string())],
                     ["id", "ids", "decoded"])

@@ -15,6 +15,7 @@ exceptions.
 from __future__ import annotations
 
 import bisect
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,8 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskledger.llm.bpe import FragmentEncoder, worker_encoder
-from riskledger.llm.texts import blocks
+from riskledger.llm.bpe import FragmentEncoder, MergeTable, worker_encoder
+from riskledger.llm.texts import blocks, words
 from riskledger.llm.workers import ship_package
 from riskledger.session import checkpoint_root
 
@@ -144,10 +145,25 @@ def read_segments(content: memoryview) -> Iterator[tuple[int, np.ndarray, np.nda
 
 
 class WordEncoder(FragmentEncoder):
-    """For vocabularies that drop white space: words are encoded one by one."""
+    """For lower-case vocabularies that drop white space and mark the ends of
+    words: what stands between white space is encoded one by one."""
 
-    def split(self, raw: bytes) -> list[bytes]:
-        return raw.split()
+    #: Parts of a fragment that get an end mark each; a line feed stands
+    #: between fragments.
+    parts = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w\s]|_)+|\n")
+
+    def __init__(self, tokenizer_json: str, dtype: str = "<u4"):
+        super().__init__(tokenizer_json, dtype)
+        self.merges = MergeTable(tokenizer_json, "[^\x01]+\x01", end=b"\x01")
+
+    def split(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return words(data, offsets)
+
+    def encode_plain(self, fragments: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        parts = self.parts.findall("\n".join(fragments).lower())
+        ids, _ = self.merges.encode("\x01".join([*parts, "\n", ""]))
+        inside = ids != ids[-1]
+        return ids[inside], np.cumsum(inside)[~inside]
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int,
@@ -177,7 +193,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
         narrow = encoder.tokenizer.get_vocab_size() <= 1 << 16 and end_id < 1 << 16
         for batch in batches:
             for block in blocks(batch, "text"):
-                ids = [x + end for x in encoder.encode(block.column("text").to_pylist())]
+                ids = [x + end for x in encoder.encode(block.column("text"))]
                 if narrow:  # half as much to shuffle
                     ids = [np.frombuffer(x, "<u4").astype("<u2").tobytes() for x in ids]
                 file = [bisect.bisect_left(bounds, i) for i in block.column("id").to_pylist()]
