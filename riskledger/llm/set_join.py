@@ -32,6 +32,8 @@ from riskledger.session import work_path
 #: Counters by which frequent shingles are told from rare ones. Each is one
 #: byte in the end (4 MB in all); more of them tell more shingles apart.
 COUNTERS = 1 << 22
+#: Bytes of text whose shingles a worker holds at a time.
+BLOCK = 250_000
 #: Counters that travel in one row.
 PART = 1 << 14
 
@@ -63,9 +65,10 @@ def frequency_classes(texts: DataFrame, width: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, np.uint32)
         for batch in batches:
-            every = [s for block in blocks(batch, "text") for s in shingle_sets(block.column("text"), width)]
-            total += np.bincount((np.concatenate([np.zeros(0, np.uint64), *every]) >> np.uint64(42)).astype(np.int64),
-                                 minlength=COUNTERS).astype(np.uint32)
+            for block in blocks(batch, "text", BLOCK):
+                every = np.concatenate([*shingle_sets(block.column("text"), width)])
+                counter, times = np.unique((every >> np.uint64(42)).astype(np.uint32), return_counts=True)
+                total[counter] += times.astype(np.uint32)
         parts = np.minimum(total, 255).astype(np.uint8).reshape(-1, PART)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(parts), dtype=np.int32)), pa.array([p.tobytes() for p in parts], pa.binary())],
                                          ["part", "counts"])
@@ -114,7 +117,7 @@ def group_similar(docs: DataFrame, width: int = 5, percent: int = 80, id_column:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch, "text"):
+            for block in blocks(batch, "text", BLOCK):
                 sets = [by_rarity(s, classes.value) for s in shingle_sets(block.column("text"), width)]
                 digests = [pa.array(np.array([f(s) for s in sets], np.uint64).view(np.int64)) for f in (
                     lambda s: s.sum(dtype=np.uint64), lambda s: mix(s).sum(dtype=np.uint64))]
@@ -137,7 +140,7 @@ def group_similar(docs: DataFrame, width: int = 5, percent: int = 80, id_column:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 batch = batch.filter(pa.array(passing(known.value, batch.column("hash").to_numpy())))
-                for block in blocks(batch, "text"):
+                for block in blocks(batch, "text", BLOCK):
                     yield pa.RecordBatch.from_arrays(
                         [block.column("id"), lists([*shingle_sets(block.column("text"), width)])], ["set", "shingles"])
 
