@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from riskledger.llm.bpe import encode_decode
 from riskledger.llm.decontaminate import find_items
 from riskledger.llm.digest_index import DigestIndex, id_ranges, text_digest
+from riskledger.llm.lexical_packing import pack_similar
 from riskledger.llm.line_runs import drop_known_lines
 from riskledger.llm.packed_ids import count_from_first_file, read_token_files, write_token_files
 from riskledger.llm.repeated_text import drop_repeated_text
@@ -118,3 +119,10 @@ def repeated_text(spark: SparkSession, root: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return left.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Training sequences of 2048 tokens, each filled with documents that its
+    first one resembles: place and checksum of every piece."""
+    pieces = pack_similar(read(spark, root, "documents"), tokenizer("byte_bpe_50k.json"), end_id=1)
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
