@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from riskledger.llm.bpe import encode_decode
 from riskledger.llm.decontaminate import find_items
 from riskledger.llm.digest_index import DigestIndex, id_ranges, text_digest
+from riskledger.llm.importance_sampling import draw, weigh
 from riskledger.llm.lexical_packing import pack_similar
 from riskledger.llm.line_runs import drop_known_lines
 from riskledger.llm.packed_ids import count_from_first_file, read_token_files, write_token_files
@@ -126,3 +127,10 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     first one resembles: place and checksum of every piece."""
     pieces = pack_similar(read(spark, root, "documents"), tokenizer("byte_bpe_50k.json"), end_id=1)
     return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def target_sample(spark: SparkSession, root: str) -> DataFrame:
+    """A quarter of the documents with 20 words and more, drawn by how much
+    they resemble the benchmark texts."""
+    weighed = weigh(read(spark, root, "documents"), read(spark, root, "benchmark"))
+    return draw(weighed, percent=25, min_words=20).select("doc_id", "n_features", "weight", "score", F.col("rank").cast("long"))
