@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskledger.llm.bpe import encode_decode
+from riskledger.llm.collocations import collocations, frequent_phrases
 from riskledger.llm.decontaminate import find_items
 from riskledger.llm.digest_index import DigestIndex, id_ranges, text_digest
 from riskledger.llm.importance_sampling import draw, weigh
@@ -134,3 +135,9 @@ def target_sample(spark: SparkSession, root: str) -> DataFrame:
     they resemble the benchmark texts."""
     weighed = weigh(read(spark, root, "documents"), read(spark, root, "benchmark"))
     return draw(weighed, percent=25, min_words=20).select("doc_id", "n_features", "weight", "score", F.col("rank").cast("long"))
+
+
+def top_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 strongest phrases of two to four words of each language."""
+    found = collocations(frequent_phrases(read(spark, root, "documents")))
+    return found.withColumn("rank", F.col("rank").cast("long"))
