@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from riskledger.llm.bpe import BoundaryEncoder, gather, token_bytes, worker_encoder
 from riskledger.llm.stages import stored
-from riskledger.llm.texts import blocks, flat
+from riskledger.llm.texts import blocks, flat, mix
 from riskledger.llm.workers import ship_package
 
 #: Tokens after which a shard ends with the current document.
@@ -162,7 +162,9 @@ def pack_similar(docs: DataFrame, tokenizer_path: str, end_id: int, window: int
         for batch in batches:
             for block in blocks(batch, "ids", 2 * SHARD_TOKENS):
                 ids, bounds = unpack_lists(block.column("ids"), kind)
-                drawn = [pa.array(np.minimum.reduceat(values[ids], bounds[:-1])) for values in weights.value[1]]
+                # Long documents have small values; mixed, they do not end up side by side.
+                drawn = [pa.array(mix(np.minimum.reduceat(values[ids], bounds[:-1]).view(np.uint32).astype(np.uint64)).view(np.int64))
+                         for values in weights.value[1]]
                 yield pa.RecordBatch.from_arrays([*block.columns, *drawn], ["id", "ids", "near", "next"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,8 +183,8 @@ def pack_similar(docs: DataFrame, tokenizer_path: str, end_id: int, window: int
                     ["id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
                 sequences += int(sequence[-1]) + 1
 
-    order = ["near", "next", "id", "ids"]
-    return (coded.mapInArrow(place, f"id {id_kind}, ids binary, near float, next float")
-            .repartitionByRange(max(1, coded.rdd.getNumPartitions()), *order).sortWithinPartitions(*order).select("id", "ids")
+    order = ["near", "next", "id"]  # some values of these reach the driver, so no ids of tokens
+    return (coded.mapInArrow(place, f"id {id_kind}, ids binary, near long, next long")
+            .repartitionByRange(max(1, coded.rdd.getNumPartitions()), *order).sortWithinPartitions(*order, "ids").select("id", "ids")
             .mapInArrow(pack, f"id {id_kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
             .withColumnRenamed("id", id_column))
