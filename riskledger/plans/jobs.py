@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskledger.operators.timeline import ORDINAL, SEVERITY
-from riskledger.plans import actions, audits, refresh, reports
+from riskledger.plans import actions, audits, followup, monthly_load, reconcile, refresh, reports
 from riskledger.plans.history import history_candidates
-from riskledger.plans.register import RegisterChain
+from riskledger.plans.register import RegisterChain, lifecycle_status
+from riskledger.session import work_path
+from riskledger.sinks.tables import overwrite_replace_schema
 from riskledger.sources import plans as plans_source
 from riskledger.sources.cells import API_COLUMNS
 from riskledger.sources.register import HISTORICAL_COLUMNS
@@ -66,8 +68,6 @@ def lifecycle_summary(spark: SparkSession, root: str, warehouse: str | None = No
     summed status weight, from the status table of a refresh run (every
     stage from the raw tables, written under ``warehouse``; a rerun with the
     same warehouse and clock resumes from the first missing stage)."""
-    from riskledger.session import work_path
-
     warehouse = warehouse or work_path(spark, "refresh", fresh=True)
     return reports.lifecycle_summary(refresh.run_refresh(spark, root, warehouse, clock=clock))
 
@@ -355,8 +355,6 @@ def register_refresh_run(spark: SparkSession, root: str, clock=None, period=None
     stage's table under ``warehouse`` (default: a fresh folder under the
     checkpoint dir); rerunning with the same warehouse, clock and period
     resumes, and another clock or period starts a new run."""
-    from riskledger.session import work_path
-
     warehouse = warehouse or work_path(spark, "refresh", fresh=True)
     return refresh.run_refresh(spark, root, warehouse, clock=clock, period=period)
 
@@ -398,3 +396,59 @@ def critical_count_forecast(spark: SparkSession, root: str, horizon: int = 3) ->
 def owner_open_actions(spark: SparkSession, root: str, as_of=actions.DEFAULT_AS_OF) -> DataFrame:
     """Open and overdue actions per owner from each action's newest version."""
     return actions.owner_open_actions(RegisterChain(spark, root).plans_lineage, as_of)
+
+
+# The standing warehouse and what is read from its tables.
+
+def monthly_load_cycle(spark: SparkSession, root: str, instants=monthly_load.DEFAULT_INSTANTS,
+                       warehouse: str | None = None) -> DataFrame:
+    """Loads at the given instants and one of all that is left, on one
+    warehouse (default: a fresh one): what each load found and left behind."""
+    return monthly_load.load_cycle(spark, root, warehouse or work_path(spark, "warehouse", fresh=True), instants)
+
+
+def dashboard_dataset(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Every lifecycle event with its place, category and plan progress, as a
+    table of its own. Without a ``warehouse`` one is loaded first."""
+    if warehouse is None:
+        warehouse = work_path(spark, "warehouse", fresh=True)
+        monthly_load.monthly_load(spark, root, warehouse)
+    rows = followup.dashboard_dataset(monthly_load.stored_snapshot(spark, warehouse), monthly_load.stored_status(spark, warehouse),
+                                      monthly_load.stored_actions(spark, warehouse))
+    path = f"{warehouse}/dashboard"
+    overwrite_replace_schema(rows, path)
+    return spark.read.parquet(path)
+
+
+def stored_table_audit(spark: SparkSession, root: str, cutoff=refresh.DEFAULT_CUTOFF, year: int = refresh.DEFAULT_RELOAD_MONTH[0],
+                       month: int = refresh.DEFAULT_RELOAD_MONTH[1]) -> DataFrame:
+    """Rows in which the tables stored by a single-month reload differ from a
+    full computation."""
+    stored = {"snapshot": refresh.snapshot_reload(spark, root, cutoff, year, month)}
+    path = work_path(spark, "stored-status", fresh=True)
+    overwrite_replace_schema(lifecycle_status(stored["snapshot"]), path)
+    stored["status"] = spark.read.parquet(path)
+    chain = RegisterChain(spark, root)
+    return monthly_load.warehouse_drift(stored, {"snapshot": chain.snapshot, "status": chain.status()})
+
+
+def plan_owner_workload(spark: SparkSession, root: str) -> DataFrame:
+    """Open and overdue actions per owner at the end of each month."""
+    return followup.plan_owner_workload(RegisterChain(spark, root).plans_lineage)
+
+
+def plan_effectiveness(spark: SparkSession, root: str) -> DataFrame:
+    """Per finished plan, whether its records were rated less severe afterwards."""
+    chain = RegisterChain(spark, root)
+    return followup.plan_effectiveness(actions.action_plan_upsert(chain.plans_lineage), chain.snapshot)
+
+
+def restated_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Records and critical records per month, as first reported and now."""
+    return reconcile.restated_kpis(RegisterChain(spark, root).historical)
+
+
+def source_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """How the CSV exports and the REST source agree per plant and month."""
+    chain = RegisterChain(spark, root)
+    return reconcile.source_agreement(chain.historical, chain.api)

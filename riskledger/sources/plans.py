@@ -33,6 +33,8 @@ PLAN_TARGETS = tuple(PLAN_HEADER_ALIASES)
 PLAN_COLUMNS = PLAN_TARGETS + ("data_source",)
 PLAN_DATE_COLUMNS = ("due_date", "completion_date", "updated_at")
 UNKNOWN_PLAN = "unknown"
+# Where an action row came from; NULL in the rows of the other source.
+LINEAGE = {"batch_id": "long", "fetched_at": "timestamp", "element_pos": "int", "file_name": "string", "line_no": "int"}
 
 # Keys of one action object in a REST payload.
 PLAN_RECORD_SCHEMA = ("struct<plan_id:string, description:string, action:string, owner:string, "
@@ -162,7 +164,8 @@ def action_plan_lineage(pages: DataFrame | None, lines: DataFrame | None) -> Dat
     if not parts:
         raise ValueError("no action-plan source loaded")
     merged = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    return clean_plans(merged)
+    missing = {c: kind for c, kind in LINEAGE.items() if c not in merged.columns}
+    return clean_plans(merged.withColumns({c: F.lit(None).cast(kind) for c, kind in missing.items()}))
 
 
 def action_plan_ingest(pages: DataFrame | None, lines: DataFrame | None) -> DataFrame:
