@@ -53,16 +53,21 @@ def split_fields(line: Column | str) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(";"), line), F.lit(_FIELD_PATTERN), 1)
 
 
-def unquote(field: Column) -> Column:
-    """Strip enclosing quotes (``""`` is a literal quote), trim spaces and
-    turn ``''`` into NULL."""
+def field_text(field: Column) -> Column:
+    """The text of a raw field without its quotes (``""`` is a literal
+    quote); ``''`` is NULL."""
     closed = field.rlike(_CLOSED_QUOTED)
     opened = field.startswith('"') & ~closed
-    body = (F.when(closed, F.regexp_replace(field.substr(F.lit(2), F.length(field) - 2), '""', '"'))
+    text = (F.when(closed, F.regexp_replace(field.substr(F.lit(2), F.length(field) - 2), '""', '"'))
             .when(opened, F.regexp_replace(field.substr(F.lit(2), F.length(field)), '""', '"'))
             .otherwise(field))
-    t = F.trim(body)
-    return F.when(t != "", t)
+    return F.when(text != "", text)
+
+
+def unquote(field: Column) -> Column:
+    """As :func:`field_text`, with outer spaces trimmed."""
+    text = F.trim(field_text(field))
+    return F.when(text != "", text)
 
 
 def clean_fields(fields: Column) -> Column:
