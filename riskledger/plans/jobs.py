@@ -452,3 +452,11 @@ def source_agreement(spark: SparkSession, root: str) -> DataFrame:
     """How the CSV exports and the REST source agree per plant and month."""
     chain = RegisterChain(spark, root)
     return reconcile.source_agreement(chain.historical, chain.api)
+
+
+def plan_record_table(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """The REST source's action records as sent, with every field that any
+    record has, as a table (default: a fresh one)."""
+    from riskledger.sources.records import load_plan_records
+
+    return load_plan_records(RegisterChain(spark, root).table("plan_pages"), table or work_path(spark, "plan-record-table", fresh=True))

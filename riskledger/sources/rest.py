@@ -2,10 +2,10 @@
 
 Each tenant is one input partition, so tenants are fetched in parallel on
 executors; pages within a tenant are fetched in order. A page that fails
-with 500/502/503/504 is retried with exponential backoff; paging stops at a
-non-200 status, an empty body, a page without rows, an exception or the page
-cap, and the stop is reported as an error row. Credentials travel as request
-headers only: they never appear in a column or an error text.
+with 500/502/503/504 is retried with exponential backoff; paging stops after
+the first page that fails or holds no cell, and at the page cap. Failed
+responses are rows too, as received. Credentials travel as request headers
+only: they never appear in a column or an error text.
 
 Rows: ``source_unit, page, http_status, fetched_at, body, error``. The raw
 pages are meant to be landed once (``cell_pages`` / ``plan_pages``) and
@@ -24,10 +24,13 @@ import itertools
 import json
 import sys
 import time
+from collections.abc import Callable, Iterator
 
 from pyspark import cloudpickle
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from riskledger.sources.cells import page_rows
+
 PAGE_SCHEMA = ("source_unit string, page int, http_status int, fetched_at timestamp, body string, "
                "error string")
 RETRY_STATUSES = (500, 502, 503, 504)
@@ -56,23 +59,40 @@ def load_transport(spec: str | None, options: dict):
     return getattr(importlib.import_module(module), name)(**options)
 
 
-def has_rows(body: str) -> bool:
-    """True when the page holds at least one cell, an object with the key
-    ``header`` in lists nested to any depth, also in a ``data`` envelope."""
-    try:
-        doc = json.loads(body)
-    except ValueError:
-        return False
-    if isinstance(doc, dict):
-        doc = doc.get("data")
-    rest = [doc]
-    while rest:
-        item = rest.pop()
-        if isinstance(item, dict) and "header" in item:
-            return True
-        if isinstance(item, list):
-            rest += item
-    return False
+def has_cells(body: str | None) -> bool:
+    """True when the page holds a cell by the rules that parse it later."""
+    return any(isinstance(cell, dict) and "header" in cell for row in page_rows(body) for cell in row)
+
+
+def crawl(fetch: Callable[[int], tuple[int, str | None] | None], paged: bool = True, max_pages: int | None = None,
+          retries: int = 5, pause: Callable[[int], None] = lambda attempt: None) -> Iterator[tuple]:
+    """Ask for page after page: ``(page, http_status, fetched_at, body,
+    error)`` of every answer, the one that ends the crawl included. ``fetch``
+    returns None for a page that the source does not have."""
+    for page in itertools.count(1) if max_pages is None else range(1, max_pages + 1):
+        status, body, error = None, None, None
+        for attempt in range(retries + 1):
+            try:
+                answer = fetch(page)
+            except Exception as exc:
+                status, body, error = None, None, f"request failed: {type(exc).__name__}"
+                break
+            if answer is None:
+                return
+            status, body = answer
+            if status not in RETRY_STATUSES or attempt == retries:
+                break
+            pause(attempt)
+        if error is None and status != 200:
+            error = f"HTTP {status}"
+        yield page, status, _now(), body, error
+        if error is not None or not paged or not has_cells(body):
+            return
+    yield None, None, _now(), None, "page cap reached"
+
+
+def _now() -> _dt.datetime:
+    return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
 
 
 class TenantPartition(InputPartition):
@@ -96,7 +116,7 @@ class RestPagesReader(DataSourceReader):
         headers = {o.get("key_header", "X-API-Key"): creds.get("api_key", ""),
                    o.get("tenant_header", "X-Tenant-Key"): creds.get("tenant_key", "")}
         paged = o.get("paged", "true").lower() == "true"
-        max_pages = int(o["max_pages"]) if paged and "max_pages" in o else None if paged else 1
+        max_pages = int(o["max_pages"]) if paged and "max_pages" in o else None
         retries = int(o.get("retries", "5")) if paged else 0
         backoff = float(o.get("backoff", "2"))
         timeout = float(o.get("timeout", "60"))
@@ -104,32 +124,15 @@ class RestPagesReader(DataSourceReader):
         url = o["url"].replace("{unit}", partition.unit)
         if o.get("unit_in_path", "false").lower() == "true":
             url = f"{url.rstrip('/')}/{partition.unit}"
-        for page in itertools.count(1) if max_pages is None else range(1, max_pages + 1):
-            target = f"{url}{'&' if '?' in url else '?'}page={page}" if paged else url
-            status, body, error = None, None, None
-            for attempt in range(retries + 1):
-                try:
-                    status, body = fetch(target, headers, timeout)
-                except Exception as exc:
-                    status, body, error = None, None, f"request failed: {type(exc).__name__}"
-                    break
-                if status not in RETRY_STATUSES or attempt == retries:
-                    break
-                time.sleep(min(backoff * (2 ** attempt), 60.0) * float(o.get("backoff_scale", "1")))
-            now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-            if error is None and status != 200:
-                error = f"HTTP {status}"
-            elif error is None and (body is None or not body.strip() or (paged and not has_rows(body))):
-                error = "end of pages"
-            if error == "end of pages":
-                yield (partition.unit, page, status, now, body, None)
-                return
-            yield (partition.unit, page, status, now, body if status == 200 else None, error)
-            if error is not None:
-                return
-        if paged:
-            yield (partition.unit, None, None, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None),
-                   None, "page cap reached")
+
+        def ask(page: int) -> tuple[int, str | None]:
+            return fetch(f"{url}{'&' if '?' in url else '?'}page={page}" if paged else url, headers, timeout)
+
+        def pause(attempt: int) -> None:
+            time.sleep(min(backoff * (2 ** attempt), 60.0) * float(o.get("backoff_scale", "1")))
+
+        for answer in crawl(ask, paged, max_pages, retries, pause):
+            yield (partition.unit, *answer)
 
 
 class RestPagesSource(DataSource):

@@ -5,6 +5,9 @@ from __future__ import annotations
 
 import json
 
+from pyspark.sql import functions as F
+
+from riskledger.sources.landing import crawl_log, land_pages, replay
 from riskledger.sources.rest import register
 
 ROW = json.dumps([[{"header": "Item", "value": "1", "row_id": 1}]])
@@ -53,3 +56,18 @@ def test_all_pages_until_one_without_cells(spark, tmp_path):
     rows = read(spark, tmp_path, script).collect()
     assert sorted(r.page for r in rows) == [*range(1, 152)]
     assert all(r.error is None for r in rows)
+
+
+def test_landed_crawl_is_replayed_without_asking(spark, tmp_path):
+    script = {"A": {"1": [[200, ROW]], "2": [[503, "busy"]]}, "B": {"1": [[200, '{"data": []}']]}}
+    warehouse = str(tmp_path / "landing")
+    for batch in (1, 2):
+        land_pages(read(spark, tmp_path, script).withColumn("batch_id", F.lit(batch).cast("long")), warehouse, "cells")
+    before = sorted(map(tuple, replay(spark, warehouse).collect()), key=repr)
+    assert [(*r[1:5], *r[6:]) for r in before] == [
+        (b, *r) for b in (1, 2) for r in (("A", 1, 200, ROW, None), ("A", 2, 503, "busy", "error"), ("B", 1, 200, '{"data": []}', "no_cells"))]
+    assert crawl_log(spark, warehouse).count() == 4
+    assert "secret-" not in str(before) and "tk-" not in str(before)
+    script = {"A": {"1": [[401, None]]}}
+    land_pages(read(spark, tmp_path, script).withColumn("batch_id", F.lit(2).cast("long")), warehouse, "cells")
+    assert sorted(map(tuple, replay(spark, warehouse).collect()), key=repr) == before
