@@ -24,16 +24,22 @@ from riskledger.llm.toxicity import score, train
 from riskledger.session import work_path
 
 
+#: Words of a benchmark item that a document must hold to be dropped.
+LEAST_WORDS = 5
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that reach the toxicity threshold of their language go."""
     model = train(docs, spark.read.parquet(f"{root}/labels.parquet"))
-    return score(docs, model).filter("NOT flagged").select(docs.columns)
+    rows = docs.select("doc_id", "text", "lang", F.struct(*docs.columns).alias("row"))
+    return score(rows, model).filter("NOT flagged").select("row.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Lines that an earlier document has go; the documents stay."""
-    left = drop_known_lines(docs)
-    return left.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    left = drop_known_lines(docs.select("doc_id", "text", F.struct(*docs.columns).alias("row")))
+    new = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
+    return left.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -44,8 +50,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that hold a benchmark item go, also one asked anew."""
-    leaks = find_items(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
+    """Documents that hold a benchmark item go, also one asked anew. A few
+    words in a row, such as an item of one word, prove nothing."""
+    leaks = find_items(docs, spark.read.parquet(f"{root}/benchmark.parquet")).filter(F.col("n_words") >= LEAST_WORDS)
     return without(docs, "doc_id", leaks.select("doc_id").distinct().checkpoint())  # read twice
 
 
@@ -66,6 +73,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, root: str) -> DataFrame:
+    """``doc_id, ids`` of every document that the stages keep.
+
+    Null and empty texts and languages pass all stages and are encoded as no
+    ids; repeated rows stay repeated unless they are near copies of a document
+    with a smaller id. Further columns are carried along up to the last stage,
+    whatever their names. An empty table gives an empty result."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
     for name, stage in STAGES:
         path = work_path(spark, f"corpus-{name.replace(' ', '-')}", fresh=True)

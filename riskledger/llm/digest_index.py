@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from riskledger.llm.columns import lower_ascii
 from riskledger.session import work_path
+from riskledger.sinks.tables import path_exists
 
 
 def text_digest(text: Column) -> Column:
@@ -22,16 +23,24 @@ def text_digest(text: Column) -> Column:
 
 
 class DigestIndex:
-    """The index table ``name`` with its files under ``path``. The number of
-    buckets is fixed when the table is made: choose it so that a bucket of the
-    final index fits a task. By default it is the session's number of shuffle
-    partitions, so that each batch adds one file to a bucket."""
+    """The index table ``name`` with its files under ``path``. An index that an
+    earlier session left there is opened and added to, under any name.
+
+    The number of buckets is fixed when the index is made: choose it so that a
+    bucket of the final index fits a task. By default it is the session's
+    number of shuffle partitions, so that each batch adds one file to a
+    bucket."""
 
     def __init__(self, spark: SparkSession, name: str, path: str, buckets: int | None = None):
         self.spark, self.name, self.path = spark, name, path
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        if not spark.catalog.tableExists(name):
-            self._append(spark.sql("SELECT binary('') AS digest, 0L AS keep_id LIMIT 0"))
+        layout = f"{path}/_layout"  # not read as a part of the table
+        if not path_exists(spark, layout):
+            count = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+            spark.createDataFrame([(count,)], "buckets int").write.parquet(layout)
+        self.buckets = spark.read.parquet(layout).first().buckets
+        location = path.replace("'", "\\'")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} (digest BINARY, keep_id BIGINT) USING parquet "
+                  f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{location}'")
 
     def _append(self, rows: DataFrame) -> None:
         (rows.repartition(self.buckets, "digest").write.mode("append").format("parquet")

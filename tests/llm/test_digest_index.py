@@ -35,3 +35,16 @@ def test_index_takes_batches(spark, tmp_path):
         index.add(batch)
     index.add(spark.createDataFrame([(9, b"a"), (8, b"c")], "id long, digest binary"))
     assert sorted((bytes(r.digest), r.keep_id) for r in index.rows().collect()) == [(b"a", 2), (b"b", 3), (b"c", 8)]
+
+
+def test_index_is_opened_again(spark, tmp_path):
+    """A later session has no table of that name, or another number of buckets."""
+    from riskledger.llm.digest_index import DigestIndex
+
+    path = str(tmp_path / "index")
+    DigestIndex(spark, "first_digests", path, buckets=3).add(spark.createDataFrame([(i, b"%d" % i) for i in range(50)], "id long, digest binary"))
+    session = spark.newSession()
+    later = DigestIndex(session, "second_digests", path)
+    later.add(session.createDataFrame([(i + 100, b"%d" % i) for i in range(60)], "id long, digest binary"))
+    assert later.buckets == 3
+    assert sorted(r.keep_id for r in later.rows().collect()) == [*range(50), *range(150, 160)]
