@@ -164,7 +164,7 @@ def drop_repeated_text(docs: DataFrame, length: int = 100, id_column: str = "doc
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch, "text"):
+            for block in blocks(batch, "text", 2_000_000):
                 found, n = np.unique(landmarks(*flat(block.column("text")), length)[3], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["landmark", "n"])
 
@@ -177,7 +177,7 @@ def drop_repeated_text(docs: DataFrame, length: int = 100, id_column: str = "doc
         on; for a later one it is settled that all of it repeats."""
         seen: dict[tuple[int, int], tuple[int, int]] = {}
         for batch in batches:
-            for block in blocks(batch, "text"):
+            for block in blocks(batch, "text", 2_000_000):
                 data, offsets = flat(block.column("text"))
                 text, start, end, landmark = landmarks(data, offsets, length)
                 good = np.flatnonzero(passing(known.value, landmark))
@@ -241,7 +241,7 @@ def drop_repeated_text(docs: DataFrame, length: int = 100, id_column: str = "doc
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch, "text"):
+            for block in blocks(batch, "text", 2_000_000):
                 runs, kept, sizes = [], [], []
                 for text, spans in zip(block.column("text").to_pylist(), block.column("spans").to_pylist(), strict=True):
                     raw, merged = (text or "").encode(), []

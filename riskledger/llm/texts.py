@@ -61,7 +61,7 @@ def flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0] if n else np.zeros(1, np.int64)
 
 
-def blocks(batch: pa.RecordBatch, text: str, size: int = 2_000_000) -> Iterator[pa.RecordBatch]:
+def blocks(batch: pa.RecordBatch, text: str, size: int = 500_000) -> Iterator[pa.RecordBatch]:
     """Slices of a batch with about ``size`` bytes of text each (a longer
     text makes a slice of its own), which bounds the working memory."""
     offsets = flat(batch.column(text))[1]

@@ -24,6 +24,8 @@ from riskledger.llm.bit_filter import bits_of, passing
 from riskledger.llm.texts import DIGIT, LETTER, LOWER, blocks, flat, running_hash, span_hash, words
 from riskledger.llm.workers import ship_package
 
+#: Bytes of text scored at a time: each word takes some hundred bytes more.
+BLOCK = 250_000
 BUCKETS = 1 << 16
 #: Steps of the log odds in which scores are counted for the thresholds.
 STEP = 1 / 64
@@ -167,7 +169,7 @@ def set_thresholds(model: ToxicityModel, docs: DataFrame, truth: DataFrame, leas
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables, model, labelled = shared.value
         for batch in batches:
-            for block in blocks(batch.filter(pa.array(passing(labelled, batch.column("order").to_numpy()))), "text", 1_000_000):
+            for block in blocks(batch.filter(pa.array(passing(labelled, batch.column("order").to_numpy()))), "text", BLOCK):
                 found = score_texts(tables, model, *word_ids(*flat(block.column("text"))))
                 steps = np.floor(np.log(found / (1 - found)) / STEP).astype(np.int64)
                 yield pa.RecordBatch.from_arrays([block.column("id"), block.column("lang"), pa.array(steps)], ["id", "lang", "step"])
@@ -214,7 +216,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 8_000, calibration:
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch, "text"):
+            for block in blocks(batch, "text", BLOCK):
                 ids, first = word_ids(*flat(block.column("text")))
                 raw = [ids[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays(
@@ -246,7 +248,7 @@ def score(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_id", text
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables, model = shared.value
         for batch in batches:
-            for block in blocks(batch, text_column, 1_000_000):
+            for block in blocks(batch, text_column, BLOCK):
                 found = score_texts(tables, model, *word_ids(*flat(block.column(text_column))))
                 langs = block.column(lang_column).to_pylist() if lang_column in names else [None] * len(found)
                 cut = np.array([model.thresholds.get(x or "", model.other_threshold) for x in langs])
