@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskledger.functions import month_start, risk_level, slugify
-from riskledger.operators.lookup import guarded_broadcast
 from riskledger.operators.pick import first_per_group
 
 
@@ -166,8 +165,8 @@ def standardize_labels(risk_records: DataFrame, aliases: DataFrame) -> DataFrame
     best = keyed.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn", "alias_id")
     out = risk_records.select("line_id", "plant", "risk_before", "risk_after", "area")
     for column, kind in (("plant", "plant"), ("risk_before", "risk"), ("risk_after", "risk"), ("area", "area")):
-        dim = guarded_broadcast(best.filter(F.col("kind") == kind).select(
-            F.col("slug").alias(f"_s_{column}"), F.col("canonical").alias(f"_c_{column}")))
+        dim = best.filter(F.col("kind") == kind).select(
+            F.col("slug").alias(f"_s_{column}"), F.col("canonical").alias(f"_c_{column}"))
         out = (out.withColumn(f"_k_{column}", slugify(F.trim(column)))
                .join(dim, F.col(f"_k_{column}") == F.col(f"_s_{column}"), "left")
                .withColumn(column, F.coalesce(F.col(f"_c_{column}"), F.col(column)))

@@ -14,46 +14,70 @@ from riskledger.plans import actions, audits, followup, monthly_load, reconcile,
 from riskledger.plans.history import history_candidates
 from riskledger.plans.register import RegisterChain, lifecycle_status
 from riskledger.session import work_path
-from riskledger.sinks.tables import overwrite_replace_schema
+from riskledger.sinks.tables import (
+    overwrite_merge_schema,
+    overwrite_replace_schema,
+    overwrite_table,
+    path_exists,
+    write_if_nonempty,
+    write_partitioned,
+)
 from riskledger.sources import plans as plans_source
-from riskledger.sources.cells import API_COLUMNS
+from riskledger.sources.cells import API_COLUMNS, cell_page_errors
 from riskledger.sources.register import HISTORICAL_COLUMNS
 
 
-def historical_register_ingest(spark: SparkSession, root: str) -> DataFrame:
+# The jobs that load a table write it under ``warehouse`` (default: a fresh
+# folder) and return what is stored there.
+
+def _stored(rows: DataFrame, name: str, warehouse: str | None, write=overwrite_table) -> DataFrame:
+    spark = rows.sparkSession
+    path = f"{warehouse or work_path(spark, 'warehouse', fresh=True)}/{name}"
+    write(rows, path)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def historical_register_ingest(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Typed register export rows with lineage, one per input row."""
-    return RegisterChain(spark, root).historical.select(*HISTORICAL_COLUMNS)
+    return _stored(RegisterChain(spark, root).historical.select(*HISTORICAL_COLUMNS), "historical", warehouse)
 
 
-def cell_page_ingest(spark: SparkSession, root: str, run_time=None) -> DataFrame:
-    """REST cell pages flattened to one wide row per source row."""
-    return RegisterChain(spark, root, run_time=run_time).api.select(*API_COLUMNS)
+def cell_page_ingest(spark: SparkSession, root: str, run_time=None, warehouse: str | None = None) -> DataFrame:
+    """REST cell pages flattened to one wide row per source row. Failed pages
+    go to the table ``api_errors``; without any row the stored table stays."""
+    chain = RegisterChain(spark, root, run_time=run_time)
+    warehouse = warehouse or work_path(spark, "warehouse", fresh=True)
+    overwrite_replace_schema(cell_page_errors(chain.table("cell_pages")), f"{warehouse}/api_errors")
+    rows, path = chain.api.select(*API_COLUMNS), f"{warehouse}/api"
+    write_if_nonempty(rows, lambda found: overwrite_replace_schema(found, path))
+    return spark.read.parquet(path) if path_exists(spark, path) else rows.limit(0)
 
 
-def action_plan_ingest(spark: SparkSession, root: str) -> DataFrame:
+def action_plan_ingest(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """REST and CSV action records merged into one cleaned table."""
-    return RegisterChain(spark, root).plans
+    return _stored(RegisterChain(spark, root).plans, "action_plan", warehouse)
 
 
-def unified_risk_history(spark: SparkSession, root: str) -> DataFrame:
+def unified_risk_history(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """CSV and API risk versions, deduplicated per record version, with
     their action plans attached."""
-    return RegisterChain(spark, root).unified
+    return _stored(RegisterChain(spark, root).unified, "unified", warehouse, overwrite_merge_schema)
 
 
-def monthly_snapshot_full(spark: SparkSession, root: str) -> DataFrame:
-    """Each record's latest version per calendar month, rated."""
-    return RegisterChain(spark, root).snapshot
+def monthly_snapshot_full(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Each record's latest version per calendar month, rated, in a table
+    with a folder per month."""
+    return _stored(RegisterChain(spark, root, materialize=False).snapshot, "monthly", warehouse, write_partitioned)
 
 
-def risk_lifecycle_status(spark: SparkSession, root: str) -> DataFrame:
+def risk_lifecycle_status(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Lifecycle status per record and month (severity reading)."""
-    return RegisterChain(spark, root).status(SEVERITY)
+    return _stored(RegisterChain(spark, root).status(SEVERITY), "status", warehouse, overwrite_replace_schema)
 
 
-def risk_lifecycle_status_ordinal(spark: SparkSession, root: str) -> DataFrame:
+def risk_lifecycle_status_ordinal(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Lifecycle status with the legacy ordinal comparison direction."""
-    return RegisterChain(spark, root).status(ORDINAL)
+    return _stored(RegisterChain(spark, root).status(ORDINAL), "status_ordinal", warehouse, overwrite_replace_schema)
 
 
 def risk_lifecycle_dense_timeline(spark: SparkSession, root: str) -> DataFrame:
@@ -210,9 +234,11 @@ def completion_timeliness(spark: SparkSession, root: str) -> DataFrame:
     return actions.completion_timeliness(RegisterChain(spark, root).plans)
 
 
-def action_plan_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Current state of each action with its number of versions."""
-    return actions.action_plan_upsert(RegisterChain(spark, root).plans_lineage)
+def action_plan_upsert(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Current state of each action with its number of versions, merged into
+    the stored action table."""
+    warehouse = warehouse or work_path(spark, "warehouse", fresh=True)
+    return actions.store_action_table(RegisterChain(spark, root).plans_lineage, f"{warehouse}/actions")
 
 
 def action_status_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -237,9 +263,15 @@ def csv_header_mapping(spark: SparkSession, root: str) -> DataFrame:
     return plans_source.csv_header_mapping(RegisterChain(spark, root).table("plan_csv_lines"))
 
 
-def plan_csv_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Malformed action-plan CSV lines with the reason."""
-    return plans_source.validate_csv_lines(RegisterChain(spark, root).table("plan_csv_lines"))
+def plan_csv_validation(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Malformed action-plan CSV lines with the reason, as a quarantine table;
+    the well-formed ones are loaded into the table ``plan_csv_validated``."""
+    warehouse = warehouse or work_path(spark, "warehouse", fresh=True)
+    lines = RegisterChain(spark, root).table("plan_csv_lines")
+    malformed = _stored(plans_source.validate_csv_lines(lines), "plan_csv_quarantine", warehouse, overwrite_replace_schema)
+    good = lines.join(malformed.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
+    _stored(plans_source.action_plan_ingest(None, good), "plan_csv_validated", warehouse)
+    return malformed
 
 
 # Register and REST audits.
@@ -264,9 +296,10 @@ def register_as_of(spark: SparkSession, root: str, at=audits.DEFAULT_AS_OF_INSTA
     return audits.register_as_of(history_candidates(RegisterChain(spark, root).historical, None), at)
 
 
-def register_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Register rows set aside with their reasons."""
-    return audits.register_quarantine(RegisterChain(spark, root).historical_with_raw)
+def register_quarantine(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Register rows set aside with their reasons, as a table."""
+    return _stored(audits.register_quarantine(RegisterChain(spark, root).historical_with_raw), "historical_quarantine", warehouse,
+                  overwrite_replace_schema)
 
 
 def source_quality_report(spark: SparkSession, root: str) -> DataFrame:

@@ -174,12 +174,10 @@ def region_risk_rollup(snapshot: DataFrame, units: DataFrame) -> DataFrame:
     unit, with region subtotals (level 1) and a grand total (level 2).
     Records match units on the trimmed, case-folded plant name; unmatched
     records fall under a NULL region."""
-    from riskledger.operators.lookup import guarded_broadcast
-
     latest = latest_rows(snapshot).select(
         "record_id", "risk_level", F.lower(F.trim("plant")).alias("plant_key"))
     u = units.select(F.lower(F.trim("unit_name")).alias("plant_key"), "unit_name", "region")
-    joined = latest.join(guarded_broadcast(u), "plant_key", "left")
+    joined = latest.join(u, "plant_key", "left")
     agg = joined.rollup("region", "unit_name").agg(
         F.count(F.lit(1)).alias("records"), _count_if(is_critical("risk_level")).alias("critical"),
         F.grouping_id().alias("gid"))
