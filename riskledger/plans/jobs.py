@@ -17,8 +17,8 @@ from riskledger.session import work_path
 from riskledger.sinks.tables import (
     overwrite_merge_schema,
     overwrite_replace_schema,
-    overwrite_table,
     path_exists,
+    stored_table,
     write_if_nonempty,
     write_partitioned,
 )
@@ -30,16 +30,9 @@ from riskledger.sources.register import HISTORICAL_COLUMNS
 # The jobs that load a table write it under ``warehouse`` (default: a fresh
 # folder) and return what is stored there.
 
-def _stored(rows: DataFrame, name: str, warehouse: str | None, write=overwrite_table) -> DataFrame:
-    spark = rows.sparkSession
-    path = f"{warehouse or work_path(spark, 'warehouse', fresh=True)}/{name}"
-    write(rows, path)
-    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
-
-
 def historical_register_ingest(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Typed register export rows with lineage, one per input row."""
-    return _stored(RegisterChain(spark, root).historical.select(*HISTORICAL_COLUMNS), "historical", warehouse)
+    return stored_table(RegisterChain(spark, root).historical.select(*HISTORICAL_COLUMNS), "historical", warehouse)
 
 
 def cell_page_ingest(spark: SparkSession, root: str, run_time=None, warehouse: str | None = None) -> DataFrame:
@@ -55,29 +48,29 @@ def cell_page_ingest(spark: SparkSession, root: str, run_time=None, warehouse: s
 
 def action_plan_ingest(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """REST and CSV action records merged into one cleaned table."""
-    return _stored(RegisterChain(spark, root).plans, "action_plan", warehouse)
+    return stored_table(RegisterChain(spark, root).plans, "action_plan", warehouse)
 
 
 def unified_risk_history(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """CSV and API risk versions, deduplicated per record version, with
     their action plans attached."""
-    return _stored(RegisterChain(spark, root).unified, "unified", warehouse, overwrite_merge_schema)
+    return stored_table(RegisterChain(spark, root).unified, "unified", warehouse, overwrite_merge_schema)
 
 
 def monthly_snapshot_full(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Each record's latest version per calendar month, rated, in a table
     with a folder per month."""
-    return _stored(RegisterChain(spark, root, materialize=False).snapshot, "monthly", warehouse, write_partitioned)
+    return stored_table(RegisterChain(spark, root, materialize=False).snapshot, "monthly", warehouse, write_partitioned)
 
 
 def risk_lifecycle_status(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Lifecycle status per record and month (severity reading)."""
-    return _stored(RegisterChain(spark, root).status(SEVERITY), "status", warehouse, overwrite_replace_schema)
+    return stored_table(RegisterChain(spark, root).status(SEVERITY), "status", warehouse, overwrite_replace_schema)
 
 
 def risk_lifecycle_status_ordinal(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Lifecycle status with the legacy ordinal comparison direction."""
-    return _stored(RegisterChain(spark, root).status(ORDINAL), "status_ordinal", warehouse, overwrite_replace_schema)
+    return stored_table(RegisterChain(spark, root).status(ORDINAL), "status_ordinal", warehouse, overwrite_replace_schema)
 
 
 def risk_lifecycle_dense_timeline(spark: SparkSession, root: str) -> DataFrame:
@@ -268,9 +261,9 @@ def plan_csv_validation(spark: SparkSession, root: str, warehouse: str | None =
     the well-formed ones are loaded into the table ``plan_csv_validated``."""
     warehouse = warehouse or work_path(spark, "warehouse", fresh=True)
     lines = RegisterChain(spark, root).table("plan_csv_lines")
-    malformed = _stored(plans_source.validate_csv_lines(lines), "plan_csv_quarantine", warehouse, overwrite_replace_schema)
+    malformed = stored_table(plans_source.validate_csv_lines(lines), "plan_csv_quarantine", warehouse, overwrite_replace_schema)
     good = lines.join(malformed.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
-    _stored(plans_source.action_plan_ingest(None, good), "plan_csv_validated", warehouse)
+    stored_table(plans_source.action_plan_ingest(None, good), "plan_csv_validated", warehouse)
     return malformed
 
 
@@ -298,7 +291,7 @@ def register_as_of(spark: SparkSession, root: str, at=audits.DEFAULT_AS_OF_INSTA
 
 def register_quarantine(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Register rows set aside with their reasons, as a table."""
-    return _stored(audits.register_quarantine(RegisterChain(spark, root).historical_with_raw), "historical_quarantine", warehouse,
+    return stored_table(audits.register_quarantine(RegisterChain(spark, root).historical_with_raw), "historical_quarantine", warehouse,
                   overwrite_replace_schema)
 
 

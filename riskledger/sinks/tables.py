@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskledger.operators.pick import first_per_group
-from riskledger.session import checkpoint_root
+from riskledger.session import checkpoint_root, work_path
 
 
 def _jvm_fs(spark: SparkSession, path: str):
@@ -142,3 +142,13 @@ def merge_by_key(df: DataFrame, path: str, key: Sequence[str], newest_first: Seq
     merged = merged.drop(*drop).checkpoint(eager=True)
     merged.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def stored_table(rows: DataFrame, name: str, warehouse: str | None = None,
+                 write: Callable[[DataFrame, str], None] = overwrite_table) -> DataFrame:
+    """Write ``rows`` as the table ``name`` of a warehouse (default: a fresh
+    one in the shared folder) and return what is stored."""
+    spark = rows.sparkSession
+    path = f"{warehouse or work_path(spark, 'warehouse', fresh=True)}/{name}"
+    write(rows, path)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
