@@ -8,7 +8,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskledger.functions import month_start, risk_level, slugify
+from riskledger.functions import clean_key, month_start, risk_level, slugify
 from riskledger.operators.pick import first_per_group
 
 
@@ -321,3 +321,21 @@ def orphan_action_plans(plans: DataFrame, versions: DataFrame) -> DataFrame:
     orphans = p.join(referenced, "plan_id", "left_anti")
     return orphans.groupBy("plant", "plan_id").agg(
         F.count(F.lit(1)).alias("actions"), F.max("updated_at").alias("latest_update"))
+
+
+# Plan links.
+
+def broken_plan_references(candidates: DataFrame, plans: DataFrame) -> DataFrame:
+    """Plan ids of risk rows that no action plan has as written, with the rows
+    and records that use them. ``meant_plans`` are the plans whose ids are the
+    same but for case, spaces and punctuation.
+
+    Rows are counted per plan id before any join, and each plan id counts once
+    however often its actions were delivered."""
+    used = candidates.filter(F.col("plan_id").isNotNull()).groupBy("plan_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("record_id").alias("records"))
+    known = plans.filter(F.col("plan_id") != "unknown").select("plan_id").distinct()
+    alike = known.groupBy(clean_key("plan_id").alias("cleaned")).agg(F.array_sort(F.collect_list("plan_id")).alias("meant_plans"))
+    broken = used.join(known, "plan_id", "left_anti").withColumn("cleaned", clean_key("plan_id"))
+    return broken.join(alike, "cleaned", "left").select(
+        "plan_id", "rows", "records", F.coalesce("meant_plans", F.array().cast("array<string>")).alias("meant_plans"))

@@ -69,10 +69,10 @@ def align_sources(historical: DataFrame | None, api: DataFrame | None) -> DataFr
     return out
 
 
-def derive_versions(rows: DataFrame) -> DataFrame:
+def derive_versions(rows: DataFrame, columns=("segment", "area", "loaded_at", "line_id", "row_id", "source_row")) -> DataFrame:
     """Rows with a rated-or-not inherent risk, plus plant code, record id,
-    effective risk and period columns. Rows with NULL ``risk_before`` are
-    dropped."""
+    effective risk and period columns; ``columns`` are carried along. Rows with
+    NULL ``risk_before`` are dropped."""
     rows = rows.filter(F.col("risk_before").isNotNull())
     code = plant_code("plant")
     return rows.select(
@@ -80,7 +80,7 @@ def derive_versions(rows: DataFrame) -> DataFrame:
         "data_source", "update_date",
         F.year("update_date").alias("year_ref"), F.month("update_date").alias("month_ref"),
         "risk_before", "risk_after", effective_risk("risk_after", "risk_before").alias("risk"),
-        "plan_id", "saf_code", "risk_score", "segment", "area", "loaded_at", "line_id", "row_id", "source_row")
+        "plan_id", "saf_code", "risk_score", *columns)
 
 
 def version_order():

@@ -7,11 +7,14 @@ keyword arguments with documented defaults.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
+from riskledger.operators.pseudonyms import pseudonymize
 from riskledger.operators.timeline import ORDINAL, SEVERITY
-from riskledger.plans import actions, audits, followup, monthly_load, reconcile, refresh, reports
-from riskledger.plans.history import history_candidates
+from riskledger.plans import actions, audits, followup, issues, monthly_load, periods, reconcile, refresh, reports
+from riskledger.plans.history import derive_versions, history_candidates
 from riskledger.plans.register import RegisterChain, lifecycle_status
 from riskledger.session import work_path
 from riskledger.sinks.tables import (
@@ -480,6 +483,45 @@ def source_agreement(spark: SparkSession, root: str) -> DataFrame:
     return reconcile.source_agreement(chain.historical, chain.api)
 
 
+def broken_plan_references(spark: SparkSession, root: str) -> DataFrame:
+    """Plan ids of the register that no action plan has as written, with the
+    plans that they probably mean."""
+    chain = RegisterChain(spark, root)
+    return audits.broken_plan_references(chain.candidates, chain.plans)
+
+
+def record_validity_history(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """The periods during which a record's level, plan and place stayed the
+    same, as a table in which any past state can be looked up."""
+    return stored_table(periods.validity_periods(RegisterChain(spark, root).candidates), "validity", warehouse)
+
+
+def mitigation_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Share of critical risks not yet mitigated after each number of months,
+    per plant code."""
+    snapshot = RegisterChain(spark, root).snapshot
+    return reports.mitigation_curve(reports.time_to_mitigation(snapshot), snapshot)
+
+
+def recurring_issues(spark: SparkSession, root: str, min_records: int = 10) -> DataFrame:
+    """Pairs of words that the descriptions of many records share."""
+    historical = RegisterChain(spark, root).historical
+    return issues.recurring_issues(derive_versions(historical, ("area", "loaded_at", "line_id", "description")), min_records)
+
+
+def anonymized_dataset(spark: SparkSession, root: str, secret: str | None = None, warehouse: str | None = None) -> DataFrame:
+    """Copies of the snapshot, status and action-plan tables in which names,
+    identifiers and free texts are pseudonyms; returns the action plans.
+
+    The same ``secret`` gives the same pseudonyms again. Without one, a random
+    secret is used and forgotten, so later copies do not join with these."""
+    chain, secret = RegisterChain(spark, root), secret or secrets.token_hex(32)
+    warehouse = warehouse or work_path(spark, "anonymized", fresh=True)
+    stored_table(pseudonymize(chain.snapshot, secret), "snapshot", warehouse)
+    stored_table(pseudonymize(chain.status(), secret), "status", warehouse)
+    return stored_table(pseudonymize(chain.plans, secret), "action_plan", warehouse)
+
+
 def plan_record_table(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """The REST source's action records as sent, with every field that any
     record has, as a table (default: a fresh one)."""

@@ -169,6 +169,23 @@ def time_to_mitigation(snapshot: DataFrame) -> DataFrame:
                       F.col("mitigated_at").isNull().alias("censored"))
 
 
+def mitigation_curve(times: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Share of critical records not yet mitigated after each number of months
+    (the Kaplan-Meier estimate), from the rows of :func:`time_to_mitigation`.
+
+    Records that are still critical count as at risk up to their last rated
+    month. They are counted per plant code and number of months first, so the
+    windows see one row per month of the calendar at most."""
+    last = snapshot.filter(F.col("risk_level").isNotNull()).groupBy("record_id").agg(F.max(_month()).alias("last"))
+    followed = F.coalesce("months", (_month_index(F.col("last")) - _month_index(F.col("critical_since"))).cast("int"))
+    counts = times.join(last, "record_id").groupBy("plant_code", followed.alias("months")).agg(
+        F.count(F.lit(1)).alias("followed"), _count_if(~F.col("censored")).alias("mitigated"))
+    longest_first = Window.partitionBy("plant_code").orderBy(F.col("months").desc())
+    steps = counts.withColumn("at_risk", F.sum("followed").over(longest_first)).filter("mitigated > 0")
+    left = F.product(1 - F.col("mitigated") / F.col("at_risk")).over(Window.partitionBy("plant_code").orderBy("months"))
+    return steps.select("plant_code", "months", "at_risk", "mitigated", left.alias("still_critical"))
+
+
 def region_risk_rollup(snapshot: DataFrame, units: DataFrame) -> DataFrame:
     """Current (latest-month) records and critical records per region and
     unit, with region subtotals (level 1) and a grand total (level 2).

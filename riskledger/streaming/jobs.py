@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskledger.plans.register import RegisterChain
 from riskledger.session import work_path
 from riskledger.sources.tables import stream_table
+from riskledger.streaming.alerts import CriticalAlerts
 from riskledger.streaming.cells import CellPageStream
 from riskledger.streaming.plans import ActionStream, line_events, page_events
 from riskledger.streaming.register import RegisterStream
@@ -48,3 +49,11 @@ def action_plan_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
         line_events(stream_table(spark, root, "plan_csv_lines")))
     actions.run(events, f"{base}/checkpoint")
     return actions.table()
+
+
+def critical_risk_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """One alert for each arriving register row that makes a record critical."""
+    base = work_path(spark, "alert-stream", fresh=True)
+    alerts = CriticalAlerts(spark, f"{base}/tables")
+    alerts.run(stream_table(spark, root, "risk_records"), f"{base}/checkpoint")
+    return alerts.alerts()

@@ -36,7 +36,8 @@ class BatchTable:
         """All rows, or those of the micro-batches before one."""
         if self.schema and not path_exists(self.spark, self.path):
             return self.spark.createDataFrame([], f"{self.schema}, {BATCH} int")
-        rows = self.spark.read.parquet(self.path)
+        reader = self.spark.read.schema(f"{self.schema}, {BATCH} int") if self.schema else self.spark.read
+        rows = reader.parquet(self.path)
         return rows if before is None else rows.filter(F.col(BATCH) < before)
 
 

@@ -17,6 +17,6 @@ def test_readme_lists_every_job():
     listed = set(re.findall(r"`([a-z_]+)`", section))
     defined = {n for n, f in inspect.getmembers(jobs, inspect.isfunction) if f.__module__ == jobs.__name__}
     streaming = {"register_stream_snapshot", "lifecycle_status_stream", "cell_page_stream_ingest",
-                 "action_plan_stream_upsert"}
+                 "action_plan_stream_upsert", "critical_risk_alerts"}
     assert listed - streaming <= defined
     assert defined <= listed
