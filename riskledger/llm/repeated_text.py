@@ -80,8 +80,9 @@ def suffix_order(symbols: np.ndarray) -> np.ndarray:
 
 
 class Shard:
-    """The transform of some strings: ``before`` has the byte in front of each
-    suffix in order, plus one, and 0 where a string begins."""
+    """The Burrows-Wheeler transform of some strings: ``before`` has the byte in
+    front of each suffix in order, plus one, and 0 where a string begins.
+    ``order`` has the suffixes' places in the text."""
 
     def __init__(self, strings: list[bytes]):
         sizes = np.array([len(s) + 1 for s in strings])
@@ -95,28 +96,40 @@ class Shard:
         bytes_ = np.where(inner, symbols - len(strings) + 1, 0).astype(np.uint16)
         self.before = np.concatenate([[0], bytes_[:-1]]).astype(np.uint16)[self.order]
 
+    def longer(self) -> np.ndarray:
+        """For each suffix, the rank of the one that is a byte longer. Suffixes
+        that begin with one byte are in the order of what follows it, so the
+        transform alone tells the ranks."""
+        inner = np.flatnonzero(self.before)
+        rank = np.zeros(len(self.before), np.int64)
+        rank[inner[np.argsort(self.before[inner], kind="stable")]] = np.arange(len(self.before) - len(inner), len(self.before))
+        return rank
+
 
 def merge(shards: list[Shard], length: int) -> tuple[np.ndarray, np.ndarray]:
     """``(suffix, group)`` of the suffixes that begin with the same ``length``
     bytes as another one, in merged order. Suffixes are numbered by their place
-    in the shards' texts, one after the other."""
-    base = np.cumsum([0, *(len(s.order) for s in shards)])
-    suffix = np.concatenate([s.order + at for s, at in zip(shards, base[:-1], strict=True)])
-    front = np.empty(len(suffix), np.uint16)
-    front[suffix] = np.concatenate([s.before for s in shards])
-    group = np.zeros(len(suffix), np.int32)
+    in the shards' texts, one after the other.
+
+    The interleave says which shard, and which rank in it, comes next. Only
+    the transforms refine it; places in the texts are looked up at the end."""
+    base = np.cumsum([0, *(len(s.order) for s in shards)])[:-1]
+    front = np.concatenate([s.before for s in shards])
+    longer = np.concatenate([s.longer() + at for s, at in zip(shards, base, strict=True)])
+    rank, group = np.arange(len(front)), np.zeros(len(front), np.int32)
     for _ in range(length):
-        before = front.take(suffix)
+        before = front.take(rank)
         inner = np.flatnonzero(before)
         inner = inner.take(np.argsort(before.take(inner), kind="stable"))
-        before, old, suffix = before.take(inner), group.take(inner), suffix.take(inner) - 1
+        before, old, rank = before.take(inner), group.take(inner), longer.take(rank.take(inner))
         edge = np.ones(len(inner) + 1, bool)
         edge[1:-1] = (before[1:] != before[:-1]) | (old[1:] != old[:-1])
         group = np.cumsum(edge[:-1], dtype=np.int32)
         # A suffix alone in its group has its place, and so has all that extends it.
         open_ = np.flatnonzero(~(edge[:-1] & edge[1:]))
-        suffix, group = suffix.take(open_), group.take(open_)
-    return suffix, group
+        rank, group = rank.take(open_), group.take(open_)
+    places = np.concatenate([s.order + at for s, at in zip(shards, base, strict=True)])
+    return places[rank], group
 
 
 def repeats(pieces: list[tuple[int, int, bytes]], length: int) -> Iterator[tuple[int, int, int]]:

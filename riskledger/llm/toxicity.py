@@ -149,20 +149,20 @@ def score_texts(tables: np.ndarray, model: ToxicityModel, ids: np.ndarray, first
 
 
 def best_threshold(steps: np.ndarray, documents: np.ndarray, toxic: np.ndarray) -> float:
-    """The cut with the highest F1 between two of the given steps of log odds,
-    which have so many documents and toxic ones."""
+    """The log odds with the highest F1, between two of the given steps, which
+    have so many documents and toxic ones."""
     order = np.argsort(-steps)
     hits = np.cumsum(toxic[order])
     f1 = 2 * hits / (np.cumsum(documents[order]) + toxic.sum())
     k = int(np.argmax(f1))
     below = steps[order[k + 1]] + 1 if k + 1 < len(order) else steps[order[k]]
-    return float(sigmoid((steps[order[k]] + below) / 2 * STEP))
+    return float((steps[order[k]] + below) / 2 * STEP)
 
 
-def set_thresholds(model: ToxicityModel, docs: DataFrame, truth: DataFrame, least: int) -> None:
+def set_thresholds(model: ToxicityModel, docs: DataFrame, truth: DataFrame, prior: float) -> None:
     """Score all documents (id, text, lang) that have a label in ``truth`` (id,
-    label) and set the threshold of each language with ``least`` toxic ones,
-    and of the others by all languages together."""
+    label) and set the threshold of each language. To its own counts come those
+    of all languages, scaled to ``prior`` toxic documents."""
     labelled = bits_of(truth, F.xxhash64("id"))
     shared = docs.sparkSession.sparkContext.broadcast((model.tables(), model, labelled))
 
@@ -181,16 +181,21 @@ def set_thresholds(model: ToxicityModel, docs: DataFrame, truth: DataFrame, leas
         F.count("*").alias("documents"), F.sum("label").alias("toxic")).toArrow()
     langs = np.array(counts["lang"].to_pylist(), object)
     steps, documents, toxic = (counts[c].to_numpy() for c in ("step", "documents", "toxic"))
-    if toxic.sum() >= least:
-        each, place = np.unique(steps, return_inverse=True)
-        model.other_threshold = best_threshold(each, np.bincount(place, documents), np.bincount(place, toxic))
+    if not toxic.sum():
+        return
+    each, place = np.unique(steps, return_inverse=True)
+    all_documents, all_toxic = np.bincount(place, documents), np.bincount(place, toxic)
+    # Few toxic documents in all move the common threshold little from 0.5.
+    common = best_threshold(each, all_documents, all_toxic) * toxic.sum() / (toxic.sum() + prior)
+    model.other_threshold = float(sigmoid(common))
+    scale = prior / toxic.sum()
     for lang in set(langs.tolist()):
         own = langs == lang
-        if toxic[own].sum() >= least:
-            model.thresholds[lang] = best_threshold(steps[own], documents[own], toxic[own])
+        counts = [np.bincount(place[own], x[own], len(each)) + scale * y for x, y in ((documents, all_documents), (toxic, all_toxic))]
+        model.thresholds[lang] = float(sigmoid(best_threshold(each, *counts)))
 
 
-def train(docs: DataFrame, labels: DataFrame, sample: int = 8_000, calibration: float = 0.2, least: int = 20,
+def train(docs: DataFrame, labels: DataFrame, sample: int = 8_000, calibration: float = 0.2, prior: float = 20,
           id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang",
           label_column: str = "toxic") -> ToxicityModel:
     """Fit a model on the whole texts of at most ``sample`` labelled documents,
@@ -198,9 +203,9 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 8_000, calibration:
 
     The share ``calibration`` of all labelled documents, or more where the
     sample is full, is kept out of the training. All of these are scored and
-    set the threshold of each language that has ``least`` toxic ones there.
-    Other languages have that of all languages together, or 0.5 if these have
-    fewer, too. Labels that are null, or that name no document, are
+    set the threshold of each language, where all languages together weigh as
+    much as ``prior`` toxic documents of its own: the fewer a language has, the
+    closer it is to the common threshold. Labels that are null, or that name no document, are
     left out; of contradicting labels for a document, toxic counts. With no
     labels at all, every text scores the same.
     """
@@ -230,7 +235,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 8_000, calibration:
     model = fit(ids[kept_out:], toxic[kept_out:]) if len(ids) else fit([], np.zeros(1))
     if len(ids):
         first, last = (rows["order"][i].as_py() for i in (kept_out, len(ids) - 1))
-        set_thresholds(model, documents, truth.filter(~F.xxhash64("id").between(first, last)), least)
+        set_thresholds(model, documents, truth.filter(~F.xxhash64("id").between(first, last)), prior)
     return model
 
 

@@ -1,8 +1,10 @@
 import hashlib
 import random
 
+import numpy as np
+
 from riskledger.llm import queries
-from riskledger.llm.repeated_text import drop_repeated_text
+from riskledger.llm.repeated_text import Shard, drop_repeated_text, merge
 
 
 def plain(rows, length):
@@ -42,3 +44,24 @@ def test_repeated_rows_and_empty_tables(spark):
     got = drop_repeated_text(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id or 0, len(r.kept)) for r in got) == [(0, 300), (4, 300), (4, 300), (5, 0)]
     assert drop_repeated_text(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_merge_relies_on_sorted_shards():
+    rng = random.Random(2)
+    texts = [bytes(rng.choices(b"ab", k=60)) for _ in range(8)]
+    shards = [Shard(texts[:4]), Shard(texts[4:])]
+    joined = b"".join(t + b"\n" for t in texts)
+
+    def groups():
+        suffix, group = merge(shards, 7)
+        return [sorted(suffix[group == g].tolist()) for g in np.unique(group)]
+
+    want = {}
+    for at in range(len(joined) - 7):
+        if b"\n" not in joined[at:at + 7]:
+            want.setdefault(joined[at:at + 7], []).append(at)
+    want = [places for _, places in sorted(want.items()) if len(places) > 1]
+    assert groups() == want
+    mixed = np.random.default_rng(2).permutation(len(shards[1].order))
+    shards[1].order, shards[1].before = shards[1].order[mixed], shards[1].before[mixed]
+    assert groups() != want
