@@ -32,6 +32,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller itself made in this run."""
+    fs, hpath = _jvm_fs(spark, path)
+    fs.delete(hpath, True)
+
+
 def table_complete(spark: SparkSession, path: str) -> bool:
     """True when a write to ``path`` committed (its ``_SUCCESS`` marker
     exists)."""
