@@ -33,6 +33,9 @@ month months year years euro euros eur dollar dollars usd cent cents percent deg
 #: Numbers of windows start here if names are plain words in them, and if they
 #: are whole texts.
 PLAIN_NAMES, WHOLE = 1 << 40, 2 << 40
+#: Plain words that a text shorter than a window needs to be found with other
+#: numbers.
+SHORT_LEAST = 3
 NUMBER, NAME, UNIT = np.uint64(1), np.uint64(2), np.uint64(3)
 
 
@@ -106,7 +109,8 @@ def windows(column: pa.Array, width: int, least: int, known: np.ndarray | None =
     There are two sets of them: one with names as placeholders, one with names
     as plain words, which finds copies to the word and in any letter case.
 
-    A text with words but no window is one window as a whole. With the bit map
+    A text with words but no window is one window as a whole; if it is shorter
+    than a window, its numbers and units are placeholders. With the bit map
     ``known``, only windows that pass it are given, and the first place of each
     stretch of as many words as ``lengths`` has, in place of whole texts.
     """
@@ -133,21 +137,32 @@ def windows(column: pa.Array, width: int, least: int, known: np.ndarray | None =
         found.append({"text": text, "pos": pos, "at": start[good] - own, "end": start[good + width] - own, "hash": hashes[good],
                       "slots": slots[good[:, None] + np.arange(width)]})
 
-    def add_whole(text: np.ndarray, start: np.ndarray, end: np.ndarray, hashes: np.ndarray) -> None:
-        found.append({"text": text, "pos": np.full(len(text), WHOLE), "at": start - first[text], "end": end - first[text], "hash": hashes,
-                      "slots": np.zeros((len(text), width), np.uint64)})
+    # From here on, names are plain words.
+    kinds = running_sum(template)
+
+    def whole(text: np.ndarray, start: np.ndarray, end: np.ndarray) -> None:
+        """Add the words ``start`` to ``end`` as one window each."""
+        short = (end - start <= width) & (plain[end] - plain[start] >= SHORT_LEAST)
+        exact = span_hash(sums, start, end)
+        hashes = np.where(short, span_hash(kinds, start, end) + np.uint64(2), exact)
+        if known is not None:
+            some = np.flatnonzero(passing(known, hashes))
+            # The first place of equal words is enough.
+            some = some[np.unique(np.stack([text[some].astype(np.uint64), exact[some]]), axis=1, return_index=True)[1]]
+            text, start, end, short, hashes = (x[some] for x in (text, start, end, short, hashes))
+        at = start[:, None] + np.arange(width)
+        inside = short[:, None] & (at < end[:, None])
+        values = np.append(slots, np.uint64(0))[np.where(inside, at, len(slots))]
+        found.append({"text": text, "pos": WHOLE + start - first[text], "at": start - first[text], "end": end - first[text],
+                      "hash": hashes, "slots": values})
 
     if known is None:
         bare = np.setdiff1d(np.flatnonzero(size), np.concatenate([f["text"] for f in found]))
-        add_whole(bare, first[bare], first[bare + 1], span_hash(sums, first[bare], first[bare + 1]))
+        whole(bare, first[bare], first[bare + 1])
     for length in lengths:
         start = np.arange(max(len(value) - length + 1, 0))
         start = start[start + length <= np.repeat(first[1:], size)[:len(start)]]
-        hashes = span_hash(sums, start, start + length)
-        some = np.flatnonzero(passing(known, hashes))
-        text = np.searchsorted(first, start[some], "right") - 1
-        some = some[np.unique(np.stack([text.astype(np.uint64), hashes[some]]), axis=1, return_index=True)[1]]
-        add_whole(np.searchsorted(first, start[some], "right") - 1, start[some], start[some] + length, hashes[some])
+        whole(np.searchsorted(first, start, "right") - 1, start, start + length)
     return {c: np.concatenate([f[c] for f in found]) for c in found[0]}
 
 
@@ -257,7 +272,8 @@ def find_items(docs: DataFrame, benchmark: DataFrame, width: int = 8, least: int
     where it is most complete, then first. Windows need ``least`` words that
     are not placeholders. Items without a window, being short or mostly
     numbers, are found where a document has all their words in a row, be it a
-    single word. Null and empty texts are never found. Repeated rows of a document or an item count as one. Other columns
+    single word; those of fewer than ``width`` words, three of them plain, also
+    with other numbers and units. Null and empty texts are never found. Repeated rows of a document or an item count as one. Other columns
     are ignored.
     """
     spark = docs.sparkSession

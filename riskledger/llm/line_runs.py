@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from riskledger.llm.columns import BLANKS, lower_ascii
 from riskledger.llm.digest_index import id_ranges
 from riskledger.session import work_path
+from riskledger.sinks.tables import path_exists, remove_own_folder
 
 HASH = ["h1", "h2"]
 
@@ -40,49 +41,68 @@ def line_hashes(docs: DataFrame, shortest: int) -> DataFrame:
 
 
 class LineRuns:
-    """Sorted runs of ``h1, h2, owner`` under a folder of their own.
+    """Sorted runs of ``h1, h2, owner`` under a folder of their own. Runs that
+    an earlier session left there are opened and added to.
 
     ``fanout`` runs of a level are merged into one of the next. Each run is
     dealt into ``buckets``, by default as many as the session has shuffle
-    partitions: a bucket is then one file, written and merged by one task."""
+    partitions: a bucket is then one file, written and merged by one task. A
+    log beside the runs tells their levels and which ones were merged, so a run
+    counts once it is complete."""
+
+    LOG = "name string, level int, buckets int, merged array<string>"
 
     def __init__(self, spark: SparkSession, path: str, fanout: int = 3, buckets: int | None = None):
         self.spark, self.path, self.fanout = spark, path, fanout
         self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self.name = f"line_runs_{uuid.uuid4().hex[:12]}"
-        self.levels: list[list[str]] = []
-        self.written = 0
-
-    def _write(self, rows: DataFrame, level: int) -> None:
-        name = f"{self.name}_{self.written}"
-        self.written += 1
+        self.levels: dict[str, int] = {}
+        self.made: set[str] = set()
+        log = spark.read.schema(self.LOG).parquet(f"{path}/log").collect() if path_exists(spark, f"{path}/log") else []
+        gone = {name for run in log for name in run.merged}
+        for run in log:
+            if run.name not in gone:
+                self.levels[run.name], self.buckets = run.level, run.buckets
+        location = path.replace("'", "\\'")
+        for name in self.levels:
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {name} (h1 BIGINT, h2 BIGINT, owner BIGINT) USING parquet CLUSTERED BY (h1, h2) "
+                      f"SORTED BY (h1, h2) INTO {self.buckets} BUCKETS LOCATION '{location}/{name}'")
+
+    def _write(self, rows: DataFrame, level: int, merged: list[str]) -> None:
+        name = f"line_run_{uuid.uuid4().hex}"
         (rows.repartition(self.buckets, *HASH).write.format("parquet").bucketBy(self.buckets, *HASH).sortBy(*HASH)
          .option("path", f"{self.path}/{name}").saveAsTable(name))
-        while len(self.levels) <= level:
-            self.levels.append([])
-        self.levels[level].append(name)
-        if len(self.levels[level]) == self.fanout:
-            merged, self.levels[level] = self.levels[level], []
-            self._write(self.rows(merged), level + 1)
-
-    def names(self) -> list[str]:
-        return [name for level in self.levels for name in level]
+        self.spark.createDataFrame([(name, level, self.buckets, merged)], self.LOG).coalesce(1).write.mode("append").parquet(f"{self.path}/log")
+        self.made.add(name)
+        self.levels[name] = level
+        for old in merged:
+            del self.levels[old]
+            self.spark.sql(f"DROP TABLE IF EXISTS {old}")
+            if old in self.made:  # those of earlier sessions are left to their owner
+                remove_own_folder(self.spark, f"{self.path}/{old}")
+        full = [run for run, own in self.levels.items() if own == level]
+        if len(full) >= self.fanout:
+            self._write(self.rows(full), level + 1, full)
 
     def rows(self, names: list[str] | None = None) -> DataFrame:
         """The runs as plain files, for joins that may have to split hot lines."""
         return self.spark.read.schema("h1 long, h2 long, owner long").parquet(
-            *(f"{self.path}/{name}" for name in names or self.names()))
+            *(f"{self.path}/{name}" for name in names or self.levels))
 
     def add(self, lines: DataFrame) -> None:
         """Take in the lines of documents that come after all earlier ones."""
         new = lines.filter(F.col("h2").isNotNull()).groupBy(*HASH).agg(F.min("id").alias("owner"))
-        for name in self.names():
+        for name in self.levels:
             new = new.join(self.spark.table(name).hint("merge"), HASH, "left_anti")
-        self._write(new, 0)
+        self._write(new, 0, [])
+
+    def close(self) -> None:
+        """Take the runs out of the catalog; their files stay."""
+        for name in self.levels:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 def drop_known_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                     shortest: int = 10, batches: int = 4) -> DataFrame:
+                     shortest: int = 10, batches: int = 4, history: str | None = None) -> DataFrame:
     """All rows and columns of ``docs``, where each text has lost every line
     that a document with a smaller id has too, with ``n_lines`` before that
     and ``n_dropped``.
@@ -92,6 +112,10 @@ def drop_known_lines(docs: DataFrame, id_column: str = "doc_id", text_column: st
     A null or empty text is one empty line. Rows with equal ids count as one
     document. A document without an id loses the lines that any other has.
     Input columns named ``n_lines`` or ``n_dropped`` are replaced.
+
+    With ``history``, a folder that keeps the runs, texts also lose the lines
+    of documents that earlier calls took in; ids must then grow from call to
+    call. Taking in the same documents again changes nothing.
     """
     spark = docs.sparkSession
     names = [c for c in docs.columns if c not in (text_column, "n_lines", "n_dropped")]
@@ -100,9 +124,10 @@ def drop_known_lines(docs: DataFrame, id_column: str = "doc_id", text_column: st
     stored = work_path(spark, "line-hashes", fresh=True)
     line_hashes(docs, shortest).write.parquet(stored)
     lines = spark.read.parquet(stored)
-    runs = LineRuns(spark, work_path(spark, "line-runs", fresh=True))
+    runs = LineRuns(spark, history or work_path(spark, "line-runs", fresh=True))
     for part in id_ranges(docs, "id", batches):
         runs.add(lines.filter(part))
+    runs.close()
     known = lines.join(runs.rows(), HASH, "left")
     flags = known.select(
         "id", "text_hash", F.struct("position", (F.col("h2").isNull() | F.col("owner").eqNullSafe(F.col("id"))).alias("stays")).alias("line"))

@@ -35,12 +35,13 @@ def test_changed_passages(spark):
 
 def test_items_without_windows(spark):
     texts = {1: "they ask: What is 7 times 8? and again what is 7 times 8", 2: "what is 7 times 9", 3: "what is 7", 4: "times 8",
-             5: FILLER + "3 5 7 11 13 17 19 23 29 next", 6: "3 5 7 11 13 17 19 23 31 next", 7: "Why?"}
+             5: FILLER + "3 5 7 11 13 17 19 23 29 next", 6: "3 5 7 11 13 17 19 23 31 next", 7: "Why?",
+             8: "so what is 12 times 30, and what is 7 times 8", 9: "what is 7 times 7", 10: "what is seven times 8"}
     items = [(1, "What is 7 times 8?"), (2, "3 5 7 11 13 17 19 23 29 next"), (3, "why"), (4, "?!")]
     found = find_items(spark.createDataFrame(list(texts.items()), "doc_id long, text string"),
                        spark.createDataFrame(items, "item_id long, text string")).collect()
     assert sorted((r.doc_id, r.item_id, r.at_word, r.n_words, r.share, r.exact) for r in found) == [
-        (1, 1, 2, 5, 1.0, True), (5, 2, len(FILLER.split()), 10, 1.0, True), (7, 3, 0, 1, 1.0, True)]
+        (1, 1, 2, 5, 1.0, True), (2, 1, 0, 5, 1.0, False), (5, 2, len(FILLER.split()), 10, 1.0, True), (7, 3, 0, 1, 1.0, True), (8, 1, 7, 5, 1.0, True)]
 
 
 def test_letter_case(spark):

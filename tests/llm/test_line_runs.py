@@ -39,3 +39,19 @@ def test_repeated_rows_and_missing_ids(spark):
     assert sorted((r.doc_id or 0, r.text, r.n_dropped) for r in got) == [
         (0, "only here, really", 1), (1, "a line of text", 0), (1, "a line of text", 0), (1, "new\na line of text", 0), (2, "", 0)]
     assert drop_known_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_a_later_session_adds_to_the_runs(spark, tmp_path):
+    history = str(tmp_path / "runs")
+
+    def kept(session, rows):
+        docs = session.createDataFrame(rows, "doc_id long, text string")
+        return {r.doc_id: r.text for r in drop_known_lines(docs, batches=2, history=history).collect()}
+
+    first = [(i, f"the line of document {i}\na line that all have") for i in range(6)]
+    assert kept(spark, first)[5] == "the line of document 5"
+    later = [(i, f"the line of document {i - 6}\nand one more of {i}") for i in range(6, 12)]
+    for _ in range(2):
+        assert kept(spark.newSession(), later) == {i: f"and one more of {i}" for i in range(6, 12)}
+    assert kept(spark, first)[0] == first[0][1]
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("line_run_")]
