@@ -2,9 +2,13 @@
 for the tests."""
 
 import datetime as dt
+import json
+import tracemalloc
+
+import pyarrow as pa
 
 from riskledger.plans.models import critical_count_forecast
-from riskledger.sources.cells import merge_cell_rows
+from riskledger.sources.cells import CELLS_AT_ONCE, _explode_pages, merge_cell_rows
 from riskledger.sources.plans import split_fields, unquote
 
 
@@ -32,6 +36,26 @@ def test_cell_without_header(spark):
     assert sorted((r.row_id, r["item"]) for r in got) == [("1", "7"), ("2", None)]
 
 
+def test_cells_of_many_pages_are_not_held_at_once():
+    body = json.dumps([[{"header": "Item", "value": f"{row}-{cell}", "row_id": row} for cell in range(10)] for row in range(100)])
+
+    def walk(pages: int) -> tuple[int, int]:
+        """Cells found, and the most memory that they took in Python."""
+        batch = pa.RecordBatch.from_pydict({
+            "batch_id": pa.array([1] * pages, pa.int64()), "source_unit": ["P"] * pages,
+            "page": pa.array(range(pages), pa.int32()), "body": [body] * pages})
+        tracemalloc.start()
+        sizes = [cells.num_rows for cells in _explode_pages(iter([batch]))]
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert max(sizes) <= CELLS_AT_ONCE
+        return sum(sizes), peak
+
+    (few, low), (many, high) = walk(20), walk(60)
+    assert (few, many) == (20_000, 60_000)
+    assert high < 1.5 * low
+
+
 def test_forecast_follows_the_whole_series(spark):
     first = dt.date(2020, 1, 1)
     months = [(first.year + m // 12, m % 12 + 1, m + 1) for m in range(60)]
