@@ -182,11 +182,17 @@ def _among(known: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (np.append(known, 0)[at] == keys) & (at < len(known))
 
 
-def gather(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Slices of an array one after the other, and where each begins (with
-    one entry more than slices)."""
+def positions(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions inside slices one after the other, and where those of
+    each slice begin (with one entry more than slices)."""
     before = np.concatenate([[0], np.cumsum(ends - starts)])
-    return values[np.repeat(starts - before[:-1], ends - starts) + np.arange(before[-1])], before
+    return np.repeat(starts - before[:-1], ends - starts) + np.arange(before[-1]), before
+
+
+def gather(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The slices of an array, as :func:`positions` has them."""
+    at, before = positions(starts, ends)
+    return values[at], before
 
 
 class BoundaryEncoder(FragmentEncoder):

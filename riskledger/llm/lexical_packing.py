@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskledger.llm.bpe import BoundaryEncoder, gather, token_bytes, worker_encoder
+from riskledger.llm.bpe import BoundaryEncoder, gather, positions, token_bytes, worker_encoder
 from riskledger.llm.stages import stored
 from riskledger.llm.texts import blocks, flat, mix
 from riskledger.llm.workers import ship_package
@@ -62,15 +62,24 @@ class ShardIndex:
         self.document, self.weight = document[order], weight[order]
         self.posting = np.searchsorted(self.term[order], np.arange(len(idf) + 1))
         self.first = np.searchsorted(document, np.arange(len(bounds)))
+        self.held = len(bounds) - 1  # documents with postings
+
+    def drop_used(self, unused: np.ndarray) -> None:
+        """Take the postings of used documents out of the index."""
+        kept = unused[self.document]
+        self.posting = np.append(0, np.cumsum(kept))[self.posting]
+        self.document, self.weight = self.document[kept], self.weight[kept]
+        self.held = np.count_nonzero(unused)
 
     def neighbours(self, seed: int, unused: np.ndarray) -> np.ndarray:
         """The unused documents, those that answer the terms of ``seed`` best
         first; ties and documents without a common term in their own order."""
-        terms = self.term[self.first[seed]:self.first[seed + 1]]
-        documents, _ = gather(self.document, self.posting[terms], self.posting[terms + 1])
-        weights, _ = gather(self.weight, self.posting[terms], self.posting[terms + 1])
-        score = np.bincount(documents, weights, len(unused))
         left = np.flatnonzero(unused)
+        if 8 * len(left) < 7 * self.held:  # seldom enough to cost less than it saves
+            self.drop_used(unused)
+        terms = self.term[self.first[seed]:self.first[seed + 1]]
+        at, _ = positions(self.posting[terms], self.posting[terms + 1])
+        score = np.bincount(self.document[at], self.weight[at], len(unused))
         return left[np.argsort(-score[left], kind="stable")]
 
 
@@ -91,7 +100,7 @@ def fill_windows(index: ShardIndex, lengths: np.ndarray, window: int) -> Iterato
             if offset == room:
                 break
             if near is None:  # the first document of a window is its seed
-                near = iter(index.neighbours(document, unused).tolist())
+                near = map(int, index.neighbours(document, unused))
             document, start = next(near), 0
             unused[document] = False
         left, sequence = left - room, sequence + 1

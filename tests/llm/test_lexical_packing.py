@@ -37,6 +37,16 @@ def test_scores_equal_plain_bm25():
     assert np.allclose([score(documents[0], documents[d]) for d in got], [score(documents[0], documents[d]) for d in want])
 
 
+def test_used_documents_leave_the_index():
+    rng = np.random.default_rng(2)
+    documents = [rng.integers(0, 30, 20) for _ in range(80)]
+    index, _ = shard(documents)
+    size, everything = len(index.document), index.neighbours(0, np.arange(80) > 0)
+    unused = np.arange(80) % 4 == 1
+    assert index.neighbours(0, unused).tolist() == [d for d in everything.tolist() if unused[d]]
+    assert len(index.document) < size / 3
+
+
 def check(rows, texts, window):
     """Each token in one piece, no gaps in sequences, lengths as promised."""
     tokenizer = Tokenizer.from_file(PATH)
