@@ -7,8 +7,8 @@ cannot repeat. What is left is dealt out by landmark in short pieces.
 
 Every task cuts its pieces into shards and gives each a Burrows-Wheeler
 transform. The transforms are merged without sorting all suffixes again: they
-begin interleaved in any way, and one pass over the bytes in front of the
-suffixes refines the interleave from the order by h bytes to that by h + 1.
+begin interleaved in any way, and one pass over the k bytes in front of the
+suffixes refines the interleave from the order by h bytes to that by h + k.
 The boundaries that appear on the way are the common prefixes. Suffixes that
 stand alone between two of them are settled; those that still share a group
 after ``length`` passes start with the same string.
@@ -20,11 +20,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskledger.llm.bit_filter import bits_of, passing, sift
-from riskledger.llm.texts import blocks, flat, running_hash, span_hash
+from riskledger.llm.texts import blocks, flat, running_hash, span_hash, window_hash
 from riskledger.llm.workers import ship_package
 from riskledger.session import work_path
 
@@ -34,48 +35,59 @@ WINDOW = 32
 LANDMARK_BITS = 1 << 27
 #: Bytes of pieces that are merged at once, few enough for the cache of a core,
 #: and their number of shards.
-MERGE_BYTES, SHARDS = 100_000, 2
+MERGE_BYTES, SHARDS = 60_000, 2
+#: Bytes of text that are hashed at once, for the same reason.
+BLOCK_BYTES = 250_000
+#: Pieces that a task remembers, in 32 MB.
+SEEN = 1 << 20
+#: Most bytes by which one pass refines the interleave, a power of two.
+STEP = 8
 
 
 def landmarks(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """``(text, start, end, landmark)`` of pieces: each holds the strings of
     ``length`` bytes, one after the other, that have the same landmark."""
-    n = len(data) - WINDOW + 1
+    n = len(data) - length + 1  # strings, those across two texts included
     none = np.zeros(0, np.int64)
     if n < 1:
         return none, none, none, none.view(np.uint64)
-    at = np.arange(n)
-    value = span_hash(running_hash(data), at, at + WINDOW)
-    least, place, size, width = value, at, 1, length - WINDOW + 1
+    value = least = window_hash(running_hash(data), WINDOW)
+    size, width = 1, length - WINDOW + 1
     while size < width:
         step = min(size, width - size)
-        if len(least) <= step:
-            return none, none, none, none.view(np.uint64)
-        first = least[:-step] <= least[step:]  # the leftmost of equal ones
-        least, place = np.where(first, least[:-step], least[step:]), np.where(first, place[:-step], place[step:])
+        least = np.minimum(least[:-step], least[step:])
         size += step
-    text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    start = np.flatnonzero(text[:len(place)] == text[length - 1:][:len(place)])
-    if not len(start):
-        return none, none, none, none.view(np.uint64)
-    new = np.flatnonzero(np.concatenate([[True], place[start][1:] != place[start][:-1]]))
-    last = np.append(new[1:], len(start)) - 1
-    own = text[start[new]]
-    return own, start[new] - offsets[own], start[last] + length - offsets[own], value[place[start[new]]]
+    # Of equal least windows the leftmost counts. The next string has another
+    # one if its least hash differs or if that window was at its very start.
+    new = np.ones(n + 1, bool)
+    new[1:-1] = (least[1:] != least[:-1]) | (value[:n - 1] == least[:-1])
+    long = np.flatnonzero(np.diff(offsets) >= length)
+    new[offsets[long]] = new[offsets[long + 1] - length + 1] = True
+    start = np.flatnonzero(new)
+    start, after = start[:-1], start[1:]
+    text = np.searchsorted(offsets, start, "right") - 1
+    inside = np.flatnonzero(start + length <= offsets[text + 1])
+    text, start, after = text[inside], start[inside], after[inside]
+    return text, start - offsets[text], after - 1 + length - offsets[text], least[start]
 
 
 def suffix_order(symbols: np.ndarray) -> np.ndarray:
     """Positions of all suffixes in order, by doubling the compared length."""
-    rank, step = symbols.astype(np.int64), 1
+    bits = int(symbols.max() + 1).bit_length()
+    key, step = symbols + 1, 1
+    while 2 * step * bits < 64:  # the first keys hold as many symbols as fit
+        near, key = key, key << step * bits
+        key[:-step] |= near[step:]
+        step *= 2
     while True:
-        key = rank * (len(rank) + 1 + int(rank.max()))
-        key[:-step] += rank[step:] + 1
         order = np.argsort(key)
         ranked = key[order]
         rank = np.empty_like(key)
         rank[order] = np.cumsum(np.concatenate([[0], ranked[1:] != ranked[:-1]]))
         if rank[order[-1]] == len(rank) - 1:
             return order
+        key = rank * (len(rank) + 1)
+        key[:-step] += rank[step:] + 1
         step *= 2
 
 
@@ -106,18 +118,34 @@ class Shard:
         return rank
 
 
+def further(front: np.ndarray, longer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``front`` numbers the strings of some width in front of the suffixes in
+    their order, with 0 where a text has less than that, and ``longer`` has the
+    ranks of the suffixes that begin with them. Both for twice the width."""
+    ahead = front.take(longer).astype(np.int64)
+    both = np.where((ahead > 0) & (front > 0), ahead * (int(front.max()) + 1) + front, 0)
+    found, number = np.unique(both, return_inverse=True)
+    return number.astype(np.min_scalar_type(len(found))), longer.take(longer)
+
+
 def merge(shards: list[Shard], length: int) -> tuple[np.ndarray, np.ndarray]:
     """``(suffix, group)`` of the suffixes that begin with the same ``length``
     bytes as another one, in merged order. Suffixes are numbered by their place
     in the shards' texts, one after the other.
 
     The interleave says which shard, and which rank in it, comes next. Only
-    the transforms refine it; places in the texts are looked up at the end."""
+    the transforms refine it, by up to ``STEP`` bytes at once; places in the
+    texts are looked up at the end."""
     base = np.cumsum([0, *(len(s.order) for s in shards)])[:-1]
     front = np.concatenate([s.before for s in shards])
     longer = np.concatenate([s.longer() + at for s, at in zip(shards, base, strict=True)])
-    rank, group = np.arange(len(front)), np.zeros(len(front), np.int32)
-    for _ in range(length):
+    rank, group, step = np.arange(len(front)), np.zeros(len(front), np.int32), 1
+    while length:
+        if step < STEP and length % (2 * step) == 0:
+            front, longer = further(front, longer)
+            step *= 2
+            continue
+        length -= step
         before = front.take(rank)
         inner = np.flatnonzero(before)
         inner = inner.take(np.argsort(before.take(inner), kind="stable"))
@@ -157,6 +185,40 @@ def repeats(pieces: list[tuple[int, int, bytes]], length: int) -> Iterator[tuple
             yield document, start + int(inside[a]), start + int(inside[b]) + length
 
 
+class SeenPieces:
+    """Remembers the pieces of a task, each in the place that its digest gives,
+    where a later one replaces it. A forgotten piece only means more to merge."""
+
+    def __init__(self, size: int = SEEN):
+        self.table = np.full((size, 4), np.iinfo(np.int64).max)
+
+    def earlier(self, rows: np.ndarray, at: np.ndarray) -> np.ndarray:
+        known = self.table[at]
+        return ((known[:, :2] == rows[:, :2]).all(axis=1)
+                & ((known[:, 2] < rows[:, 2]) | (known[:, 2] == rows[:, 2]) & (known[:, 3] < rows[:, 3])))
+
+    def add(self, landmark: np.ndarray, digest: np.ndarray, document: np.ndarray, start: np.ndarray) -> np.ndarray:
+        """Which pieces surely start earlier as well, in a smaller document or
+        further ahead in the same one."""
+        rows = np.stack([landmark.view(np.int64), digest.view(np.int64), document, start], axis=1)
+        at = (digest % np.uint64(len(self.table))).astype(np.int64)
+        settled = self.earlier(rows, at)
+        new = np.flatnonzero(~settled)[::-1]  # of equal ones the first is written last, and stays
+        self.table[at[new]] = rows[new]
+        settled[new] = self.earlier(rows[new], at[new])
+        return settled
+
+
+def joined(text: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(text, start, end)`` of the runs that spans cover. Spans are in order
+    of text and start; those that touch are one run."""
+    if not len(text):
+        return text, start, end
+    reach = np.maximum.accumulate(end + (text << 40)) - (text << 40)
+    new = np.flatnonzero(np.concatenate([[True], (text[1:] != text[:-1]) | (start[1:] > reach[:-1])]))
+    return text[new], start[new], reach[np.append(new[1:], len(text)) - 1]
+
+
 def drop_repeated_text(docs: DataFrame, length: int = 100, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``id, n_bytes, spans, kept`` per row: the UTF-8 length of the text, the
     removed ``(start, end)`` runs of bytes, and the bytes that are left.
@@ -177,9 +239,10 @@ def drop_repeated_text(docs: DataFrame, length: int = 100, id_column: str = "doc
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch, "text", 2_000_000):
-                found, n = np.unique(landmarks(*flat(block.column("text")), length)[3], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["landmark", "n"])
+            found = [landmarks(*flat(block.column("text")), length)[3] for block in blocks(batch, "text", BLOCK_BYTES)]
+            if found:
+                landmark, n = np.unique(np.concatenate(found), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(landmark.view(np.int64)), pa.array(n)], ["landmark", "n"])
 
     repeated = (named.select("text").mapInArrow(count, "landmark long, n long").groupBy("landmark")
                 .agg(F.sum("n").alias("n")).filter("n > 1"))
@@ -187,28 +250,25 @@ def drop_repeated_text(docs: DataFrame, length: int = 100, id_column: str = "doc
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Pieces at repeated landmarks. Of equal pieces only the first is sent
-        on; for a later one it is settled that all of it repeats."""
-        seen: dict[tuple[int, int], tuple[int, int]] = {}
+        on; for a later one it is settled that all of it repeats, so it needs
+        to meet no other and has no bytes."""
+        seen = SeenPieces()
         for batch in batches:
-            for block in blocks(batch, "text", 2_000_000):
+            for block in blocks(batch, "text", BLOCK_BYTES):
                 data, offsets = flat(block.column("text"))
                 text, start, end, landmark = landmarks(data, offsets, length)
                 good = np.flatnonzero(passing(known.value, landmark))
                 text, start, end, landmark = text[good], start[good], end[good], landmark[good]
-                begin = offsets[text] + start
-                digest = span_hash(running_hash(data), begin, begin + end - start)
-                ids = block.column("id").to_numpy()[text]
-                raw, out = data.tobytes(), []
-                for place, key, a, b in zip(zip(ids.tolist(), start.tolist(), strict=True), zip(landmark.tolist(), digest.tolist(), strict=True),
-                                            begin.tolist(), (begin + end - start).tolist(), strict=True):
-                    earlier = key in seen and seen[key] < place
-                    out.append(None if earlier else raw[a:b])
-                    if not earlier:
-                        seen[key] = place
-                # Settled pieces need not meet others.
-                deal = np.where([p is None for p in out], begin, landmark.view(np.int64)) if out else begin
+                ids, begin = block.column("id").to_numpy(), offsets[text]
+                settled = seen.add(landmark, span_hash(running_hash(data), begin + start, begin + end), ids[text], start)
+                sent, raw = np.flatnonzero(~settled), data.tobytes()
+                pieces = [raw[a:b] for a, b in zip((begin + start)[sent].tolist(), (begin + end)[sent].tolist(), strict=True)]
+                runs = joined(text[settled], start[settled], end[settled])
+                # Settled runs are dealt by their document, which spreads those of copies.
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(deal.astype(np.int64)), pa.array(out, pa.binary()), pa.array(ids, pa.int64()), pa.array(start), pa.array(end)],
+                    [pa.array(np.concatenate([landmark[sent].view(np.int64), ids[runs[0]]])),
+                     pa.array(pieces + [None] * len(runs[0]), pa.binary()), pa.array(ids[np.concatenate([text[sent], runs[0]])], pa.int64()),
+                     pa.array(np.concatenate([start[sent], runs[1]])), pa.array(np.concatenate([end[sent], runs[2]]))],
                     ["landmark", "piece", "id", "start", "end"])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -255,20 +315,19 @@ def drop_repeated_text(docs: DataFrame, length: int = 100, id_column: str = "doc
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch, "text", 2_000_000):
-                runs, kept, sizes = [], [], []
-                for text, spans in zip(block.column("text").to_pylist(), block.column("spans").to_pylist(), strict=True):
-                    raw, merged = (text or "").encode(), []
-                    for span in spans or []:
-                        if merged and span["start"] <= merged[-1]["end"]:
-                            merged[-1]["end"] = max(merged[-1]["end"], span["end"])
-                        else:
-                            merged.append(span)
-                    edges = [0, *(x for s in merged for x in (s["start"], s["end"])), len(raw)]
-                    runs.append(merged)
-                    kept.append(b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
-                    sizes.append(len(raw))
+                data, offsets = flat(block.column("text"))
+                spans = block.column("spans")
+                text = np.repeat(np.arange(len(spans)), pc.fill_null(pc.list_value_length(spans), 0).to_numpy())
+                text, start, end = joined(text, *(c.to_numpy() for c in spans.flatten().flatten()))
+                bounds = np.searchsorted(text, np.arange(len(spans) + 1))
+                raw, starts, ends, kept = data.tobytes(), start.tolist(), end.tolist(), []
+                for at, stop, a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+                    one = raw[at:stop]
+                    kept.append(b"".join(one[x:y] for x, y in zip([0, *ends[a:b]], [*starts[a:b], len(one)], strict=True)))
+                runs = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.StructArray.from_arrays(
+                    [pa.array(start), pa.array(end)], fields=[*spans.type.value_type]))
                 yield pa.RecordBatch.from_arrays(
-                    [block.column("id"), pa.array(sizes, pa.int64()), pa.array(runs, block.column("spans").type), pa.array(kept, pa.binary())],
+                    [block.column("id"), pa.array(np.diff(offsets)), runs.cast(spans.type), pa.array(kept, pa.binary())],
                     ["id", "n_bytes", "spans", "kept"])
 
     touched, whole = sift(rows, "id", found.select("id"))

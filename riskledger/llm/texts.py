@@ -105,6 +105,13 @@ def span_hash(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
     return mix((sums[ends] - sums[starts]) * _powers(len(sums))[1][starts])
 
 
+def window_hash(sums: np.ndarray, width: int) -> np.ndarray:
+    """:func:`span_hash` of every span of ``width`` bytes."""
+    value = sums[width:] - sums[:-width]
+    value *= _powers(len(sums))[1][:len(value)]
+    return mix(value)
+
+
 def shingles(word_hash: np.ndarray, width: int) -> np.ndarray:
     """A hash of each run of ``width`` words (shorter by width - 1)."""
     n = len(word_hash) - width + 1

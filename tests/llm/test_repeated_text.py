@@ -4,7 +4,7 @@ import random
 import numpy as np
 
 from riskledger.llm import queries
-from riskledger.llm.repeated_text import Shard, drop_repeated_text, merge
+from riskledger.llm.repeated_text import SeenPieces, Shard, drop_repeated_text, joined, merge
 
 
 def plain(rows, length):
@@ -65,3 +65,26 @@ def test_merge_relies_on_sorted_shards():
     mixed = np.random.default_rng(2).permutation(len(shards[1].order))
     shards[1].order, shards[1].before = shards[1].order[mixed], shards[1].before[mixed]
     assert groups() != want
+
+
+def test_merge_refines_by_several_bytes_at_once(monkeypatch):
+    shared = bytes(random.Random(3).choices(range(256), k=150))
+    shards = [Shard([b"a" + shared]), Shard([shared + b"b"])]
+    passes, argsort = [], np.argsort
+    monkeypatch.setattr(np, "argsort", lambda *a, **b: passes.append(a) or argsort(*a, **b))
+    suffix, group = merge(shards, 100)
+    assert len(suffix) == 2 * 51 and (np.bincount(group)[np.unique(group)] == 2).all()
+    assert len(passes) < 20
+
+
+def test_only_later_pieces_are_settled():
+    seen = SeenPieces(4)
+    add = lambda *rows: seen.add(*(np.array(c, t) for c, t in zip(zip(*rows), (np.uint64, np.uint64, np.int64, np.int64)))).tolist()
+    assert add((7, 1, 5, 30), (7, 1, 5, 90), (7, 2, 6, 0)) == [False, True, False]
+    assert add((7, 1, 5, 30), (7, 1, 4, 99), (8, 1, 9, 0)) == [False, False, False]  # itself, an earlier one, another landmark
+    assert add((7, 2, 6, 1), (7, 6, 9, 0), (7, 3, -1, 0)) == [True, False, False]
+
+
+def test_touching_spans_are_one_run():
+    spans = np.array([[0, 0, 100], [0, 20, 50], [0, 100, 130], [0, 131, 140], [2, 5, 9]])
+    assert np.stack(joined(*spans.T), axis=1).tolist() == [[0, 0, 130], [0, 131, 140], [2, 5, 9]]
