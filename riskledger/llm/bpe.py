@@ -33,7 +33,10 @@ LONGEST_KNOWN = 64
 
 #: Characters that need no normalising and that every Unicode version sorts
 #: alike. Without "<" no special token can be among them.
-PLAIN = "[!-;=-~À-ÖØ-öø-ÿ]"
+PLAIN = re.findall("[!-;=-~À-ÖØ-öø-ÿ]", "".join(map(chr, range(256))))
+#: Their bytes in UTF-8, which make up no other character.
+PLAIN_BYTE = np.zeros(256, bool)
+PLAIN_BYTE[[*"".join(PLAIN).encode()]] = True
 #: The split pattern of byte-level tokenisers of this kind.
 BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -98,9 +101,6 @@ class FragmentEncoder:
     Fragments are told apart by 64-bit hashes; the ids of those met so far lie
     one after the other in one array."""
 
-    #: Fragments that :meth:`encode_plain` can encode.
-    plain = re.compile(f"{PLAIN}+")
-
     def __init__(self, tokenizer_json: str, dtype: str = "<u4"):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
@@ -113,6 +113,7 @@ class FragmentEncoder:
 
     def forget(self) -> None:
         self.known = np.zeros(0, np.uint64)
+        self.row = np.zeros(0, np.int64)  # of each known fragment in ``place``
         self.place = np.zeros((0, 2), np.int64)  # start and end of a fragment's ids
         self.ids = np.zeros(0, self.dtype)
 
@@ -120,26 +121,31 @@ class FragmentEncoder:
         """As :func:`riskledger.llm.texts.words`."""
         raise NotImplementedError
 
-    def encode_plain(self, fragments: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def plain(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Which of the fragments that lie one after the other in ``data``
+        :meth:`encode_plain` can encode."""
+        return np.logical_and.reduceat(PLAIN_BYTE[data], starts)
+
+    def encode_plain(self, fragments: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         raise NotImplementedError
 
     def encode_new(self, fragments: list[bytes]) -> np.ndarray:
         """Append the ids of each fragment and return their places."""
         places, found, size = np.zeros((len(fragments), 2), np.int64), [self.ids], len(self.ids)
-        texts = [f.decode() for f in fragments]
-        fits = np.array([self.plain.fullmatch(t) is not None for t in texts], bool)
+        starts = np.cumsum([0, *map(len, fragments)])[:-1]
+        fits = self.plain(np.frombuffer(b"".join(fragments), np.uint8), starts)
         for rows, encode in ((np.flatnonzero(fits), self.encode_plain), (np.flatnonzero(~fits), self.encode_any)):
             for at in range(0, len(rows), 20_000):
                 some = rows[at:at + 20_000]
-                ids, ends = encode([texts[i] for i in some.tolist()])
+                ids, ends = encode([fragments[i] for i in some.tolist()])
                 places[some] = size + np.stack([np.append(0, ends[:-1]), ends], axis=1)
                 found.append(ids.astype(self.dtype))
                 size += len(ids)
         self.ids = np.concatenate(found)
         return places
 
-    def encode_any(self, fragments: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(fragments, add_special_tokens=False)]
+    def encode_any(self, fragments: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        found = [x.ids for x in self.tokenizer.encode_batch_fast([f.decode() for f in fragments], add_special_tokens=False)]
         return np.array([i for ids in found for i in ids], self.dtype), np.cumsum([*map(len, found)])
 
     def encode_block(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -153,16 +159,18 @@ class FragmentEncoder:
         keys = span_hash(running_hash(data), starts, ends)
         place = np.zeros((len(starts), 2), np.int64)
         short = np.flatnonzero(ends - starts <= LONGEST_KNOWN)
-        unique, at, which = np.unique(keys[short], return_index=True, return_inverse=True)
-        new = np.flatnonzero(~_among(self.known, unique))
+        unique, which = np.unique(keys[short], return_inverse=True)
+        at = np.searchsorted(self.known, unique)
+        new = np.flatnonzero((np.append(self.known, np.uint64(0))[at] != unique) | (at == len(self.known)))
         if len(new):
-            at = short[at[new]]
-            self.known = np.concatenate([self.known, unique[new]])
+            some = np.empty(len(unique), np.int64)
+            some[which] = short  # of each distinct fragment one occurrence
+            some = some[new]
+            self.known = np.insert(self.known, at[new], unique[new])
+            self.row = np.insert(self.row, at[new], len(self.place) + np.arange(len(new)))
             self.place = np.concatenate([self.place, self.encode_new(
-                [raw[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist(), strict=True)])])
-            order = np.argsort(self.known, kind="stable")
-            self.known, self.place = self.known[order], self.place[order]
-        place[short] = self.place[np.searchsorted(self.known, unique)][which]
+                [raw[a:b] for a, b in zip(starts[some].tolist(), ends[some].tolist(), strict=True)])])
+        place[short] = self.place[self.row[np.searchsorted(self.known, unique)][which]]
         kept = len(self.ids)
         long = np.flatnonzero(ends - starts > LONGEST_KNOWN)
         if len(long):
@@ -177,11 +185,6 @@ class FragmentEncoder:
         return [raw[size * a:size * b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
 
 
-def _among(known: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    at = np.searchsorted(known, keys)
-    return (np.append(known, 0)[at] == keys) & (at < len(known))
-
-
 def positions(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The positions inside slices one after the other, and where those of
     each slice begin (with one entry more than slices)."""
@@ -198,10 +201,6 @@ def gather(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np
 class BoundaryEncoder(FragmentEncoder):
     """Cuts before white space where the vocabulary forces a boundary."""
 
-    # One blank, then no other: such fragments have a boundary between them
-    # in any order.
-    plain = re.compile(f"[ \n]{PLAIN}+")
-
     def __init__(self, tokenizer_json: str, dtype: str = "<u4"):
         super().__init__(tokenizer_json, dtype)
         table = token_bytes(tokenizer_json)
@@ -212,14 +211,22 @@ class BoundaryEncoder(FragmentEncoder):
 
     def split(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         begins = np.zeros(len(data) + 1, bool)
-        begins[1:-1] = self.forced[data[:-1], data[1:]]
+        blank = np.flatnonzero(BLANK[data[1:]])
+        begins[blank + 1] = self.forced[data[blank], data[blank + 1]]
         begins[offsets] = True
         starts = np.flatnonzero(begins[:-1])
         return starts, np.append(starts[1:], len(data))[:len(starts)], np.searchsorted(starts, offsets)
 
-    def encode_plain(self, fragments: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids, ends = self.merges.encode("".join(fragments))
-        return ids, np.searchsorted(ends, np.cumsum([len(f.encode()) for f in fragments])) + 1
+    def plain(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """One blank, then no other: such fragments have a boundary between
+        them in any order."""
+        fits = PLAIN_BYTE[data]
+        fits[starts] = (data[starts] == ord(" ")) | (data[starts] == ord("\n"))
+        return np.logical_and.reduceat(fits, starts) & (np.diff(starts, append=len(data)) > 1)
+
+    def encode_plain(self, fragments: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        ids, ends = self.merges.encode(b"".join(fragments).decode())
+        return ids, np.searchsorted(ends, np.cumsum([*map(len, fragments)])) + 1
 
     def decode(self, ids: bytes) -> str:
         which = np.frombuffer(ids, self.dtype).astype(np.int64)

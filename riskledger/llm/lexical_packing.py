@@ -79,7 +79,7 @@ class ShardIndex:
             self.drop_used(unused)
         terms = self.term[self.first[seed]:self.first[seed + 1]]
         at, _ = positions(self.posting[terms], self.posting[terms + 1])
-        score = np.bincount(self.document[at], self.weight[at], len(unused))
+        score = np.bincount(self.document.take(at), self.weight.take(at), len(unused))
         return left[np.argsort(-score[left], kind="stable")]
 
 

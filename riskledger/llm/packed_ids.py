@@ -159,8 +159,8 @@ class WordEncoder(FragmentEncoder):
     def split(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         return words(data, offsets)
 
-    def encode_plain(self, fragments: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        parts = self.parts.findall("\n".join(fragments).lower())
+    def encode_plain(self, fragments: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        parts = self.parts.findall(b"\n".join(fragments).decode().lower())
         ids, _ = self.merges.encode("\x01".join([*parts, "\n", ""]))
         inside = ids != ids[-1]
         return ids[inside], np.cumsum(inside)[~inside]

@@ -10,7 +10,8 @@ from riskledger.llm.bpe import BoundaryEncoder, encode_decode
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 PLAIN = Tokenizer.from_file(PATH)
 with open(PATH, encoding="utf-8") as f:
-    CUT = BoundaryEncoder(f.read())
+    SOURCE = f.read()
+CUT = BoundaryEncoder(SOURCE)
 
 ODD = ["", " ", "\n\n  x", "a  b", "It's  o'clock&'s \n 's", "x   y  \n z", "é ñ́ 漢字 \U0001f600",
        "<|endoftext|> a<|endoftext|>b", "tab\t\tend\t", "\x1c \x85 a", "word " * 3000, "a" * 5000]
@@ -33,6 +34,21 @@ def test_any_text(text):
     same(text)
 
 
+def test_near_hashes_are_different_fragments():
+    one, two = BoundaryEncoder(SOURCE), BoundaryEncoder(SOURCE)
+    want = two.encode(["second"])
+    assert one.encode(["first"]) != want
+    one.known = two.known + np.uint64(1)
+    assert one.encode(["second"]) == want
+
+
+def test_plain_fragments():
+    fragments = [" word", "\nname", " ", "\n", " a<b", " é", " ×", " ÷", " ’", "word", " \n", " 漢", " ÿ~!"]
+    raw = [f.encode() for f in fragments]
+    fits = CUT.plain(np.frombuffer(b"".join(raw), np.uint8), np.cumsum([0, *map(len, raw)])[:-1])
+    assert [f for f, x in zip(fragments, fits, strict=True) if x] == [" word", "\nname", " é", " ÿ~!"]
+
+
 def test_frame(spark):
     rows = [(1, None, "x"), (1, "same  id", "y"), (2, "", None), (3, "plain text", "z")]
     df = spark.createDataFrame(rows, "doc_id long, text string, ids string")
